@@ -22,6 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.numeric import exact_mean
 from starloom.functions.text import DEFAULT_STOP_WORDS, capitalize_word, search_terms
 from starloom.functions.time import months_back_window
 from starloom.operators.joins import bounded, first_match, strict_lookup
@@ -216,14 +217,6 @@ def rewards_report(
     )
 
 
-def _half_up_mean(total_cents: Column, n: Column, scale: int) -> Column:
-    """Exact mean of cents / n rounded half up to ``scale`` decimals."""
-    factor = 10 ** (scale - 2)
-    num = F.abs(total_cents) * factor * 2 + n
-    q = F.floor(num / (n * 2))
-    return (F.signum(total_cents) * q / F.lit(10 ** scale))
-
-
 def avg_payment_by_title_in_range(
     payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame,
     start: _dt.date, end: _dt.date,
@@ -233,12 +226,10 @@ def avg_payment_by_title_in_range(
     p = payment.filter((day >= F.lit(start)) & (day <= F.lit(end)))
     f = bounded(film.select("film_id", "title"))
     rows = paid_rentals(p, rental, inventory).join(f, "film_id")
-    per_title = rows.groupBy("title").agg(
-        F.sum((F.col("amount") * 100).cast("bigint")).alias("_cents"),
+    return rows.groupBy("title").agg(
+        exact_mean("amount", 4, "decimal(9,4)").alias("avg_amount"),
         F.count(F.lit(1)).alias("payments"),
     )
-    mean = _half_up_mean(F.col("_cents"), F.col("payments"), 4).cast("decimal(9,4)")
-    return per_title.select("title", mean.alias("avg_amount"), "payments")
 
 
 def film_search_terms(film: DataFrame, stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:

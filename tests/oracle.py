@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.10e}")
+        return v
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if isinstance(v, dt.datetime):
@@ -40,12 +40,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
+
+
 def normalize(rows, columns=None):
     out = []
     for r in rows:
         vals = [r[c] for c in columns] if columns else list(r)
         out.append(tuple(_norm(x) for x in vals))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -67,7 +79,7 @@ def assert_same(df, con, sql, ignore=()):
     )
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference:\n spark  {a}\n oracle {b}"
+        assert _same(a, b), f"first difference:\n spark  {a}\n oracle {b}"
 
 
 def plan_text(df, mode: str = "formatted") -> str:
