@@ -1,0 +1,71 @@
+"""Statistical-package (SAS) data files read as one typed table.
+
+The files are listed and read as bytes by Spark's ``binaryFile`` source, so
+any Hadoop file system works; each file is decoded inside a task by pandas'
+SAS reader in chunks and streamed back as Arrow batches.  Files decode in
+parallel, one task per file (a single file is not split).
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+# pandas decodes the all-zero IBM float (SAS's zero) as 16 ** -65.
+_IBM_ZERO_AS_READ = 16.0 ** -65
+
+
+def _decode(content: bytes, fmt: str, chunk_rows: int, encoding: str | None) -> Iterator[pd.DataFrame]:
+    reader = pd.read_sas(io.BytesIO(content), format=fmt, chunksize=chunk_rows, encoding=encoding)
+    with reader:
+        yield from reader
+
+
+def read_sas(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    fmt: str = "xport",
+    chunk_rows: int = 50_000,
+    encoding: str | None = "latin-1",
+    with_file: bool = True,
+) -> DataFrame:
+    """Rows of every SAS file matching ``path`` (``fmt`` 'xport' or 'sas7bdat').
+
+    Columns are matched to ``schema`` by name without regard to case; a
+    column missing from a file is NULL.  With ``with_file`` the result
+    carries the source file's path as ``file_path``.
+    """
+    out_fields = list(schema.fields) + ([T.StructField("file_path", T.StringType())] if with_file else [])
+    out_schema = T.StructType(out_fields)
+    names = [f.name for f in schema.fields]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                for chunk in _decode(bytes(content), fmt, chunk_rows, encoding):
+                    by_lower = {c.lower(): c for c in chunk.columns}
+                    frame = pd.DataFrame({
+                        n: chunk[by_lower[n.lower()]] if n.lower() in by_lower else None for n in names
+                    })
+                    for f in schema.fields:
+                        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+                            col = pd.to_numeric(frame[f.name], errors="coerce")
+                            frame[f.name] = col.mask(col.abs() == _IBM_ZERO_AS_READ, 0.0)
+                        if isinstance(f.dataType, T.StringType):
+                            col = frame[f.name]
+                            frame[f.name] = col.where(col.notna(), None).map(
+                                lambda v: v.decode(encoding or "utf-8") if isinstance(v, bytes) else v)
+                    if with_file:
+                        frame["file_path"] = file_path
+                    yield frame
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = files.repartition(F.col("path"))
+    return files.mapInPandas(parse, out_schema)
