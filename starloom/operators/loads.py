@@ -2,10 +2,10 @@
 last-write-wins, and replace.
 
 The merge functions are pure (target DataFrame, batch DataFrame) ->
-DataFrame.  :func:`merge_into_path` applies one to a Parquet folder: the
-merged rows are checkpointed into the shared checkpoint folder first, which
-cuts the plan's dependence on the target's files, and only then replace the
-target.  One writer per target is assumed.
+DataFrame.  :func:`merge_into_path` applies one to a Parquet folder: when
+the target exists, the merged rows are checkpointed into the shared
+checkpoint folder first, which cuts the plan's dependence on the target's
+files, and only then replace the target.  One writer per target is assumed.
 """
 
 from __future__ import annotations
@@ -111,9 +111,16 @@ def merge_into_path(
     batch: DataFrame,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Apply a keyed merge to the Parquet table at ``path`` and return it."""
-    checkpoint_dir(spark)
+    """Apply a keyed merge to the Parquet table at ``path`` and return it.
+
+    A first load writes the merged batch directly; a load into an existing
+    table first checkpoints the merged rows so the overwrite never reads the
+    files it replaces.
+    """
     current = read_if_exists(spark, path)
-    merged = merge(current, batch).checkpoint(eager=True)
+    merged = merge(current, batch)
+    if current is not None:
+        checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -60,6 +60,24 @@ def null_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFram
     return _union(frames)
 
 
+def rows_and_null_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """``has_rows`` and ``not_null`` rows for every table, one scan per table."""
+    frames = []
+    for name, (df, key_cols) in tables.items():
+        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_cols])
+        counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls"))
+        rows = F.array(
+            F.struct(F.lit("has_rows").alias("check"), F.col("n").alias("observed"),
+                     (F.col("n") > 0).alias("passed")),
+            F.struct(F.lit("not_null").alias("check"), F.col("nulls").alias("observed"),
+                     (F.col("nulls") == 0).alias("passed")),
+        )
+        frames.append(counts.select(F.inline(rows)).select(
+            "check", F.lit(name).alias("table"), F.col("observed").cast("bigint").alias("observed"),
+            F.lit(0).cast("bigint").alias("expected"), "passed"))
+    return _union(frames)
+
+
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """NULLs per column of every table, one aggregate pass per table."""
     frames = []
@@ -166,4 +184,4 @@ def gate(report: DataFrame) -> DataFrame:
             f"={r['observed']}" for r in failed
         )
         raise QualityCheckError(f"{len(failed)} data-quality check(s) failed: {names}")
-    return report
+    return report.sparkSession.createDataFrame(rows, report.schema)

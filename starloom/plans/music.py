@@ -416,9 +416,8 @@ def load_upsert_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
     artists = artists_first(song_data)
     merge_into_path(spark, paths["artists"], artists,
                     lambda t, b: insert_ignore(t, b, ["artist_id"], [F.col("name")]))
-    facts = songplays_upsert(log, song_data)
-    merge_into_path(spark, paths["songplays"], facts,
-                    lambda t, b: insert_ignore(t, b, ["songplay_id"], [F.col("start_time")]))
+    facts = merge_into_path(spark, paths["songplays"], songplays_upsert(log, song_data),
+                            lambda t, b: insert_ignore(t, b, ["songplay_id"], [F.col("start_time")]))
     users = users_latest(log)
     merge_into_path(spark, paths["users"], users,
                     lambda t, b: upsert_columns(t, b, ["user_id"], ["level"], [F.lit(0)]))
@@ -432,9 +431,9 @@ def load_warehouse_star(log: DataFrame, song_data: DataFrame, out: str) -> dict[
     """Staging tables, then the five tables replaced from them."""
     replace_table(stage_events(log), f"{out}/staging_events")
     replace_table(stage_songs(song_data), f"{out}/staging_songs")
-    facts = songplays_warehouse(log, song_data)
+    replace_table(songplays_warehouse(log, song_data), f"{out}/songplays")
+    facts = log.sparkSession.read.parquet(f"{out}/songplays")
     tables = {
-        "songplays": facts,
         "users": users_by_level(log),
         "songs": songs_dim(song_data),
         "artists": artists_dim(song_data),
@@ -442,6 +441,7 @@ def load_warehouse_star(log: DataFrame, song_data: DataFrame, out: str) -> dict[
     }
     for name, df in tables.items():
         replace_table(df, f"{out}/{name}")
+    tables["songplays"] = facts
     return {n: f"{out}/{n}" for n in tables}
 
 
@@ -477,9 +477,9 @@ CHECKED_KEYS = {"songplays": ["songplay_id"], "users": ["user_id"], "songs": ["s
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """has_rows and not_null for each table of the checked star (ten rows)."""
-    return quality.has_rows(tables).unionByName(
-        quality.null_keys({n: (df, CHECKED_KEYS[n]) for n, df in tables.items()}))
+    """has_rows and not_null for each table of the checked star (ten rows),
+    both checks of a table in one scan."""
+    return quality.rows_and_null_keys({n: (df, CHECKED_KEYS[n]) for n, df in tables.items()})
 
 
 def load_checked_star(spark: SparkSession, log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
@@ -489,6 +489,7 @@ def load_checked_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
     replace_table(stage_songs(song_data), f"{out}/staging_songs")
     tables = checked_tables(log, song_data)
     tables["songplays"].write.mode("append").parquet(f"{out}/songplays")
+    tables["time"] = time_dim(spark.read.parquet(f"{out}/songplays"), weekday_sunday0, distinct=False)
     for name in ("users", "songs", "artists", "time"):
         replace_table(tables[name], f"{out}/{name}")
     written = {n: spark.read.parquet(f"{out}/{n}") for n in tables}

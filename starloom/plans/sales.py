@@ -313,7 +313,13 @@ def sales_star_dim_store_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_title_month_city_job(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship report, answered from the star schema."""
+    """Flagship report from the normalized tables: one scan per table, with
+    film and renter attributes joined once."""
+    return revenue_by_title_month_city(*_load(spark, root, "payment", "rental", "inventory", "film", "renter"))
+
+
+def revenue_by_title_month_city_star_job(spark: SparkSession, root: str) -> DataFrame:
+    """The same report answered from a freshly built star schema."""
     return revenue_by_title_month_city_star(_star(spark, root))
 
 

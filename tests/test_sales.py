@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duckdb_over, plan_text
 
 CASES = [
     (sales.revenue_by_title_month_city_job, sales.REVENUE_BY_TITLE_MONTH_CITY_SQL, ()),
+    (sales.revenue_by_title_month_city_star_job, sales.REVENUE_BY_TITLE_MONTH_CITY_SQL, ()),
     (sales.sales_star_fact_job, sales.SALES_FACT_SQL, ("sales_key",)),
     (sales.sales_star_dim_date_job, sales.SALES_DIM_DATE_SQL, ()),
     (sales.sales_star_dim_customer_job, sales.SALES_DIM_CUSTOMER_SQL, ()),
@@ -39,7 +40,7 @@ def test_matches_reference_sql(spark, sf001, odd, job, sql, ignore, which):
 def test_star_equals_normalized(spark, sf001):
     tables = [read_table(spark, sf001, n) for n in ("payment", "rental", "inventory", "film", "renter")]
     normalized = sales.revenue_by_title_month_city(*tables)
-    star = sales.revenue_by_title_month_city_job(spark, sf001)
+    star = sales.revenue_by_title_month_city_star_job(spark, sf001)
     assert normalized.exceptAll(star).count() == 0
     assert star.exceptAll(normalized).count() == 0
 
