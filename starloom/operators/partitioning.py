@@ -1,0 +1,19 @@
+"""Partition-count guards for CPU-heavy, row-local work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, target: int | None = None) -> DataFrame:
+    """Spread rows over at least ``target`` tasks before heavy per-row work.
+
+    A scan yields one task per file split; a single large file (or one
+    Parquet row group) would leave tokenizing or parsing to one task.  When
+    the scan already has enough partitions, as on a cluster reading many
+    files, the plan is left unchanged and nothing is shuffled.
+    """
+    target = target or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
