@@ -58,6 +58,12 @@ PLAY = "NextSong"
 HOME = "Home"
 DOWNGRADE = "Submit Downgrade"
 HOUR_MS = 3_600_000
+MINUTE_MS = 60_000
+
+
+def time_bucket(ts: str, width_ms: int) -> Column:
+    """Integer bucket of an epoch-millisecond column (order-preserving)."""
+    return F.expr(f"`{ts}` div {width_ms}")
 
 SONGPLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                     "session_id", "location", "user_agent"]
@@ -193,7 +199,7 @@ def songplays_upsert(log: DataFrame, song_data: DataFrame) -> DataFrame:
                           "artist", "song", "length")
     order = [F.col(c) for c in ("start_time", "session_id", "itemInSession", "user_id", "level",
                                 "location", "user_agent", "artist", "song", "length")]
-    numbered = dense_ids(rows, order, F.floor(F.col("ts") / HOUR_MS), "songplay_id", start=1)
+    numbered = dense_ids(rows, order, time_bucket("ts", MINUTE_MS), "songplay_id", start=1)
     return numbered.select(*SONGPLAY_COLUMNS)
 
 
@@ -339,7 +345,7 @@ def _avg_songs_per_period(log: DataFrame, tie_breakers: list[str]) -> DataFrame:
     rows = log.filter(F.col("page").isin(PLAY, HOME)).select(
         "userId", "ts", "page", "sessionId", "itemInSession")
     phased = markers_at_or_after(
-        rows, ["userId"], "ts", F.col("page") == HOME, F.floor(F.col("ts") / HOUR_MS), "period",
+        rows, ["userId"], "ts", F.col("page") == HOME, time_bucket("ts", HOUR_MS), "period",
         tie_breakers=tie_breakers,
     )
     per_period = phased.filter(F.col("page") == PLAY).groupBy("userId", "period").agg(
@@ -361,7 +367,7 @@ def listening_phases(log: DataFrame) -> DataFrame:
     rows = log.filter((F.col("userId") != "") & F.col("sessionId").isNotNull()).select(
         "userId", "sessionId", "itemInSession", "ts", "page")
     phased = markers_at_or_after(
-        rows, ["userId"], "ts", F.col("page") == DOWNGRADE, F.floor(F.col("ts") / HOUR_MS), "phase")
+        rows, ["userId"], "ts", F.col("page") == DOWNGRADE, time_bucket("ts", HOUR_MS), "phase")
     return phased.select(
         F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"), "ts", "page", "phase",
