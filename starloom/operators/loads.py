@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.session import checkpoint_dir
 
@@ -90,6 +91,35 @@ def last_write_wins(
     return kept.unionByName(lasts)
 
 
+def conform_to_schema(
+    df: DataFrame, schema: T.StructType, defaults: dict[str, object] | None = None
+) -> DataFrame:
+    """Shape ``df`` to ``schema``: cast present columns, fill absent ones.
+
+    Absent columns take their default (NULL when none is given); a NULL
+    that is present stays NULL.  Column names match without regard to case.
+    """
+    defaults = defaults or {}
+    present = {c.lower(): c for c in df.columns}
+    cols = []
+    for f in schema.fields:
+        src = present.get(f.name.lower())
+        value = F.col(f"`{src}`") if src is not None else F.lit(defaults.get(f.name))
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def key_lookup(table: DataFrame, keys: dict[str, object], order: Sequence[str] = ()) -> DataFrame:
+    """Rows of a keyed table for a partition key and clustering prefix, in
+    clustering order; the equality filters reach the Parquet scan."""
+    cond = None
+    for c, v in keys.items():
+        term = F.col(c) == F.lit(v)
+        cond = term if cond is None else cond & term
+    rows = table.filter(cond) if cond is not None else table
+    return rows.orderBy(*order) if order else rows
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

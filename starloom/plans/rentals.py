@@ -68,6 +68,33 @@ def _film_cast(film: DataFrame, film_actor: DataFrame, actor: DataFrame, name: C
     return f.join(names, "film_id").drop("film_id")
 
 
+def staff_list(store: DataFrame) -> DataFrame:
+    """Contact list of store managers with their store's address."""
+    return store.select(
+        F.col("manager_staff_id").alias("id"),
+        F.concat(F.col("manager_first_name"), F.lit(" "), F.col("manager_last_name")).alias("name"),
+        "address", F.col("postal_code").alias("zip_code"), "phone", "city", "country",
+        F.col("store_id").alias("sid"),
+    )
+
+
+def large_purchases(
+    payment: DataFrame, rental: DataFrame, inventory: DataFrame, renter: DataFrame,
+    min_spent: decimal.Decimal = decimal.Decimal("30.00"),
+) -> DataFrame:
+    """Customers whose payments for rentals at one store exceed ``min_spent``.
+
+    Spend is summed per (customer, store) before the renter join, so each
+    customer's rows are combined map-side.
+    """
+    spent = paid_rentals(payment, rental, inventory).groupBy("customer_id", "store_id").agg(
+        F.sum("amount").cast(MONEY).alias("spent"), F.count(F.lit(1)).alias("payments"))
+    big = spent.filter(F.col("spent") > F.lit(min_spent))
+    people = renter.select("customer_id", "first_name", "last_name")
+    return big.join(people, "customer_id").select(
+        "customer_id", "first_name", "last_name", "store_id", "spent", "payments")
+
+
 def film_list(film: DataFrame, film_actor: DataFrame, actor: DataFrame) -> DataFrame:
     """Films with at least one existing cast member; cast names sorted."""
     name = F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
@@ -393,6 +420,14 @@ def customer_list_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_list(*_load(spark, root, "renter"))
 
 
+def staff_list_job(spark: SparkSession, root: str) -> DataFrame:
+    return staff_list(*_load(spark, root, "store"))
+
+
+def large_purchases_job(spark: SparkSession, root: str) -> DataFrame:
+    return large_purchases(*_load(spark, root, "payment", "rental", "inventory", "renter"))
+
+
 def film_list_job(spark: SparkSession, root: str) -> DataFrame:
     return film_list(*_load(spark, root, "film", "film_actor", "actor"))
 
@@ -667,3 +702,16 @@ SELECT film_id, CAST(generate_subscripts(special_features, 1) AS INTEGER) AS pos
        unnest(special_features) AS feature
 FROM film
 """
+
+STAFF_LIST_SQL = """
+SELECT manager_staff_id AS id, manager_first_name || ' ' || manager_last_name AS name, address,
+       postal_code AS zip_code, phone, city, country, store_id AS sid
+FROM store
+"""
+
+LARGE_PURCHASES_SQL = f"""
+SELECT s.customer_id, c.first_name, c.last_name, s.store_id, s.spent, s.payments
+FROM (SELECT customer_id, store_id, CAST(SUM(amount) AS DECIMAL(15,2)) AS spent, count(*) AS payments
+      FROM ({_PAID_ROWS_SQL}) GROUP BY customer_id, store_id HAVING SUM(amount) > 30.00) s
+JOIN renter c ON s.customer_id = c.customer_id
+"""

@@ -28,6 +28,8 @@ CASES = [
     (rentals.film_search_terms_job, rentals.FILM_SEARCH_TERMS_SQL),
     (rentals.rental_denormalized_job, rentals.RENTAL_DENORMALIZED_SQL),
     (rentals.film_features_1nf_job, rentals.FILM_FEATURES_1NF_SQL),
+    (rentals.staff_list_job, rentals.STAFF_LIST_SQL),
+    (rentals.large_purchases_job, rentals.LARGE_PURCHASES_SQL),
 ]
 
 
