@@ -659,7 +659,7 @@ def play_length_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return play_length_summary(*_load(spark, root, "log_data"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent DuckDB formulations over log_data and song_data, used by the tests.
 
 _UID = "TRY_CAST(userId AS BIGINT)"

@@ -153,7 +153,7 @@ def schema_check_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.schema_diff(spark, _read(spark, root, TABLES), model_columns())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 DUPLICATE_KEYS_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS \"table\", concat_ws('|', {', '.join(f'CAST({k} AS VARCHAR)' for k in ks)}) "

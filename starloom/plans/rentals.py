@@ -548,7 +548,7 @@ def cascade_customer_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent DuckDB formulations over the source tables, used by the tests.
 
 _PAID_ROWS_SQL = """

@@ -365,7 +365,7 @@ def olap_union_all_job(spark: SparkSession, root: str) -> DataFrame:
     return olap_union_all(_store_rows(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent formulations over the normalized tables, used by the tests to
 # check the Spark plans (DuckDB dialect, tables registered under their names).
 

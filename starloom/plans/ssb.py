@@ -126,7 +126,7 @@ def ssb_colocated_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return colocated_revenue(lo, p)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _LO_SQL = "lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey"
 

@@ -59,7 +59,7 @@ def access_log_largest_responses_job(spark: SparkSession, root: str) -> DataFram
     return largest_responses(_parsed(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'
 

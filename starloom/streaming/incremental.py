@@ -136,7 +136,7 @@ def users(spark: SparkSession, out: str) -> DataFrame | None:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 MUSIC_INCREMENTAL_REFRESH_SQL = """
 WITH p AS (

@@ -1,4 +1,4 @@
-"""Music star loads and listening analytics against their reference SQL."""
+"""Music star loads and listening analytics against their equivalent SQL."""
 
 from __future__ import annotations
 
@@ -40,6 +40,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ignore", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, sf001, odd, job, sql, ignore, which):
+def test_matches_equivalent_sql(spark, sf001, odd, job, sql, ignore, which):
     root = sf001 if which == "sf0.01" else odd
     assert_same(job(spark, root), duckdb_over(root), sql, ignore)

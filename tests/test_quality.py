@@ -1,4 +1,4 @@
-"""Quality reports against reference SQL, and gate behaviour."""
+"""Quality reports against equivalent SQL, and gate behaviour."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, sf001, odd, job, sql, which):
+def test_matches_equivalent_sql(spark, sf001, odd, job, sql, which):
     root = sf001 if which == "sf0.01" else odd
     assert_same(job(spark, root), duckdb_over(root), sql)
 

@@ -1,4 +1,4 @@
-"""Rental-database reports against their reference SQL, plus edge cases."""
+"""Rental-database reports against their equivalent SQL, plus edge cases."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, sf001, odd, job, sql, which):
+def test_matches_equivalent_sql(spark, sf001, odd, job, sql, which):
     root = sf001 if which == "sf0.01" else odd
     assert_same(job(spark, root), duckdb_over(root), sql)
 
