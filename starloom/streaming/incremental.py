@@ -9,7 +9,10 @@ with the greatest event time, so:
 * a late file cannot undo a newer level, because each user row stores the
   event order of the play it came from;
 * a batch retried after a failure (``foreachBatch`` is at-least-once)
-  produces the same tables.
+  produces the same tables;
+* songplays are partitioned by play date and a batch rewrites only the
+  dates it touches, so the cost of a batch follows its size, not the
+  table's.
 
 The result equals one deduplicated batch load over all files, whatever order
 the files arrive in and however often the stream is stopped and restarted.
@@ -26,6 +29,7 @@ from starloom.functions.text import id_as_number
 from starloom.functions.time import millis_to_timestamp
 from starloom.operators.joins import first_match
 from starloom.operators.loads import last_per_key, merge_into_path, read_if_exists
+from starloom.session import checkpoint_dir
 
 LOG_DDL = (
     "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession BIGINT, lastName STRING, "
@@ -34,6 +38,7 @@ LOG_DDL = (
 )
 
 PLAY_KEY = ["userId", "sessionId", "itemInSession"]
+PLAY_DATE = "play_date"
 # Order deciding which row of one play wins: newest event, then fixed tie-breakers.
 PLAY_ORDER = ["ts", "level", "location", "userAgent", "artist", "song", "length"]
 USER_ORDER = ["ts", "sessionId", "itemInSession", "level", "firstName", "lastName", "gender"]
@@ -69,7 +74,7 @@ def batch_users(batch: DataFrame) -> DataFrame:
 
 
 def merge_plays(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    both = batch if target is None else target.unionByName(batch)
+    both = batch if target is None else target.unionByName(batch.select(*target.columns))
     return last_per_key(both, PLAY_KEY, [F.col(c) for c in PLAY_ORDER])
 
 
@@ -78,13 +83,42 @@ def merge_users(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return last_per_key(both, ["userId"], [F.col(c) for c in USER_ORDER])
 
 
+def merge_plays_by_date(spark: SparkSession, path: str, plays: DataFrame) -> None:
+    """Merge plays into a table partitioned by play date, rewriting only the
+    dates the batch touches.
+
+    Touched dates are the batch's own dates plus the dates of stored rows
+    that share a play key with the batch (a re-delivered play whose time
+    differs may sit in another date).  Rows of those dates are merged with
+    the batch, checkpointed, and written back with dynamic partition
+    overwrite; every other date's files stay as they are.
+    """
+    batch = plays.withColumn(PLAY_DATE, F.to_date(millis_to_timestamp("ts")))
+    current = read_if_exists(spark, path)
+    if current is None:
+        merged = merge_plays(None, batch)
+    else:
+        keys = batch.select(*PLAY_KEY).distinct()
+        hit = current.select(*PLAY_KEY, PLAY_DATE).join(keys, PLAY_KEY, "left_semi").select(PLAY_DATE)
+        dates = [r[0] for r in batch.select(PLAY_DATE).union(hit).distinct().collect()]
+        existing = current.filter(F.col(PLAY_DATE).isin(dates))
+        checkpoint_dir(spark)
+        merged = merge_plays(existing, batch).checkpoint(eager=True)
+    (merged.repartition(PLAY_DATE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PLAY_DATE).parquet(path))
+
+
 def apply_batch(batch: DataFrame, songs: DataFrame, out: str) -> None:
     """Merge one micro-batch into the songplays and users tables under ``out``."""
     spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    merge_into_path(spark, f"{out}/songplays", batch_plays(batch, songs), merge_plays)
-    merge_into_path(spark, f"{out}/users", batch_users(batch), merge_users)
+    batch.persist()
+    try:
+        if batch.isEmpty():
+            return
+        merge_plays_by_date(spark, f"{out}/songplays", batch_plays(batch, songs))
+        merge_into_path(spark, f"{out}/users", batch_users(batch), merge_users)
+    finally:
+        batch.unpersist()
 
 
 def refresh(
