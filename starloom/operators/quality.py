@@ -143,6 +143,24 @@ def domain_violations(checks: Sequence[tuple[str, DataFrame, Column]]) -> DataFr
     return _union(frames)
 
 
+def expected_values(spark: SparkSession, checks: Sequence[tuple[str, str, object]]) -> DataFrame:
+    """Per (name, SQL query, expected value): the query's first cell, compared
+    NULL-safely as text with the expected value.
+
+    Meant for aggregate queries (one row); every query runs in one job.
+    """
+    frames = []
+    for name, query, expected in checks:
+        result = spark.sql(query)
+        first = result.select(F.col(f"`{result.columns[0]}`").cast("string").alias("observed")).limit(1)
+        row = spark.range(1).select(F.lit(name).alias("check")).join(first, how="left")
+        frames.append(row.select(
+            "check", "observed", F.lit(None if expected is None else str(expected)).cast("string").alias("expected"),
+        ))
+    report = _union(frames)
+    return report.withColumn("passed", F.col("observed").eqNullSafe(F.col("expected")))
+
+
 def schema_diff(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
