@@ -13,15 +13,21 @@ when a built-in cannot express it, fastest first:
 from __future__ import annotations
 
 import re
+import sys
 import uuid
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.weblog import ACCESS_LOG_PATTERN
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LOG_FIELDS = ("host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
                "response_code", "content_size")
 _LOG_RE = re.compile(ACCESS_LOG_PATTERN)

@@ -9,13 +9,19 @@ parallel, one task per file (a single file is not split).
 from __future__ import annotations
 
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # pandas decodes the all-zero IBM float (SAS's zero) as 16 ** -65.
 _IBM_ZERO_AS_READ = 16.0 ** -65
