@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import sas_date
 from starloom.operators.keys import unique_ids
-from starloom.operators.loads import replace_table
+from starloom.operators.loads import replace_table, write_partitioned
 from starloom.sources.files import read_delimited
 
 ARRIVALS_DDL = (
@@ -67,8 +67,7 @@ def immigration_star(arrivals: DataFrame, country: str = "United States") -> dic
 
 def write_immigration_star(star: dict[str, DataFrame], out: str) -> dict[str, str]:
     fact = star["fact_immigration"]
-    fact.repartition("state_code").write.mode("overwrite").partitionBy("state_code").parquet(
-        f"{out}/fact_immigration")
+    write_partitioned(fact, f"{out}/fact_immigration", ["state_code"])
     replace_table(star["dim_immi_personal"], f"{out}/dim_immi_personal")
     replace_table(star["dim_immi_airline"], f"{out}/dim_immi_airline")
     return {n: f"{out}/{n}" for n in star}

@@ -48,7 +48,9 @@ from starloom.operators.loads import (
     last_per_key,
     merge_into_path,
     replace_table,
+    spread_by_partition,
     upsert_columns,
+    write_partitioned,
 )
 from starloom.operators.windows import markers_at_or_after
 from starloom.session import ensure_utc, work_dir
@@ -325,13 +327,16 @@ def song_listeners(log: DataFrame) -> DataFrame:
     return latest.select("song", id_as_number("userId").alias("user_id"), "first_name", "last_name")
 
 
-def write_clustered(df: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
-    """Co-locate rows of a key in the same files, sorted for range lookups.
+def write_clustered(df: DataFrame, path: str, keys: list[str], order: list[str], spread: int = 4) -> None:
+    """Co-locate rows of a key in a few files, sorted for range lookups.
 
-    Hash partitioning on the key keeps a key in one file while spreading keys
-    over all tasks; no folder per key is created.
+    Rows are hash-partitioned on the key plus a small content-hash salt, so
+    a key's rows land in at most ``spread`` files (a very popular key cannot
+    fill one task) and Parquet row-group statistics let a lookup skip the
+    rest; no folder per key is created.
     """
-    df.repartition(*keys).sortWithinPartitions(*keys, *order).write.mode("overwrite").parquet(path)
+    clustered = spread_by_partition(df, keys, spread)
+    clustered.sortWithinPartitions(*keys, *order).write.mode("overwrite").parquet(path)
 
 
 # ---------------------------------------------------------------- analytics
@@ -454,16 +459,13 @@ def load_warehouse_star(log: DataFrame, song_data: DataFrame, out: str) -> dict[
 def load_lake_star(log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
     """Parquet lake: songs by year and artist, time and plays by year and month."""
     songs = songs_dim(song_data)
-    songs.repartition("year", "artist_id").write.mode("overwrite").partitionBy("year", "artist_id").parquet(
-        f"{out}/songs")
+    write_partitioned(songs, f"{out}/songs", ["year", "artist_id"])
     replace_table(artists_dim(song_data), f"{out}/artists")
     replace_table(users_by_level(log), f"{out}/users")
     times = time_dim(plays(log).select(millis_to_timestamp("ts").alias("start_time")), weekday_sunday1)
-    times.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(
-        f"{out}/time")
+    write_partitioned(times, f"{out}/time", ["year", "month"])
     facts = songplays_lake(log, song_data)
-    facts.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(
-        f"{out}/songplays")
+    write_partitioned(facts, f"{out}/songplays", ["year", "month"])
     return {n: f"{out}/{n}" for n in ("songs", "artists", "users", "time", "songplays")}
 
 
@@ -548,7 +550,7 @@ def music_songs_dim_job(spark: SparkSession, root: str) -> DataFrame:
     (song_data,) = _load(spark, root, "song_data")
     songs = songs_dim(song_data)
     path = work_dir(spark, "music_songs")
-    songs.repartition("year", "artist_id").write.mode("overwrite").partitionBy("year", "artist_id").parquet(path)
+    write_partitioned(songs, path, ["year", "artist_id"])
     return songs
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import id_as_number
 from starloom.functions.time import millis_to_timestamp
 from starloom.operators.joins import first_match
-from starloom.operators.loads import last_per_key, merge_into_path, read_if_exists
+from starloom.operators.loads import last_per_key, merge_into_path, read_if_exists, write_partitioned
 from starloom.session import checkpoint_dir
 
 LOG_DDL = (
@@ -104,8 +104,7 @@ def merge_plays_by_date(spark: SparkSession, path: str, plays: DataFrame) -> Non
         existing = current.filter(F.col(PLAY_DATE).isin(dates))
         checkpoint_dir(spark)
         merged = merge_plays(existing, batch).checkpoint(eager=True)
-    (merged.repartition(PLAY_DATE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PLAY_DATE).parquet(path))
+    write_partitioned(merged, path, [PLAY_DATE], dynamic=True)
 
 
 def apply_batch(batch: DataFrame, songs: DataFrame, out: str) -> None:
