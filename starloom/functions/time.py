@@ -29,11 +29,6 @@ def millis_to_whole_seconds(ms: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(_col(ms) / F.lit(1000))).cast("timestamp_ntz")
 
 
-def instant_to_utc(ts: Column | str) -> Column:
-    """An instant (TIMESTAMP) as its UTC wall-clock time (TIMESTAMP_NTZ)."""
-    return _col(ts).cast("timestamp_ntz")
-
-
 def date_key(d: Column | str) -> Column:
     """Integer day key such as 20170214, computed without string formatting."""
     d = _col(d)

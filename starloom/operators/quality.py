@@ -12,16 +12,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-REPORT_SCHEMA = T.StructType([
-    T.StructField("check", T.StringType()),
-    T.StructField("table", T.StringType()),
-    T.StructField("observed", T.LongType()),
-    T.StructField("expected", T.LongType()),
-    T.StructField("passed", T.BooleanType()),
-])
-
 
 class QualityCheckError(ValueError):
     """Raised by :func:`gate` with every failed check in the message."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import array_to_text
-from starloom.functions.time import date_key
+from starloom.functions.time import date_key, is_weekend
 from starloom.operators.joins import bounded
 from starloom.operators.loads import replace_table
 from starloom.operators.olap import cube_with_level, grouping_sets_with_level
@@ -85,7 +85,7 @@ def dim_date(payment: DataFrame) -> DataFrame:
         F.month("date").cast("int").alias("month"),
         F.dayofmonth("date").cast("int").alias("day"),
         F.weekofyear("date").cast("int").alias("week"),
-        (F.dayofweek("date").isin(1, 7)).alias("is_weekend"),
+        is_weekend("date").alias("is_weekend"),
     )
 
 

@@ -43,9 +43,6 @@ PLAY_DATE = "play_date"
 PLAY_ORDER = ["ts", "level", "location", "userAgent", "artist", "song", "length"]
 USER_ORDER = ["ts", "sessionId", "itemInSession", "level", "firstName", "lastName", "gender"]
 
-SONGPLAY_OUTPUT = ["user_id", "session_id", "item_in_session", "start_time", "level", "song_id",
-                   "artist_id", "location", "user_agent"]
-
 
 def best_songs(song_data: DataFrame) -> DataFrame:
     """One song per (title, artist name, duration): the smallest song_id."""
