@@ -54,6 +54,7 @@ from starloom.operators.loads import (
 )
 from starloom.operators.windows import markers_at_or_after
 from starloom.session import ensure_utc, work_dir
+from starloom.sources.catalog import append, reset_tables, truncate_insert
 from starloom.sources.tables import read_table
 
 PLAY = "NextSong"
@@ -490,19 +491,43 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.rows_and_null_keys({n: (df, CHECKED_KEYS[n]) for n, df in tables.items()})
 
 
+# Column DDL of the checked star's catalog tables, in load order.
+CHECKED_DDL = {
+    "staging_events": (
+        "artist STRING, auth STRING, first_name STRING, gender STRING, item_in_session INT, last_name STRING, "
+        "length DOUBLE, level STRING, location STRING, method STRING, page STRING, registration BIGINT, "
+        "session_id BIGINT, song STRING, status INT, ts BIGINT, user_agent STRING, user_id BIGINT"),
+    "staging_songs": (
+        "song_id STRING, title STRING, artist_id STRING, artist_name STRING, artist_location STRING, "
+        "artist_latitude DOUBLE, artist_longitude DOUBLE, duration DECIMAL(18,5), year INT, num_songs INT, "
+        "file_path STRING"),
+    "songplays": (
+        "songplay_id STRING, start_time TIMESTAMP_NTZ, user_id BIGINT, level STRING, song_id STRING, "
+        "artist_id STRING, session_id BIGINT, location STRING, user_agent STRING"),
+    "users": "user_id BIGINT, first_name STRING, last_name STRING, gender STRING, level STRING",
+    "songs": "song_id STRING, title STRING, artist_id STRING, year INT, duration DECIMAL(18,5)",
+    "artists": "artist_id STRING, name STRING, location STRING, latitude DOUBLE, longitude DOUBLE",
+    "time": "start_time TIMESTAMP_NTZ, hour INT, day INT, week INT, month INT, year INT, weekday INT",
+}
+
+
 def load_checked_star(spark: SparkSession, log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
-    """Stage (clearing first), append the fact, truncate-and-insert dimensions,
-    then gate every table; any failed check raises naming all failures."""
-    replace_table(stage_events(log), f"{out}/staging_events")
-    replace_table(stage_songs(song_data), f"{out}/staging_songs")
+    """Create the tables, stage (clearing first), append the fact, truncate and
+    insert the dimensions, then gate every table; any failed check raises
+    naming all failures.  Returns the catalog table names."""
+    suffix = out.rstrip("/").rsplit("-", 1)[-1]
+    names = {t: f"{t}_{suffix}" for t in CHECKED_DDL}
+    reset_tables(spark, {names[t]: (ddl, f"{out}/{t}") for t, ddl in CHECKED_DDL.items()})
+    truncate_insert(stage_events(log), names["staging_events"])
+    truncate_insert(stage_songs(song_data), names["staging_songs"])
     tables = checked_tables(log, song_data)
-    tables["songplays"].write.mode("append").parquet(f"{out}/songplays")
-    tables["time"] = time_dim(spark.read.parquet(f"{out}/songplays"), weekday_sunday0, distinct=False)
+    append(tables["songplays"], names["songplays"])
+    tables["time"] = time_dim(spark.table(names["songplays"]), weekday_sunday0, distinct=False)
     for name in ("users", "songs", "artists", "time"):
-        replace_table(tables[name], f"{out}/{name}")
-    written = {n: spark.read.parquet(f"{out}/{n}") for n in tables}
+        truncate_insert(tables[name], names[name])
+    written = {n: spark.table(names[n]) for n in tables}
     quality.gate(quality_report(written))
-    return {n: f"{out}/{n}" for n in tables}
+    return names
 
 
 # ---------------------------------------------------------------- jobs
@@ -527,8 +552,8 @@ def music_lake_songplays_job(spark: SparkSession, root: str) -> DataFrame:
 
 def music_checked_songplays_job(spark: SparkSession, root: str) -> DataFrame:
     log, song_data = _load(spark, root, "log_data", "song_data")
-    paths = load_checked_star(spark, log, song_data, work_dir(spark, "music_checked"))
-    return spark.read.parquet(paths["songplays"])
+    names = load_checked_star(spark, log, song_data, work_dir(spark, "music_checked"))
+    return spark.table(names["songplays"])
 
 
 def quality_gate_music_job(spark: SparkSession, root: str) -> DataFrame:

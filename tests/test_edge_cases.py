@@ -149,3 +149,19 @@ def test_one_sided_station_is_dropped(spark):
                                   "to_station_name string")
     got = {r.station_id for r in bikeshare.station_traffic(trips).collect()}
     assert got == {1, 2}
+
+
+def test_checked_load_gate_names_every_failure(spark):
+    import tempfile
+
+    import pytest
+
+    from starloom.operators.quality import QualityCheckError
+
+    log = _log(spark, [("5", 1, 1, 1000, "free", "Home", None, None, None, "d1")])
+    songs = _songs(spark, [("S1", "Echo", "A1", "Ana", 2.0)])
+    with pytest.raises(QualityCheckError) as err:
+        music.load_checked_star(spark, log, songs, tempfile.mkdtemp(prefix="checked-") + "/run-abc")
+    message = str(err.value)
+    assert "has_rows(songplays)" in message and "has_rows(users)" in message and "has_rows(time)" in message
+    assert "has_rows(songs)" not in message
