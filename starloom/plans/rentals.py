@@ -386,22 +386,28 @@ def blocked_deletes(parents: DataFrame, key: str, children: list[tuple[DataFrame
     return blocked.distinct()
 
 
+def refuse_referenced_deletes(parents: DataFrame, key: str, children: list[tuple[DataFrame, str]]) -> None:
+    """Raise if any parent about to be deleted is still referenced by a child."""
+    blocked = blocked_deletes(parents, key, children)
+    sample = [r[0] for r in blocked.limit(10).collect()]
+    if sample:
+        raise ValueError(f"cannot delete {key} still referenced: {sample}")
+
+
 def merge_duplicate_customers(
     renter: DataFrame, rental: DataFrame, payment: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Cascade key changes into rentals and payments, then drop merged customers.
 
-    Returns (key map with moved row counts, renter, rental, payment, guard).
-    Collecting ``guard`` refuses the deletion with an error if a merged-away
-    customer is still referenced after the cascade; it is empty otherwise.
+    Returns (key map with moved row counts, renter, rental, payment).  The
+    deletion is refused with an error if a merged-away customer is still
+    referenced after the cascade.
     """
     key_map = duplicate_customer_map(renter)
     new_rental = cascade_keys(rental, "customer_id", key_map)
     new_payment = cascade_keys(payment, "customer_id", key_map)
     doomed = key_map.select(F.col("old_customer_id").alias("customer_id"))
-    still = blocked_deletes(doomed, "customer_id", [(new_rental, "customer_id"), (new_payment, "customer_id")])
-    guard = still.select(F.raise_error(F.concat(
-        F.lit("customer still referenced: "), F.col("customer_id").cast("string"))).alias("_e"))
+    refuse_referenced_deletes(doomed, "customer_id", [(new_rental, "customer_id"), (new_payment, "customer_id")])
     new_renter = renter.join(doomed, "customer_id", "left_anti")
     moved_r = rental.groupBy(F.col("customer_id").alias("old_customer_id")).agg(
         F.count(F.lit(1)).alias("rentals_moved"))
@@ -411,7 +417,7 @@ def merge_duplicate_customers(
         key_map.join(moved_r, "old_customer_id", "left").join(moved_p, "old_customer_id", "left")
         .fillna(0, subset=["rentals_moved", "payments_moved"])
     )
-    return report, new_renter, new_rental, new_payment, guard
+    return report, new_renter, new_rental, new_payment
 
 
 # ---------------------------------------------------------------- jobs
@@ -540,8 +546,7 @@ def cascade_customer_merge_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge customers registered twice; write the cascaded tables and return
     the key map with the rental and payment rows moved per old id."""
     renter, rental, payment = _load(spark, root, "renter", "rental", "payment")
-    report, new_renter, new_rental, new_payment, guard = merge_duplicate_customers(renter, rental, payment)
-    guard.collect()
+    report, new_renter, new_rental, new_payment = merge_duplicate_customers(renter, rental, payment)
     out = work_dir(spark, "customer_merge")
     for name, df in (("renter", new_renter), ("rental", new_rental), ("payment", new_payment)):
         replace_table(df, f"{out}/{name}")

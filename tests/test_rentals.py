@@ -114,8 +114,16 @@ def test_upsert_stamps_only_changed_rows(spark, sf001):
 def test_customer_merge_cascades(spark, sf001):
     report = rentals.cascade_customer_merge_job(spark, sf001)
     renter, rental, payment = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("renter", "rental", "payment"))
-    _, new_renter, new_rental, new_payment, _ = rentals.merge_duplicate_customers(renter, rental, payment)
+    _, new_renter, new_rental, new_payment = rentals.merge_duplicate_customers(renter, rental, payment)
     assert new_rental.count() == rental.count() and new_payment.count() == payment.count()
     old_ids = report.select(F.col("old_customer_id").alias("customer_id"))
     assert new_rental.join(old_ids, "customer_id", "left_semi").count() == 0
     assert new_renter.count() == renter.count() - report.count()
+
+
+def test_referenced_parent_delete_is_refused(spark):
+    parents = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
+    child = spark.createDataFrame([(2,), (3,)], "customer_id bigint")
+    with pytest.raises(ValueError, match="still referenced"):
+        rentals.refuse_referenced_deletes(parents, "customer_id", [(child, "customer_id")])
+    rentals.refuse_referenced_deletes(parents.filter("customer_id = 1"), "customer_id", [(child, "customer_id")])
