@@ -27,7 +27,7 @@ from starloom.functions.text import DEFAULT_STOP_WORDS, capitalize_word, search_
 from starloom.functions.time import months_back_window
 from starloom.operators.joins import bounded, first_match, strict_lookup
 from starloom.operators.loads import merge_into_path, replace_table
-from starloom.plans.sales import MONEY, paid_rentals
+from starloom.plans.sales import MONEY, paid_rentals, revenue_per_copy
 from starloom.session import ensure_utc, work_dir
 from starloom.sources.tables import read_table
 
@@ -121,12 +121,12 @@ def actor_info(actor: DataFrame, film_actor: DataFrame, film: DataFrame) -> Data
 
 def sales_by_category(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
     f = bounded(film.select("film_id", "category").filter(F.col("category").isNotNull()))
-    rows = paid_rentals(payment, rental, inventory).join(f, "film_id")
+    rows = revenue_per_copy(payment, rental, inventory).join(f, "film_id")
     return rows.groupBy("category").agg(F.sum("amount").cast(MONEY).alias("total_sales"))
 
 
 def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame, store: DataFrame) -> DataFrame:
-    per_store = paid_rentals(payment, rental, inventory).groupBy("store_id").agg(
+    per_store = revenue_per_copy(payment, rental, inventory).groupBy("store_id").agg(
         F.sum("amount").cast(MONEY).alias("total_sales")
     )
     s = bounded(store.select(

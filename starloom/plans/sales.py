@@ -48,6 +48,26 @@ def paid_rentals(payment: DataFrame, rental: DataFrame, inventory: DataFrame) ->
     return p.join(r, "rental_id").join(i, "inventory_id")
 
 
+def revenue_per_copy(
+    payment: DataFrame, rental: DataFrame, inventory: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Payment sums per copy (and ``by`` columns of the payment), then the copy's film and store.
+
+    Summing right after the rental join combines a popular copy's payments
+    map-side, so the inventory join sees at most one row per copy and
+    ``by`` value instead of one per payment.  Decimal sums are exact, so
+    summing again later gives the same totals.
+    """
+    p = payment.select("rental_id", "amount", "payment_date")
+    for c in by:
+        if c == "month":
+            p = p.withColumn("month", F.month("payment_date").cast("int"))
+    r = rental.select("rental_id", "inventory_id")
+    per_copy = p.join(r, "rental_id").groupBy("inventory_id", *by).agg(F.sum("amount").alias("amount"))
+    i = inventory.select("inventory_id", "film_id", "store_id")
+    return per_copy.join(i, "inventory_id")
+
+
 def sales_detail(
     payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, renter: DataFrame
 ) -> DataFrame:
@@ -62,10 +82,9 @@ def sales_detail(
 
 
 def store_sales(payment: DataFrame, rental: DataFrame, inventory: DataFrame, store: DataFrame) -> DataFrame:
-    """Sales rows with the selling store's country and payment month."""
+    """Revenue per copy and payment month, with the selling store's country."""
     s = bounded(store.select("store_id", "country"))
-    rows = paid_rentals(payment, rental, inventory).join(s, "store_id")
-    return rows.withColumn("month", F.month("payment_date").cast("int"))
+    return revenue_per_copy(payment, rental, inventory, ("month",)).join(s, "store_id")
 
 
 def _revenue() -> F.Column:
@@ -189,7 +208,7 @@ def top_grossing_films(
     payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 10
 ) -> DataFrame:
     f = bounded(film.select("film_id", "title"))
-    per_title = paid_rentals(payment, rental, inventory).join(f, "film_id").groupBy("title").agg(_revenue())
+    per_title = revenue_per_copy(payment, rental, inventory).join(f, "film_id").groupBy("title").agg(_revenue())
     return top_k(per_title, [F.col("revenue").desc(), F.col("title").asc()], k)
 
 
