@@ -51,6 +51,30 @@ def build_session(
     return spark
 
 
+MB = 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
+                 target_partition_bytes: int = 256 * MB) -> dict[str, str]:
+    """Settings sized for a job reading ``input_bytes`` on a cluster.
+
+    Shuffle partitions are chosen so each holds about
+    ``target_partition_bytes`` of input (adaptive execution coalesces them
+    when a stage shrinks), never fewer than three waves of tasks; scan
+    splits use the same size; skewed shuffle partitions above four times
+    the median and the target size are split.
+    """
+    slots = max(1, executor_cores * executors)
+    partitions = max(3 * slots, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; all calendar logic assumes it."""
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:

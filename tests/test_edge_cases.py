@@ -165,3 +165,12 @@ def test_checked_load_gate_names_every_failure(spark):
     message = str(err.value)
     assert "has_rows(songplays)" in message and "has_rows(users)" in message and "has_rows(time)" in message
     assert "has_rows(songs)" not in message
+
+
+def test_cluster_conf_sizes_partitions():
+    from starloom.session import cluster_conf
+
+    conf = cluster_conf(100 * 1024 ** 4, executor_cores=8, executors=1000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    small = cluster_conf(1024, executor_cores=8, executors=2)
+    assert int(small["spark.sql.shuffle.partitions"]) == 48
