@@ -81,6 +81,7 @@ def test_json_paths_and_base_path(spark):
 
 
 def test_word_count_on_nested_field(spark):
+    # made-up posts for the test
     posts = spark.createDataFrame([(("Big news today", "ann"),), (("big news",  "bo"),)],
                                   "data struct<title: string, author: string>")
     got = {r.word: r["count"] for r in text.word_count(posts, "data.title").collect()}

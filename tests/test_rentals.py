@@ -46,6 +46,7 @@ def test_store_city_lookup(spark, sf001):
 
 
 def test_store_city_lookup_fails_on_unknown_store(spark):
+    # made-up copies and stores for the test
     inventory = spark.createDataFrame([(1, 10), (2, 99), (3, None)], "inventory_id bigint, store_id bigint")
     store = spark.createDataFrame([(10, "Aville")], "store_id bigint, city string")
     with pytest.raises(Exception, match="no store_id in lookup"):
@@ -53,6 +54,7 @@ def test_store_city_lookup_fails_on_unknown_store(spark):
 
 
 def test_stock_states(spark):
+    # made-up copies and rentals for the test
     inventory = spark.createDataFrame([(1, 7, 1), (2, 7, 1), (3, 7, 1)],
                                       "inventory_id bigint, film_id bigint, store_id bigint")
     t = dt.datetime(2022, 1, 1)
@@ -76,6 +78,7 @@ def test_rewards_threshold_zero_raises(spark, sf001):
 
 
 def test_rewards_at_threshold_excluded(spark):
+    # made-up payments and customers for the test
     payment = spark.createDataFrame(
         [(1, decimal.Decimal("3.00"), dt.datetime(2022, 7, 3, tzinfo=dt.timezone.utc)),
          (1, decimal.Decimal("2.00"), dt.datetime(2022, 7, 9, tzinfo=dt.timezone.utc)),
