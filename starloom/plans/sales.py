@@ -48,22 +48,17 @@ def paid_rentals(payment: DataFrame, rental: DataFrame, inventory: DataFrame) ->
     return p.join(r, "rental_id").join(i, "inventory_id")
 
 
-def revenue_per_copy(
-    payment: DataFrame, rental: DataFrame, inventory: DataFrame, by: tuple[str, ...] = ()
-) -> DataFrame:
-    """Payment sums per copy (and ``by`` columns of the payment), then the copy's film and store.
+def revenue_per_copy(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Payment sums per copy, then the copy's film and store.
 
     Summing right after the rental join combines a popular copy's payments
-    map-side, so the inventory join sees at most one row per copy and
-    ``by`` value instead of one per payment.  Decimal sums are exact, so
-    summing again later gives the same totals.
+    map-side, so the inventory join sees one row per copy instead of one
+    per payment.  Decimal sums are exact, so summing again later gives the
+    same totals.
     """
-    p = payment.select("rental_id", "amount", "payment_date")
-    for c in by:
-        if c == "month":
-            p = p.withColumn("month", F.month("payment_date").cast("int"))
+    p = payment.select("rental_id", "amount")
     r = rental.select("rental_id", "inventory_id")
-    per_copy = p.join(r, "rental_id").groupBy("inventory_id", *by).agg(F.sum("amount").alias("amount"))
+    per_copy = p.join(r, "rental_id").groupBy("inventory_id").agg(F.sum("amount").alias("amount"))
     i = inventory.select("inventory_id", "film_id", "store_id")
     return per_copy.join(i, "inventory_id")
 
@@ -82,9 +77,15 @@ def sales_detail(
 
 
 def store_sales(payment: DataFrame, rental: DataFrame, inventory: DataFrame, store: DataFrame) -> DataFrame:
-    """Revenue per copy and payment month, with the selling store's country."""
+    """Sales rows with the selling store's country and payment month.
+
+    Unlike the per-title totals, summing per copy and month first would not
+    shrink the rows (a copy is paid for about once a month), so the payment
+    rows meet the store directly.
+    """
     s = bounded(store.select("store_id", "country"))
-    return revenue_per_copy(payment, rental, inventory, ("month",)).join(s, "store_id")
+    rows = paid_rentals(payment, rental, inventory).join(s, "store_id")
+    return rows.withColumn("month", F.month("payment_date").cast("int"))
 
 
 def _revenue() -> F.Column:
