@@ -720,3 +720,18 @@ FROM (SELECT customer_id, store_id, CAST(SUM(amount) AS DECIMAL(15,2)) AS spent,
       FROM ({_PAID_ROWS_SQL}) GROUP BY customer_id, store_id HAVING SUM(amount) > 30.00) s
 JOIN renter c ON s.customer_id = c.customer_id
 """
+
+CASCADE_CUSTOMER_MERGE_SQL = """
+WITH k AS (
+  SELECT customer_id, lower(trim(email)) AS e, lower(trim(first_name)) AS f, lower(trim(last_name)) AS l
+  FROM renter WHERE email IS NOT NULL),
+keep AS (SELECT e, f, l, min(customer_id) AS new_customer_id FROM k GROUP BY e, f, l),
+m AS (
+  SELECT k.customer_id AS old_customer_id, keep.new_customer_id
+  FROM k JOIN keep ON k.e = keep.e AND k.f = keep.f AND k.l = keep.l
+  WHERE k.customer_id <> keep.new_customer_id)
+SELECT m.old_customer_id, m.new_customer_id,
+       (SELECT count(*) FROM rental r WHERE r.customer_id = m.old_customer_id) AS rentals_moved,
+       (SELECT count(*) FROM payment p WHERE p.customer_id = m.old_customer_id) AS payments_moved
+FROM m
+"""

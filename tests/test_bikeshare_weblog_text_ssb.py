@@ -21,6 +21,7 @@ CASES = [
     (weblog.access_log_top_endpoints_job, weblog.ACCESS_LOG_TOP_ENDPOINTS_SQL),
     (weblog.access_log_largest_responses_job, weblog.ACCESS_LOG_LARGEST_RESPONSES_SQL),
     (text.word_count_job, text.WORD_COUNT_SQL),
+    (text.proper_noun_counts_job, text.PROPER_NOUN_COUNTS_SQL),
     (ssb.ssb_discount_revenue_job, ssb.SSB_DISCOUNT_REVENUE_SQL),
     (ssb.ssb_brand_revenue_job, ssb.SSB_BRAND_REVENUE_SQL),
     (ssb.ssb_city_drill_job, ssb.SSB_CITY_DRILL_SQL),

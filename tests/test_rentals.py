@@ -30,6 +30,7 @@ CASES = [
     (rentals.film_features_1nf_job, rentals.FILM_FEATURES_1NF_SQL),
     (rentals.staff_list_job, rentals.STAFF_LIST_SQL),
     (rentals.large_purchases_job, rentals.LARGE_PURCHASES_SQL),
+    (rentals.cascade_customer_merge_job, rentals.CASCADE_CUSTOMER_MERGE_SQL),
 ]
 
 
