@@ -149,10 +149,14 @@ def dim_store(store: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
 
 
 def fact_sales(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """One row per payment tied to a rental; sales_key is unique per row."""
+    """One row per payment tied to a rental.
+
+    The fact's grain is the payment, so the payment id serves as the sales
+    key: unique per row, stable across reruns and retries.
+    """
     rows = paid_rentals(payment, rental, inventory)
     return rows.select(
-        F.monotonically_increasing_id().alias("sales_key"),
+        F.col("payment_id").alias("sales_key"),
         date_key(F.to_date("payment_date")).alias("date_key"),
         F.col("customer_id").alias("customer_key"),
         F.col("film_id").alias("movie_key"),
@@ -390,7 +394,7 @@ def olap_union_all_job(spark: SparkSession, root: str) -> DataFrame:
 # check the Spark plans (DuckDB dialect, tables registered under their names).
 
 _SALES_ROWS_SQL = """
-    SELECT p.amount, p.customer_id, (p.payment_date AT TIME ZONE 'UTC') AS paid_at,
+    SELECT p.payment_id, p.amount, p.customer_id, (p.payment_date AT TIME ZONE 'UTC') AS paid_at,
            i.film_id, i.store_id
     FROM payment p JOIN rental r ON p.rental_id = r.rental_id
     JOIN inventory i ON r.inventory_id = i.inventory_id
@@ -405,7 +409,8 @@ GROUP BY f.title, month(s.paid_at), c.city
 """
 
 SALES_FACT_SQL = f"""
-SELECT CAST(strftime(s.paid_at, '%Y%m%d') AS INTEGER) AS date_key, s.customer_id AS customer_key,
+SELECT s.payment_id AS sales_key, CAST(strftime(s.paid_at, '%Y%m%d') AS INTEGER) AS date_key,
+       s.customer_id AS customer_key,
        s.film_id AS movie_key, s.store_id AS store_key, s.amount AS sales_amount
 FROM ({_SALES_ROWS_SQL}) s
 """

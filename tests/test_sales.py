@@ -12,7 +12,7 @@ from tests.oracle import assert_same, duckdb_over, plan_text
 CASES = [
     (sales.revenue_by_title_month_city_job, sales.REVENUE_BY_TITLE_MONTH_CITY_SQL, ()),
     (sales.revenue_by_title_month_city_star_job, sales.REVENUE_BY_TITLE_MONTH_CITY_SQL, ()),
-    (sales.sales_star_fact_job, sales.SALES_FACT_SQL, ("sales_key",)),
+    (sales.sales_star_fact_job, sales.SALES_FACT_SQL, ()),
     (sales.sales_star_dim_date_job, sales.SALES_DIM_DATE_SQL, ()),
     (sales.sales_star_dim_customer_job, sales.SALES_DIM_CUSTOMER_SQL, ()),
     (sales.sales_star_dim_movie_job, sales.SALES_DIM_MOVIE_SQL, ()),
