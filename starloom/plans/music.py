@@ -53,7 +53,7 @@ from starloom.operators.loads import (
     write_partitioned,
 )
 from starloom.operators.windows import markers_at_or_after
-from starloom.session import ensure_utc, work_dir
+from starloom.session import ensure_utc, run_concurrently, work_dir
 from starloom.sources.catalog import append, reset_tables, truncate_insert
 from starloom.sources.tables import read_table
 
@@ -422,18 +422,21 @@ def load_upsert_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
     songs and artists insert only absent keys.
     """
     paths = {n: f"{out}/{n}" for n in ("songplays", "users", "songs", "artists", "time")}
-    songs = songs_dim(song_data)
-    merge_into_path(spark, paths["songs"], songs,
-                    lambda t, b: insert_ignore(t, b, ["song_id"], [F.col("title"), F.col("artist_id")]))
-    artists = artists_first(song_data)
-    merge_into_path(spark, paths["artists"], artists,
-                    lambda t, b: insert_ignore(t, b, ["artist_id"], [F.col("name")]))
-    facts = merge_into_path(spark, paths["songplays"], songplays_upsert(log, song_data),
-                            lambda t, b: insert_ignore(t, b, ["songplay_id"], [F.col("start_time")]))
-    users = users_latest(log)
-    merge_into_path(spark, paths["users"], users,
-                    lambda t, b: upsert_columns(t, b, ["user_id"], ["level"], [F.lit(0)]))
-    times = time_dim(facts, weekday_monday0)
+    run_concurrently(
+        lambda: merge_into_path(
+            spark, paths["songs"], songs_dim(song_data),
+            lambda t, b: insert_ignore(t, b, ["song_id"], [F.col("title"), F.col("artist_id")])),
+        lambda: merge_into_path(
+            spark, paths["artists"], artists_first(song_data),
+            lambda t, b: insert_ignore(t, b, ["artist_id"], [F.col("name")])),
+        lambda: merge_into_path(
+            spark, paths["songplays"], songplays_upsert(log, song_data),
+            lambda t, b: insert_ignore(t, b, ["songplay_id"], [F.col("start_time")])),
+        lambda: merge_into_path(
+            spark, paths["users"], users_latest(log),
+            lambda t, b: upsert_columns(t, b, ["user_id"], ["level"], [F.lit(0)])),
+    )
+    times = time_dim(spark.read.parquet(paths["songplays"]), weekday_monday0)
     merge_into_path(spark, paths["time"], times,
                     lambda t, b: insert_ignore(t, b, ["start_time"], [F.col("hour")]))
     return paths
@@ -441,32 +444,29 @@ def load_upsert_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
 
 def load_warehouse_star(log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
     """Staging tables, then the five tables replaced from them."""
-    replace_table(stage_events(log), f"{out}/staging_events")
-    replace_table(stage_songs(song_data), f"{out}/staging_songs")
-    replace_table(songplays_warehouse(log, song_data), f"{out}/songplays")
+    run_concurrently(
+        lambda: replace_table(stage_events(log), f"{out}/staging_events"),
+        lambda: replace_table(stage_songs(song_data), f"{out}/staging_songs"),
+        lambda: replace_table(songplays_warehouse(log, song_data), f"{out}/songplays"),
+        lambda: replace_table(users_by_level(log), f"{out}/users"),
+        lambda: replace_table(songs_dim(song_data), f"{out}/songs"),
+        lambda: replace_table(artists_dim(song_data), f"{out}/artists"),
+    )
     facts = log.sparkSession.read.parquet(f"{out}/songplays")
-    tables = {
-        "users": users_by_level(log),
-        "songs": songs_dim(song_data),
-        "artists": artists_dim(song_data),
-        "time": time_dim(facts, weekday_sunday0),
-    }
-    for name, df in tables.items():
-        replace_table(df, f"{out}/{name}")
-    tables["songplays"] = facts
-    return {n: f"{out}/{n}" for n in tables}
+    replace_table(time_dim(facts, weekday_sunday0), f"{out}/time")
+    return {n: f"{out}/{n}" for n in ("songplays", "users", "songs", "artists", "time")}
 
 
 def load_lake_star(log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
     """Parquet lake: songs by year and artist, time and plays by year and month."""
-    songs = songs_dim(song_data)
-    write_partitioned(songs, f"{out}/songs", ["year", "artist_id"])
-    replace_table(artists_dim(song_data), f"{out}/artists")
-    replace_table(users_by_level(log), f"{out}/users")
     times = time_dim(plays(log).select(millis_to_timestamp("ts").alias("start_time")), weekday_sunday1)
-    write_partitioned(times, f"{out}/time", ["year", "month"])
-    facts = songplays_lake(log, song_data)
-    write_partitioned(facts, f"{out}/songplays", ["year", "month"])
+    run_concurrently(
+        lambda: write_partitioned(songs_dim(song_data), f"{out}/songs", ["year", "artist_id"]),
+        lambda: replace_table(artists_dim(song_data), f"{out}/artists"),
+        lambda: replace_table(users_by_level(log), f"{out}/users"),
+        lambda: write_partitioned(times, f"{out}/time", ["year", "month"]),
+        lambda: write_partitioned(songplays_lake(log, song_data), f"{out}/songplays", ["year", "month"]),
+    )
     return {n: f"{out}/{n}" for n in ("songs", "artists", "users", "time", "songplays")}
 
 
@@ -518,13 +518,15 @@ def load_checked_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
     suffix = out.rstrip("/").rsplit("-", 1)[-1]
     names = {t: f"{t}_{suffix}" for t in CHECKED_DDL}
     reset_tables(spark, {names[t]: (ddl, f"{out}/{t}") for t, ddl in CHECKED_DDL.items()})
-    truncate_insert(stage_events(log), names["staging_events"])
-    truncate_insert(stage_songs(song_data), names["staging_songs"])
     tables = checked_tables(log, song_data)
-    append(tables["songplays"], names["songplays"])
+    run_concurrently(
+        lambda: truncate_insert(stage_events(log), names["staging_events"]),
+        lambda: truncate_insert(stage_songs(song_data), names["staging_songs"]),
+        lambda: append(tables["songplays"], names["songplays"]),
+        *[(lambda n=n: truncate_insert(tables[n], names[n])) for n in ("users", "songs", "artists")],
+    )
     tables["time"] = time_dim(spark.table(names["songplays"]), weekday_sunday0, distinct=False)
-    for name in ("users", "songs", "artists", "time"):
-        truncate_insert(tables[name], names[name])
+    truncate_insert(tables["time"], names["time"])
     written = {n: spark.table(names[n]) for n in tables}
     quality.gate(quality_report(written))
     return names

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -113,3 +115,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder for one run of job ``name``."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/starloom-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(*steps: Callable[[], object]) -> list[object]:
+    """Run independent Spark actions (such as table writes) as concurrent jobs.
+
+    Each step is submitted from its own thread, so the scheduler can run
+    their tasks side by side instead of leaving slots idle between small
+    jobs.  The first failure is raised after all steps have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]
