@@ -47,3 +47,46 @@ def test_running_counts_match_brute_force(spark):
                                                          tie_breakers=["seq"]).collect()}
         assert ranged == _brute_force(rows, False)
         assert by_row == _brute_force(rows, True)
+
+
+def test_search_terms_match_brute_force(spark, sf001):
+    import regex
+
+    from starloom.functions.text import DEFAULT_STOP_WORDS
+    from starloom.plans import rentals
+
+    film = spark.read.parquet(f"{sf001}/film.parquet")
+    got = {r.film_id: r.terms for r in rentals.film_search_terms(film).collect()}
+    for r in film.select("film_id", "title", "description").collect():
+        text = (r.title + " " + (r.description or "")).lower()
+        want = sorted(set(regex.findall(r"[\p{L}\p{Nd}]+", text)) - set(DEFAULT_STOP_WORDS))
+        assert got[r.film_id] == want
+
+
+def test_access_log_parse_matches_brute_force(spark, sf001):
+    import datetime as dt
+    import re
+
+    from starloom.functions.weblog import ACCESS_LOG_PATTERN, parse_access_log
+
+    lines = spark.read.parquet(f"{sf001}/access_log.parquet")
+    pattern = re.compile(ACCESS_LOG_PATTERN, re.ASCII)
+    parsed = parse_access_log(lines).collect()
+    assert len(parsed) == lines.count()
+    for r in parsed:
+        m = pattern.match(r.line)
+        assert r.is_valid == bool(m)
+        if not m:
+            assert r.host is None and r.content_size is None
+            continue
+        host, _, _, stamp, method, endpoint, protocol, status, size = m.groups()
+        assert (r.host, r.method, r.endpoint, r.protocol, r.response_code) == (
+            host, method, endpoint, protocol, int(status))
+        want_size = 0 if size == "-" else (int(size) if size.isdigit() and int(size) < 2 ** 63 else None)
+        assert r.content_size == want_size
+        try:
+            when = dt.datetime.strptime(stamp, "%d/%b/%Y:%H:%M:%S %z").astimezone(dt.timezone.utc)
+        except ValueError:
+            when = None
+        got = r.date_time.replace(tzinfo=dt.timezone.utc) if r.date_time else None
+        assert got == (when.replace(tzinfo=dt.timezone.utc) if when else None)
