@@ -43,3 +43,17 @@ CASES = [
 def test_matches_equivalent_sql(spark, sf001, odd, job, sql, ignore, which):
     root = sf001 if which == "sf0.01" else odd
     assert_same(job(spark, root), duckdb_over(root), sql, ignore)
+
+
+def test_upsert_star_rerun_changes_nothing(spark, sf001):
+    import tempfile
+
+    log = spark.read.parquet(f"{sf001}/log_data.parquet")
+    songs = spark.read.parquet(f"{sf001}/song_data.parquet")
+    out = tempfile.mkdtemp(prefix="upsert-star-")
+    paths = music.load_upsert_star(spark, log, songs, out)
+    first = {n: spark.read.parquet(p).collect() for n, p in paths.items()}
+    music.load_upsert_star(spark, log, songs, out)
+    for name, path in paths.items():
+        again = spark.read.parquet(path).collect()
+        assert sorted(map(repr, again)) == sorted(map(repr, first[name])), name
