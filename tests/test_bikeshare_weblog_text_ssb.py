@@ -96,12 +96,15 @@ def test_proper_noun_rules(spark):
 
 
 def test_colocated_join_has_no_exchange(spark, sf001):
-    plan = plan_text(ssb.ssb_colocated_revenue_job(spark, sf001))
-    join_part = plan.split("SortMergeJoin")[0] if "SortMergeJoin" in plan else plan
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
-    scans_before_agg = plan.split("HashAggregate")[-1]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(ssb.ssb_colocated_revenue_job(spark, sf001), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
     assert "Exchange hashpartitioning(l_partkey" not in plan
-    assert join_part is not None and scans_before_agg is not None
+    assert "Exchange hashpartitioning(p_partkey" not in plan
 
 
 def test_monthly_load_keeps_other_months(spark, sf001):
