@@ -174,3 +174,26 @@ def test_cluster_conf_sizes_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     small = cluster_conf(1024, executor_cores=8, executors=2)
     assert int(small["spark.sql.shuffle.partitions"]) == 48
+
+
+def test_salted_partitioned_write_spreads_one_value(spark):
+    import glob
+    import tempfile
+
+    from starloom.operators.loads import write_partitioned
+
+    rows = spark.range(2000).select(F.lit(2018).alias("year"), (F.col("id") % 97).alias("v"), "id")
+    out = tempfile.mkdtemp(prefix="salted-")
+    # adaptive execution would merge these tiny shuffle partitions into one;
+    # large folder values are never merged, so check the spreading without it
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_partitioned(rows, out, ["year"], spread=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = glob.glob(f"{out}/year=2018/*.parquet")
+    assert 1 < len(files) <= 4
+    back = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert len(back) == 2000 and len({r[1] for r in back}) == 2000
+    write_partitioned(rows, out, ["year"], spread=4)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == back
