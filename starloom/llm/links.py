@@ -14,15 +14,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_dir
+from starloom.session import work_dir
+
+#: Rows of a few numbers each that may be broadcast: some ten megabytes.
+FEW_ROWS = 400_000
 
 Near = Callable[[Column, Column], Column]
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so later steps don't compute it again."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written to the shared checkpoint folder as Parquet, so later steps don't compute it again."""
+    path = work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -30,19 +34,30 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def join_measured(df: DataFrame, other: DataFrame, on: str, how: str) -> DataFrame:
+    """Join with a saved table, which is sent to all executors only if its rows are few.
+
+    That spares a shuffle of ``df``, whose rows hold texts.  Beyond
+    ``FEW_ROWS`` both sides are shuffled.
+    """
+    few = other.limit(FEW_ROWS + 1).count() <= FEW_ROWS
+    return df.join(F.broadcast(other) if few else other, on, how)
+
+
 def links_in_groups(members: DataFrame, near: Near, contents: Callable[[DataFrame], DataFrame],
                     similar: Near) -> DataFrame:
     """Pairs (a, b) of similar items, enough of them to connect all that are similar.
 
     ``members`` has group, id and sketch.  ``near`` is a cheap test on two
     sketches that every similar pair passes.  ``contents`` takes a table of ids
-    and returns them with their ``content``, and ``similar`` decides on two
+    (saved) and returns them with their ``content``, and ``similar`` decides on two
     contents.  An item may be in many groups; groups of one don't matter.
     """
-    first = (members.groupBy("group")
-             .agg(F.min(F.struct("id", "sketch")).alias("first"), F.max("id").alias("last"))
-             .filter(F.col("first.id") != F.col("last")).drop("last"))
-    grouped = saved(members.join(first, "group"))
+    shared = (members.groupBy("group").agg(F.min("id").alias("least"), F.max("id").alias("last"))
+              .filter("least != last").drop("last"))
+    together = saved(members.join(shared, "group"))
+    first = together.filter("id = least").select("group", F.struct("id", "sketch").alias("first"))
+    grouped = saved(together.drop("least").join(first, "group"))
     others = grouped.filter(F.col("id") != F.col("first.id"))
     matches_first = near(F.col("sketch"), F.col("first.sketch"))
 
@@ -55,7 +70,7 @@ def links_in_groups(members: DataFrame, near: Near, contents: Callable[[DataFram
 
     with_first = others.filter(matches_first).select(F.col("first.id").alias("a"), F.col("id").alias("b"))
     pairs = saved(with_first.union(pairs_with_all(others.filter(~matches_first))).distinct())
-    known = saved(contents(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+    known = saved(contents(saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
 
     def compared(candidates: DataFrame) -> DataFrame:
         left = known.select(F.col("id").alias("a"), F.col("content").alias("content_a"))
