@@ -2,9 +2,9 @@
 
 Similar items are looked for within groups that share a key.  A group may hold
 a large part of all items, so its pairs are never all made: each member is
-compared with the group's first one, and only a member that doesn't match it
-is compared with the rest.  What matches the first one is connected through
-it, so the connected groups are those that all pairs would give.
+compared with the group's first one, and what matches it is connected through
+it.  A member that doesn't match may also be compared with the rest, which
+finds every link but is slow where a group holds many unlike items.
 """
 
 from __future__ import annotations
@@ -45,9 +45,13 @@ def join_measured(df: DataFrame, other: DataFrame, on: str, how: str) -> DataFra
 
 
 def links_in_groups(members: DataFrame, near: Near, contents: Callable[[DataFrame], DataFrame],
-                    similar: Near) -> DataFrame:
+                    similar: Near, compare_rest: bool = True) -> DataFrame:
     """Pairs (a, b) of similar items, enough of them to connect all that are similar.
 
+    Without ``compare_rest`` members are compared with the first of each of
+    their groups only, so work grows with the number of members; items should
+    then be in many groups, some of which only close relatives share.
+
     ``members`` has group, id and sketch.  ``near`` is a cheap test on two
     sketches that every similar pair passes.  ``contents`` takes a table of ids
     (saved) and returns them with their ``content``, and ``similar`` decides on two
@@ -69,7 +73,8 @@ def links_in_groups(members: DataFrame, near: Near, contents: Callable[[DataFram
                 .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
     with_first = others.filter(matches_first).select(F.col("first.id").alias("a"), F.col("id").alias("b"))
-    pairs = saved(with_first.union(pairs_with_all(others.filter(~matches_first))).distinct())
+    candidates = with_first.union(pairs_with_all(others.filter(~matches_first))) if compare_rest else with_first
+    pairs = saved(candidates.distinct())
     known = saved(contents(saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
 
     def compared(candidates: DataFrame) -> DataFrame:
@@ -78,6 +83,8 @@ def links_in_groups(members: DataFrame, near: Near, contents: Callable[[DataFram
         return (candidates.join(left, "a").join(right, "b")
                 .select("a", "b", similar(F.col("content_a"), F.col("content_b")).alias("similar")))
 
+    if not compare_rest:
+        return compared(pairs).filter("similar").select("a", "b")
     checked = saved(compared(pairs))
     unlike = checked.filter(~F.col("similar")).select(F.col("a").alias("fa"), F.col("b").alias("fb"))
     left_over = (others.filter(matches_first)
