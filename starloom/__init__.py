@@ -9,7 +9,7 @@ a DataFrame so Catalyst sees the whole plan; only the readers and writers in
 Layout:
 
 * ``sources``   readers and writers (Parquet, JSON, CSV, text, gzip parts,
-                statistical-package files, JDBC) and keyed table loads.
+                JDBC) and keyed table loads.
 * ``functions`` column expressions: time decoding, date keys, text, log parsing.
 * ``operators`` reusable relational building blocks: first-match joins,
                 keyed upserts, surrogate keys, top-k, cubes, phase windows and

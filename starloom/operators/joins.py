@@ -56,9 +56,8 @@ def strict_lookup(
     if lookup_is_bounded:
         right = bounded(right)
     joined = df.join(right, df[key] == right["_lk"], "left")
-    checked = F.when(
-        joined["_hit"].isNull(),
+    # a filter stays in the plan even where the looked-up column isn't used
+    known = F.when(joined["_hit"].isNotNull(), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit(f"no {lookup_key} in lookup for {key} = "),
-                               F.coalesce(df[key].cast("string"), F.lit("NULL")))),
-    ).otherwise(joined["_lv"])
-    return joined.select(*[df[c] for c in df.columns], checked.alias(alias))
+                               F.coalesce(df[key].cast("string"), F.lit("NULL")))).cast("boolean"))
+    return joined.filter(known).select(*[df[c] for c in df.columns], joined["_lv"].alias(alias))

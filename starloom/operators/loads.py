@@ -127,31 +127,17 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def spread_by_partition(df: DataFrame, partition_by: Sequence[str], spread: int = 16) -> DataFrame:
-    """Cluster rows by the folder columns, each value over up to ``spread`` tasks.
-
-    Grouping by the folder columns alone would write one folder value (a
-    month, a busy state) from a single task.  A salt taken from a hash of
-    the row's contents splits every value across tasks; being a pure
-    function of the row, it sends each row to the same task if the task is
-    retried, so nothing is written twice or lost.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
-
-
-def write_partitioned(
-    df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = False, spread: int = 16
-) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = False) -> None:
     """Overwrite a folder-partitioned Parquet table.
 
     With ``dynamic`` only the folder values present in ``df`` are replaced;
-    otherwise the whole table is.
+    otherwise the whole table is, whatever the session's overwrite mode.  Rows
+    are gathered by folder value, and adaptive execution gives a large value as
+    many tasks as its size needs.
     """
-    writer = spread_by_partition(df, partition_by, spread).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

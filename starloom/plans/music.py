@@ -48,13 +48,13 @@ from starloom.operators.loads import (
     last_per_key,
     merge_into_path,
     replace_table,
-    spread_by_partition,
     upsert_columns,
     write_partitioned,
 )
 from starloom.operators.windows import markers_at_or_after
 from starloom.session import ensure_utc, run_concurrently, work_dir
 from starloom.sources.catalog import append, reset_tables, truncate_insert
+from starloom.sources.files import read_delimited, write_csv
 from starloom.sources.tables import read_table
 
 PLAY = "NextSong"
@@ -328,16 +328,13 @@ def song_listeners(log: DataFrame) -> DataFrame:
     return latest.select("song", id_as_number("userId").alias("user_id"), "first_name", "last_name")
 
 
-def write_clustered(df: DataFrame, path: str, keys: list[str], order: list[str], spread: int = 4) -> None:
-    """Co-locate rows of a key in a few files, sorted for range lookups.
+def write_clustered(df: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
+    """Write a table so that a key's rows lie together, in ``order``.
 
-    Rows are hash-partitioned on the key plus a small content-hash salt, so
-    a key's rows land in at most ``spread`` files (a very popular key cannot
-    fill one task) and Parquet row-group statistics let a lookup skip the
-    rest; no folder per key is created.
+    Each file holds a range of keys, so a lookup by key reads the files and row
+    groups whose ranges contain it and skips the rest.
     """
-    clustered = spread_by_partition(df, keys, spread)
-    clustered.sortWithinPartitions(*keys, *order).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys, *order).write.mode("overwrite").parquet(path)
 
 
 # ---------------------------------------------------------------- analytics
@@ -627,12 +624,12 @@ def stage_song_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_extract_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the plays extract as quoted CSV with a header; return the extract."""
+    """Write the plays extract as quoted CSV with a header; return what the files hold."""
     (log,) = _load(spark, root, "log_data")
     extract = event_extract(log)
-    extract.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(
-        work_dir(spark, "event_extract"))
-    return extract
+    path = work_dir(spark, "event_extract")
+    write_csv(extract, path, quote_all=True)
+    return read_delimited(spark, path, schema=extract.schema, header=True)
 
 
 def song_in_session_job(spark: SparkSession, root: str) -> DataFrame:

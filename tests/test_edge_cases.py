@@ -8,10 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.loads import write_partitioned
 from starloom.functions import time as T
 from starloom.operators.keys import dense_ids
+from starloom.operators.joins import strict_lookup
 from starloom.operators.loads import insert_ignore, last_write_wins, upsert_columns
 from starloom.operators.olap import cube_with_level
 from starloom.operators.windows import markers_at_or_after
@@ -176,24 +179,17 @@ def test_cluster_conf_sizes_partitions():
     assert int(small["spark.sql.shuffle.partitions"]) == 48
 
 
-def test_salted_partitioned_write_spreads_one_value(spark):
-    import glob
-    import tempfile
+def test_partitioned_write_replaces_stale_folders(spark, tmp_path):
+    out = str(tmp_path / "t")
+    rows = spark.range(10).selectExpr("id", "2020 + id % 2 AS year")
+    write_partitioned(rows, out, ["year"])
+    write_partitioned(rows.filter("year = 2020"), out, ["year"], dynamic=True)
+    assert spark.read.parquet(out).count() == 10
+    write_partitioned(rows.filter("year = 2020"), out, ["year"])
+    assert [r.year for r in spark.read.parquet(out).select("year").distinct().collect()] == [2020]
+
 
-    from starloom.operators.loads import write_partitioned
-
-    rows = spark.range(2000).select(F.lit(2018).alias("year"), (F.col("id") % 97).alias("v"), "id")
-    out = tempfile.mkdtemp(prefix="salted-")
-    # adaptive execution would merge these tiny shuffle partitions into one;
-    # large folder values are never merged, so check the spreading without it
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        write_partitioned(rows, out, ["year"], spread=4)
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    files = glob.glob(f"{out}/year=2018/*.parquet")
-    assert 1 < len(files) <= 4
-    back = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert len(back) == 2000 and len({r[1] for r in back}) == 2000
-    write_partitioned(rows, out, ["year"], spread=4)
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == back
+def test_unknown_lookup_key_fails_even_a_count(spark):
+    rows, stores = spark.createDataFrame([(1,), (9,)], "s int"), spark.createDataFrame([(1, "x")], "id int, city string")
+    with pytest.raises(Exception, match="no id in lookup"):
+        strict_lookup(rows, "s", stores, "id", "city", "city").count()
