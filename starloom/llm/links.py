@@ -19,7 +19,8 @@ from starloom.session import work_dir
 #: Rows of a few numbers each that may be broadcast: some ten megabytes.
 FEW_ROWS = 400_000
 
-Near = Callable[[Column, Column], Column]
+Near = Callable[[Column], Column]
+Similar = Callable[[Column, Column], Column]
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -45,36 +46,40 @@ def join_measured(df: DataFrame, other: DataFrame, on: str, how: str) -> DataFra
 
 
 def links_in_groups(members: DataFrame, near: Near, contents: Callable[[DataFrame], DataFrame],
-                    similar: Near, compare_rest: bool = True) -> DataFrame:
+                    similar: Similar, compare_rest: bool = True) -> DataFrame:
     """Pairs (a, b) of similar items, enough of them to connect all that are similar.
 
     Without ``compare_rest`` members are compared with the first of each of
     their groups only, so work grows with the number of members; items should
     then be in many groups, some of which only close relatives share.
 
-    ``members`` has group, id and sketch.  ``near`` is a cheap test on two
-    sketches that every similar pair passes.  ``contents`` takes a table of ids
+    ``members`` has group, id and a number, sketch, each id once per group.
+    ``near`` is a cheap test on the bits in which two sketches differ, which every
+    similar pair passes.  It settles groups of two, by far the most, as soon as
+    they are counted; only larger ones gather their members.  ``contents`` takes a table of ids
     (saved) and returns them with their ``content``, and ``similar`` decides on two
     contents.  An item may be in many groups; groups of one don't matter.
     """
-    shared = (members.groupBy("group").agg(F.min("id").alias("least"), F.max("id").alias("last"))
-              .filter("least != last").drop("last"))
-    together = saved(members.join(shared, "group"))
+    shared = saved(members.groupBy("group").agg(
+        F.count("*").alias("n"), F.min("id").alias("least"), F.max("id").alias("last"), F.bit_xor("sketch").alias("differing"),
+    ).filter("n > 1"))
+    couples = shared.filter((F.col("n") == 2) & near(F.col("differing"))).select(F.col("least").alias("a"), F.col("last").alias("b"))
+    together = saved(join_measured(members, saved(shared.filter("n > 2").select("group", "least")), "group", "inner"))
     first = together.filter("id = least").select("group", F.struct("id", "sketch").alias("first"))
     grouped = saved(together.drop("least").join(first, "group"))
     others = grouped.filter(F.col("id") != F.col("first.id"))
-    matches_first = near(F.col("sketch"), F.col("first.sketch"))
+    matches_first = near(F.col("sketch").bitwiseXOR(F.col("first.sketch")))
 
     def pairs_with_all(rows: DataFrame) -> DataFrame:
         """Each row's item with all others of its group but the first."""
         x, y = rows.alias("x"), others.alias("y")
         return (x.join(y, F.col("x.group") == F.col("y.group"))
-                .filter((F.col("x.id") != F.col("y.id")) & near(F.col("x.sketch"), F.col("y.sketch")))
+                .filter((F.col("x.id") != F.col("y.id")) & near(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))))
                 .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
     with_first = others.filter(matches_first).select(F.col("first.id").alias("a"), F.col("id").alias("b"))
     candidates = with_first.union(pairs_with_all(others.filter(~matches_first))) if compare_rest else with_first
-    pairs = saved(candidates.distinct())
+    pairs = saved(candidates.union(couples).distinct())
     known = saved(contents(saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
 
     def compared(candidates: DataFrame) -> DataFrame:
