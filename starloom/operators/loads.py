@@ -2,10 +2,9 @@
 last-write-wins, and replace.
 
 The merge functions are pure (target DataFrame, batch DataFrame) ->
-DataFrame.  :func:`merge_into_path` applies one to a Parquet folder: when
-the target exists, the merged rows are checkpointed into the shared
-checkpoint folder first, which cuts the plan's dependence on the target's
-files, and only then replace the target.  One writer per target is assumed.
+DataFrame.  :func:`merge_into_path` applies one to a Parquet table and writes
+the result as its next version, beside the one it read, so a load that fails
+halfway loses nothing.  One writer per target is assumed.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.session import checkpoint_dir
-
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The row with the smallest ``order`` per key, via a partial aggregate."""
@@ -121,10 +118,13 @@ def key_lookup(table: DataFrame, keys: dict[str, object], order: Sequence[str] =
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there are no files yet; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = False) -> None:
@@ -148,22 +148,42 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         df.write.mode("overwrite").parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The versions of a table and whether each was written to its end; ``path`` itself is version 0."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    later = [str(found.getPath()) for found in fs.globStatus(hadoop.Path(f"{path}.v*")) or []]
+    folders = {int(name.rsplit(".v", 1)[1]): name for name in later}
+    if fs.exists(hadoop.Path(path)):
+        folders[0] = path
+    return {number: fs.exists(hadoop.Path(f"{folder}/_SUCCESS")) for number, folder in folders.items()}
+
+
+def _version_path(path: str, number: int) -> str:
+    return f"{path}.v{number}" if number else path
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder with the newest complete version of the table at ``path``; None before its first load."""
+    complete = [number for number, done in _versions(spark, path).items() if done]
+    return _version_path(path, max(complete)) if complete else None
+
+
 def merge_into_path(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Apply a keyed merge to the Parquet table at ``path`` and return it.
+    """Apply a keyed merge to the Parquet table at ``path`` and return the result.
 
-    A first load writes the merged batch directly; a load into an existing
-    table first checkpoints the merged rows so the overwrite never reads the
-    files it replaces.
+    The first load writes ``path``, later ones ``path.v1``, ``path.v2`` and so
+    on.  A version counts once it is complete, so a failed load leaves the
+    table as it was and can be repeated.  Readers find the newest with
+    :func:`latest_version`; older ones stay for whoever owns the table to remove.
     """
-    current = read_if_exists(spark, path)
-    merged = merge(current, batch)
-    if current is not None:
-        checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    current = latest_version(spark, path)
+    merged = merge(spark.read.parquet(current) if current else None, batch)
+    target = _version_path(path, max(_versions(spark, path), default=-1) + 1)
+    merged.write.parquet(target)
+    return spark.read.parquet(target)

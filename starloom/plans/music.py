@@ -27,6 +27,9 @@ Running counts per user use the bucketed windows of
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +49,7 @@ from starloom.operators.loads import (
     first_per_key,
     insert_ignore,
     last_per_key,
+    latest_version,
     merge_into_path,
     replace_table,
     upsert_columns,
@@ -140,15 +144,31 @@ def artists_first(song_data: DataFrame, target: DataFrame | None = None) -> Data
     return insert_ignore(target, firsts, ["artist_id"], [F.col("artist_id")])
 
 
-def users_latest(log: DataFrame) -> DataFrame:
-    """One row per user with the attributes of their latest play."""
+USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
+#: The place of a play in time, which decides whose attributes are the latest.
+EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
+
+
+def users_with_event(log: DataFrame) -> DataFrame:
+    """One row per user with the attributes of their latest play, and that play's place in time."""
     rows = known_user_plays(log).select(
-        "userId", "ts", "sessionId", "itemInSession",
+        "userId", *EVENT_ORDER,
         F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
         "gender", "level",
     )
-    latest = last_per_key(rows, ["userId"], [F.col("ts"), F.col("sessionId"), F.col("itemInSession")])
-    return latest.select(id_as_number("userId").alias("user_id"), "first_name", "last_name", "gender", "level")
+    latest = last_per_key(rows, ["userId"], [F.col(c) for c in EVENT_ORDER])
+    return latest.select(id_as_number("userId").alias("user_id"), *USER_COLUMNS[1:], *EVENT_ORDER)
+
+
+def users_latest(log: DataFrame) -> DataFrame:
+    """One row per user with the attributes of their latest play."""
+    return users_with_event(log).select(*USER_COLUMNS)
+
+
+def merge_latest_users(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Users of both tables, each as of their latest play, so late files can't bring an old level back."""
+    both = batch if stored is None else stored.unionByName(batch)
+    return last_per_key(both, ["user_id"], [F.col(c) for c in EVENT_ORDER])
 
 
 def users_by_level(log: DataFrame) -> DataFrame:
@@ -185,7 +205,7 @@ def time_dim(start_times: DataFrame, weekday=weekday_monday0, distinct: bool = T
 
 # ---------------------------------------------------------------- facts
 
-def songplays_upsert(log: DataFrame, song_data: DataFrame) -> DataFrame:
+def songplays_upsert(log: DataFrame, song_data: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per play event; one song match or NULLs; ids 1, 2, 3 in time order."""
     events = without_file(plays(log))
     best = first_match(
@@ -202,8 +222,15 @@ def songplays_upsert(log: DataFrame, song_data: DataFrame) -> DataFrame:
                           "artist", "song", "length")
     order = [F.col(c) for c in ("start_time", "session_id", "itemInSession", "user_id", "level",
                                 "location", "user_agent", "artist", "song", "length")]
-    numbered = dense_ids(rows, order, time_bucket("ts", MINUTE_MS), "songplay_id", start=1)
-    return numbered.select(*SONGPLAY_COLUMNS)
+    start = 1
+    if stored is not None:
+        same = [rows[new].eqNullSafe(stored[old]) for new, old in
+                (("start_time", "start_time"), ("session_id", "session_id"), ("itemInSession", "item_in_session"),
+                 ("user_id", "user_id"))]
+        rows = rows.join(stored, reduce(and_, same), "left_anti")
+        start += stored.agg(F.max("songplay_id")).first()[0] or 0
+    numbered = dense_ids(rows, order, time_bucket("ts", MINUTE_MS), "songplay_id", start=start)
+    return numbered.select(*SONGPLAY_COLUMNS, F.col("itemInSession").alias("item_in_session"))
 
 
 def songplays_warehouse(log: DataFrame, song_data: DataFrame) -> DataFrame:
@@ -415,8 +442,9 @@ def play_length_summary(log: DataFrame) -> DataFrame:
 def load_upsert_star(spark: SparkSession, log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
     """Keyed load of the five tables; rerunning it leaves every table unchanged.
 
-    songplays and time insert only new keys, users take the latest level,
-    songs and artists insert only absent keys.
+    Plays not stored yet are added and numbered from the greatest id on, users take
+    the attributes of their latest play, whatever order files are loaded in, and
+    songs, artists and times insert only absent keys.  Returns each table's folder.
     """
     paths = {n: f"{out}/{n}" for n in ("songplays", "users", "songs", "artists", "time")}
     run_concurrently(
@@ -427,16 +455,14 @@ def load_upsert_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
             spark, paths["artists"], artists_first(song_data),
             lambda t, b: insert_ignore(t, b, ["artist_id"], [F.col("name")])),
         lambda: merge_into_path(
-            spark, paths["songplays"], songplays_upsert(log, song_data),
-            lambda t, b: insert_ignore(t, b, ["songplay_id"], [F.col("start_time")])),
-        lambda: merge_into_path(
-            spark, paths["users"], users_latest(log),
-            lambda t, b: upsert_columns(t, b, ["user_id"], ["level"], [F.lit(0)])),
+            spark, paths["songplays"], log,
+            lambda t, b: songplays_upsert(b, song_data) if t is None else t.unionByName(songplays_upsert(b, song_data, t))),
+        lambda: merge_into_path(spark, paths["users"], users_with_event(log), merge_latest_users),
     )
-    times = time_dim(spark.read.parquet(paths["songplays"]), weekday_monday0)
+    times = time_dim(spark.read.parquet(latest_version(spark, paths["songplays"])), weekday_monday0)
     merge_into_path(spark, paths["time"], times,
                     lambda t, b: insert_ignore(t, b, ["start_time"], [F.col("hour")]))
-    return paths
+    return {name: latest_version(spark, path) for name, path in paths.items()}
 
 
 def load_warehouse_star(log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
@@ -534,7 +560,7 @@ def load_checked_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
 def music_upsert_songplays_job(spark: SparkSession, root: str) -> DataFrame:
     log, song_data = _load(spark, root, "log_data", "song_data")
     paths = load_upsert_star(spark, log, song_data, work_dir(spark, "music_upsert"))
-    return spark.read.parquet(paths["songplays"])
+    return spark.read.parquet(paths["songplays"]).select(*SONGPLAY_COLUMNS)
 
 
 def music_warehouse_songplays_job(spark: SparkSession, root: str) -> DataFrame:

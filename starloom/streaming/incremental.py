@@ -1,18 +1,16 @@
 """Incremental, restartable refresh of songplays and users from arriving log files.
 
 New log files are read as a file stream (only files not yet seen, tracked in
-the checkpoint) and each micro-batch is merged into Parquet tables keyed on
-the play (user, session, item) and on the user.  Every merge keeps the row
-with the greatest event time, so:
+the checkpoint) and each micro-batch is written to a folder of its own.  Readers
+take the row with the greatest event time for each play (user, session, item)
+and each user, so:
 
 * a re-delivered line or a replayed file changes nothing;
 * a late file cannot undo a newer level, because each user row stores the
   event order of the play it came from;
 * a batch retried after a failure (``foreachBatch`` is at-least-once)
-  produces the same tables;
-* songplays are partitioned by play date and a batch rewrites only the
-  dates it touches, so the cost of a batch follows its size, not the
-  table's.
+  replaces its own folder and nothing else;
+* the cost of a batch follows its size, not the table's.
 
 The result equals one deduplicated batch load over all files, whatever order
 the files arrive in and however often the stream is stopped and restarted.
@@ -22,14 +20,15 @@ suits scheduled runs.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import id_as_number
 from starloom.functions.time import millis_to_timestamp
 from starloom.operators.joins import first_match
-from starloom.operators.loads import last_per_key, merge_into_path, read_if_exists, write_partitioned
-from starloom.session import checkpoint_dir
+from starloom.operators.loads import last_per_key, read_if_exists
 
 LOG_DDL = (
     "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession BIGINT, lastName STRING, "
@@ -38,7 +37,6 @@ LOG_DDL = (
 )
 
 PLAY_KEY = ["userId", "sessionId", "itemInSession"]
-PLAY_DATE = "play_date"
 # Order deciding which row of one play wins: newest event, then fixed tie-breakers.
 PLAY_ORDER = ["ts", "level", "location", "userAgent", "artist", "song", "length"]
 USER_ORDER = ["ts", "sessionId", "itemInSession", "level", "firstName", "lastName", "gender"]
@@ -70,49 +68,14 @@ def batch_users(batch: DataFrame) -> DataFrame:
     return last_per_key(rows, ["userId"], [F.col(c) for c in USER_ORDER])
 
 
-def merge_plays(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    both = batch if target is None else target.unionByName(batch.select(*target.columns))
-    return last_per_key(both, PLAY_KEY, [F.col(c) for c in PLAY_ORDER])
-
-
-def merge_users(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    both = batch if target is None else target.unionByName(batch)
-    return last_per_key(both, ["userId"], [F.col(c) for c in USER_ORDER])
-
-
-def merge_plays_by_date(spark: SparkSession, path: str, plays: DataFrame) -> None:
-    """Merge plays into a table partitioned by play date, rewriting only the
-    dates the batch touches.
-
-    Touched dates are the batch's own dates plus the dates of stored rows
-    that share a play key with the batch (a re-delivered play whose time
-    differs may sit in another date).  Rows of those dates are merged with
-    the batch, checkpointed, and written back with dynamic partition
-    overwrite; every other date's files stay as they are.
-    """
-    batch = plays.withColumn(PLAY_DATE, F.to_date(millis_to_timestamp("ts")))
-    current = read_if_exists(spark, path)
-    if current is None:
-        merged = merge_plays(None, batch)
-    else:
-        keys = batch.select(*PLAY_KEY).distinct()
-        hit = current.select(*PLAY_KEY, PLAY_DATE).join(keys, PLAY_KEY, "left_semi").select(PLAY_DATE)
-        dates = [r[0] for r in batch.select(PLAY_DATE).union(hit).distinct().collect()]
-        existing = current.filter(F.col(PLAY_DATE).isin(dates))
-        checkpoint_dir(spark)
-        merged = merge_plays(existing, batch).checkpoint(eager=True)
-    write_partitioned(merged, path, [PLAY_DATE], dynamic=True)
-
-
-def apply_batch(batch: DataFrame, songs: DataFrame, out: str) -> None:
-    """Merge one micro-batch into the songplays and users tables under ``out``."""
-    spark = batch.sparkSession
+def write_batch(batch: DataFrame, songs: DataFrame, out: str, name: str) -> None:
+    """Write one micro-batch's songplays and users under ``out``; a retry under the same name replaces them."""
     batch.persist()
     try:
         if batch.isEmpty():
             return
-        merge_plays_by_date(spark, f"{out}/songplays", batch_plays(batch, songs))
-        merge_into_path(spark, f"{out}/users", batch_users(batch), merge_users)
+        for table, rows in (("songplays", batch_plays(batch, songs)), ("users", batch_users(batch))):
+            rows.write.mode("overwrite").parquet(f"{out}/{table}/batch={name}")
     finally:
         batch.unpersist()
 
@@ -126,14 +89,19 @@ def refresh(
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every new file under ``landing`` and stop (one scheduled run)."""
+    """Process every new file under ``landing`` and stop (one scheduled run).
+
+    Batches are named by the checkpoint's path and their number in it, so a
+    stream started afresh needs a checkpoint folder of another name.
+    """
     reader = spark.readStream.schema(LOG_DDL).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     songs = best_songs(song_data)
+    stream = hashlib.md5(checkpoint.encode()).hexdigest()
     query = (
         reader.load(landing).writeStream
-        .foreachBatch(lambda df, _epoch: apply_batch(df, songs, out))
+        .foreachBatch(lambda df, number: write_batch(df, songs, out, f"{stream}-{number}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -146,7 +114,7 @@ def songplays(spark: SparkSession, out: str) -> DataFrame | None:
     table = read_if_exists(spark, f"{out}/songplays")
     if table is None:
         return None
-    return table.select(
+    return last_per_key(table.drop("batch"), PLAY_KEY, [F.col(c) for c in PLAY_ORDER]).select(
         id_as_number("userId").alias("user_id"),
         F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"),
@@ -160,7 +128,7 @@ def users(spark: SparkSession, out: str) -> DataFrame | None:
     table = read_if_exists(spark, f"{out}/users")
     if table is None:
         return None
-    return table.select(
+    return last_per_key(table.drop("batch"), ["userId"], [F.col(c) for c in USER_ORDER]).select(
         id_as_number("userId").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level",
     )

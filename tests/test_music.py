@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from starloom.operators.loads import latest_version, merge_into_path
 from starloom.plans import music
 from tests.oracle import assert_same, duckdb_over
 
@@ -53,7 +54,37 @@ def test_upsert_star_rerun_changes_nothing(spark, sf001):
     out = tempfile.mkdtemp(prefix="upsert-star-")
     paths = music.load_upsert_star(spark, log, songs, out)
     first = {n: spark.read.parquet(p).collect() for n, p in paths.items()}
-    music.load_upsert_star(spark, log, songs, out)
+    paths = music.load_upsert_star(spark, log, songs, out)
     for name, path in paths.items():
         again = spark.read.parquet(path).collect()
         assert sorted(map(repr, again)) == sorted(map(repr, first[name])), name
+
+
+def test_upsert_star_keeps_plays_and_levels_of_all_loads(spark, sf001, tmp_path):
+    log = spark.read.parquet(f"{sf001}/log_data.parquet")
+    songs = spark.read.parquet(f"{sf001}/song_data.parquet")
+    early = log.filter("file_path < 'log_data/2018/11'")
+    late = log.filter("file_path >= 'log_data/2018/11'")
+    assert not early.isEmpty() and not late.isEmpty()
+    music.load_upsert_star(spark, late, songs, f"{tmp_path}/two")
+    two = music.load_upsert_star(spark, early, songs, f"{tmp_path}/two")
+    one = music.load_upsert_star(spark, log, songs, f"{tmp_path}/one")
+    for name in ("songplays", "users"):
+        a, b = (spark.read.parquet(paths[name]).drop("songplay_id") for paths in (one, two))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+    plays = spark.read.parquet(two["songplays"])
+    ids = sorted(r[0] for r in plays.select("songplay_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
+
+
+def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
+    path = f"{tmp_path}/t"
+
+    def both(stored, batch):
+        return batch if stored is None else stored.union(batch)
+
+    merge_into_path(spark, path, spark.range(5), both)
+    with pytest.raises(Exception, match="made up"):
+        merge_into_path(spark, path, spark.range(5, 9).selectExpr("if(id = 8, raise_error('made up'), id) AS id"), both)
+    assert spark.read.parquet(latest_version(spark, path)).count() == 5
+    assert merge_into_path(spark, path, spark.range(5, 6), both).count() == 6

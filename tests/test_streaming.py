@@ -36,3 +36,7 @@ def test_late_file_and_replay_do_not_change_result(spark):
     assert plays.count() == 4
     levels = {r.user_id: r.level for r in incremental.users(spark, out).collect()}
     assert levels == {7: "paid", 8: "free"}
+    # the same play with a time on another date replaces the earlier row
+    _frame(spark, [("8", 3, 1, 5000 + 86_400_000, "free", "d4")]).write.mode("append").parquet(landing)
+    incremental.refresh(spark, landing, songs, out, ckpt)
+    assert incremental.songplays(spark, out).count() == 4
