@@ -94,14 +94,15 @@ def write_colocated(
 
     Both tables get the same bucket count, so a later join on the part key
     reads bucket i of one side with bucket i of the other and needs no
-    exchange.  Tables are external, stored under ``out``.
+    exchange.  Each bucket is written by one task to one file.  Tables are
+    external, stored under ``out``.
     """
     suffix = out.rsplit("-", 1)[-1]
     lo_name, p_name = f"ssb_lineorder_{suffix}", f"ssb_part_{suffix}"
     lo = line_orders(lineitem, orders).select("l_partkey", "o_orderdate", "l_extendedprice", "l_discount")
-    (lo.write.mode("overwrite").bucketBy(buckets, "l_partkey").sortBy("l_partkey")
+    (lo.repartition(buckets, "l_partkey").write.mode("overwrite").bucketBy(buckets, "l_partkey").sortBy("l_partkey")
      .option("path", f"{out}/lineorder").saveAsTable(lo_name))
-    (part.select("p_partkey", "p_brand", "p_type").write.mode("overwrite")
+    (part.select("p_partkey", "p_brand", "p_type").repartition(buckets, "p_partkey").write.mode("overwrite")
      .bucketBy(buckets, "p_partkey").sortBy("p_partkey")
      .option("path", f"{out}/part").saveAsTable(p_name))
     return spark.table(lo_name), spark.table(p_name)
@@ -119,9 +120,9 @@ def ssb_city_drill_job(spark: SparkSession, root: str) -> DataFrame:
     return ssb_city_drill(*_load(spark, root, "lineitem", "orders", "customer", "supplier", "nation"))
 
 
-def ssb_colocated_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+def ssb_colocated_revenue_job(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+    """Revenue by order date over bucketed tables; choose ``buckets`` so that one fits a task's memory."""
     lineitem, orders, part = _load(spark, root, "lineitem", "orders", "part")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lo, p = write_colocated(spark, lineitem, orders, part, work_dir(spark, "ssb_colocated"), buckets)
     return colocated_revenue(lo, p)
 

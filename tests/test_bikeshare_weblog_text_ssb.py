@@ -113,3 +113,9 @@ def test_monthly_load_keeps_other_months(spark, sf001):
     trips = spark.read.parquet(f"{sf001}/trips.parquet")
     assert df.count() == trips.count()
     assert df.filter(F.col("year") != F.year("start_time")).count() == 0
+
+
+def test_colocated_tables_have_one_file_per_bucket(spark, sf001, tmp_path):
+    lineitem, orders, part = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("lineitem", "orders", "part"))
+    tables = ssb.write_colocated(spark, lineitem, orders, part, f"{tmp_path}/layout-files", buckets=5)
+    assert [len(table.inputFiles()) for table in tables] == [5, 5]
