@@ -56,9 +56,10 @@ from starloom.operators.loads import (
     write_partitioned,
 )
 from starloom.operators.windows import markers_at_or_after
+from starloom.plans.quality import MODEL_DDL
 from starloom.session import ensure_utc, run_concurrently, work_dir
 from starloom.sources.catalog import append, reset_tables, truncate_insert
-from starloom.sources.files import read_delimited, write_csv
+from starloom.sources.files import read_delimited, read_json_lines, read_json_tree, write_csv
 from starloom.sources.tables import read_table
 
 PLAY = "NextSong"
@@ -635,18 +636,18 @@ def songplay_key_collisions_job(spark: SparkSession, root: str) -> DataFrame:
     return songplay_key_collisions(*_load(spark, root, "log_data"))
 
 
-def stage_log_events_job(spark: SparkSession, root: str) -> DataFrame:
-    (log,) = _load(spark, root, "log_data")
-    path = work_dir(spark, "staging_events")
-    replace_table(stage_events(log), path)
-    return spark.read.parquet(path)
+def stage_log_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Replace the staging table at ``out`` by the events of a folder of JSON lines, whose keys name the columns."""
+    ensure_utc(spark)
+    replace_table(stage_events(read_json_lines(spark, folder, MODEL_DDL["log_data"])), out)
+    return spark.read.parquet(out)
 
 
-def stage_song_files_job(spark: SparkSession, root: str) -> DataFrame:
-    (song_data,) = _load(spark, root, "song_data")
-    path = work_dir(spark, "staging_songs")
-    replace_table(stage_songs(song_data), path)
-    return spark.read.parquet(path)
+def stage_song_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Replace the staging table at ``out`` by the songs of all JSON files under a folder, at any depth."""
+    ensure_utc(spark)
+    replace_table(stage_songs(read_json_tree(spark, folder, MODEL_DDL["song_data"])), out)
+    return spark.read.parquet(out)
 
 
 def event_extract_csv_job(spark: SparkSession, root: str) -> DataFrame:

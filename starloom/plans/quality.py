@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import quality
+from starloom.plans.sql import register_table_views
 from starloom.session import ensure_utc
 from starloom.sources.tables import read_table
 
@@ -153,8 +154,44 @@ def schema_check_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.schema_diff(spark, _read(spark, root, TABLES), model_columns())
 
 
+#: Rules of the rental business: a name, a question that one value answers, and the value expected.
+RENTAL_EXPECTATIONS = (
+    ("copies_rented_twice", """
+        SELECT count(*) FROM (SELECT inventory_id FROM rental WHERE return_date IS NULL
+                              GROUP BY inventory_id HAVING count(*) > 1)""", 0),
+    ("payments_of_others", """
+        SELECT count(*) FROM payment p LEFT SEMI JOIN rental r
+        ON p.rental_id = r.rental_id AND p.customer_id != r.customer_id""", 0),
+    ("returned_unpaid", """
+        SELECT count(*) FROM rental r LEFT ANTI JOIN payment p ON r.rental_id = p.rental_id
+        WHERE r.return_date IS NOT NULL""", 0),
+    ("active_flags", "SELECT count_if(activebool != (active <=> 1)) FROM renter", 0),
+)
+
+
+def rental_expectations_gate_job(spark: SparkSession, root: str, strict: bool = False,
+                                 checks: Sequence[tuple[str, str, int]] = RENTAL_EXPECTATIONS) -> DataFrame:
+    """What each check found and expected; ``strict`` raises an error that names all that differ."""
+    ensure_utc(spark)
+    register_table_views(spark, root, "rental", "payment", "renter")
+    found = quality.expected_values(spark, checks)
+    report = found.withColumns({c: F.col(c).cast("bigint") for c in ("observed", "expected")})
+    return quality.gate(report) if strict else report
+
+
 # ---------------------------------------------------------------- equivalent SQL
 
+RENTAL_EXPECTATIONS_GATE_SQL = """
+SELECT "check", observed, CAST(0 AS BIGINT) AS expected, observed = 0 AS passed FROM (
+  SELECT 'copies_rented_twice' AS "check", (SELECT count(*) FROM (
+    SELECT inventory_id FROM rental WHERE return_date IS NULL GROUP BY 1 HAVING count(*) > 1)) AS observed
+  UNION ALL SELECT 'payments_of_others', (SELECT count(*) FROM payment JOIN rental USING (rental_id)
+    WHERE payment.customer_id <> rental.customer_id)
+  UNION ALL SELECT 'returned_unpaid', (SELECT count(*) FROM rental WHERE return_date IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM payment WHERE payment.rental_id = rental.rental_id))
+  UNION ALL SELECT 'active_flags', (SELECT count(*) FROM renter WHERE activebool <> (active IS NOT DISTINCT FROM 1)))
+"""
+
 DUPLICATE_KEYS_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS \"table\", concat_ws('|', {', '.join(f'CAST({k} AS VARCHAR)' for k in ks)}) "
     f"AS key_value, count(*) AS rows FROM {t} GROUP BY {', '.join(ks)} HAVING count(*) > 1"

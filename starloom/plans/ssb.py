@@ -8,16 +8,21 @@ broadcast, the rest is left to adaptive execution.
 
 The co-located variant writes line orders and parts bucketed and sorted on
 the part key with the same bucket count, so their join reads matching
-buckets with no shuffle of either side.
+buckets with no shuffle of either side.  Its calendar, which grows with the
+days covered only, is written whole and sent to every executor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.time import date_key
 from starloom.operators.joins import bounded
 from starloom.session import ensure_utc, work_dir
 from starloom.sources.tables import read_table
@@ -33,14 +38,20 @@ def discount_pct(c: str = "l_discount") -> F.Column:
     return F.round(F.col(c) * 100, 0)
 
 
+def in_years(date: str, years: Iterable[int]) -> F.Column:
+    """Whether a date is in one of the years, as ranges that the scan can check."""
+    return reduce(or_, [(F.col(date) >= F.lit(datetime(y, 1, 1)).cast("timestamp_ntz"))
+                        & (F.col(date) < F.lit(datetime(y + 1, 1, 1)).cast("timestamp_ntz")) for y in years], F.lit(False))
+
+
 def line_orders(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     o = orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_orderdate", "o_custkey")
     return lineitem.join(o, "l_orderkey")
 
 
 def ssb_discount_revenue(lineitem: DataFrame, orders: DataFrame, year: int = 1997) -> DataFrame:
-    lo = line_orders(lineitem.filter(F.col("l_quantity") < 24), orders)
-    rows = lo.filter((F.year("o_orderdate") == year) & discount_pct().between(1, 3))
+    cheap = lineitem.filter((F.col("l_quantity") < 24) & discount_pct().between(1, 3))
+    rows = line_orders(cheap, orders.filter(in_years("o_orderdate", [year])))
     return rows.agg(F.sum(F.col("l_extendedprice") * discount_pct()).cast("double").alias("revenue"))
 
 
@@ -71,7 +82,7 @@ def ssb_city_drill(
     cust = cust.select(F.col("c_custkey").alias("o_custkey"), F.col("n_name").alias("customer_city"))
     supp = supplier.select("s_suppkey", F.col("s_nationkey").alias("n_nationkey")).join(names, "n_nationkey")
     supp = supp.select(F.col("s_suppkey").alias("l_suppkey"), F.col("n_name").alias("supplier_city"))
-    o = orders.filter(F.year("o_orderdate").isin(years)).select(
+    o = orders.filter(in_years("o_orderdate", years)).select(
         F.col("o_orderkey").alias("l_orderkey"), "o_orderdate", "o_custkey")
     rows = lineitem.join(o, "l_orderkey").join(cust, "o_custkey").join(supp, "l_suppkey")
     cells = rows.groupBy("customer_city", "supplier_city", F.year("o_orderdate").cast("int").alias("year")).agg(
@@ -81,16 +92,16 @@ def ssb_city_drill(
                         "customer_city", "supplier_city", "year", "revenue")
 
 
-def colocated_revenue(line_orders_by_part: DataFrame, parts_by_key: DataFrame) -> DataFrame:
+def colocated_revenue(line_orders_by_part: DataFrame, parts_by_key: DataFrame, calendar: DataFrame) -> DataFrame:
     rows = line_orders_by_part.join(parts_by_key, line_orders_by_part["l_partkey"] == parts_by_key["p_partkey"])
-    return rows.groupBy(F.to_date("o_orderdate").alias("order_date")).agg(
-        F.sum(F.col("l_extendedprice") * discount_pct()).cast("double").alias("revenue"))
+    by_day = rows.groupBy("day_key").agg(F.sum(F.col("l_extendedprice") * discount_pct()).cast("double").alias("revenue"))
+    return by_day.join(bounded(calendar), "day_key", "left").select("order_date", "revenue")
 
 
 def write_colocated(
     spark: SparkSession, lineitem: DataFrame, orders: DataFrame, part: DataFrame, out: str, buckets: int,
-) -> tuple[DataFrame, DataFrame]:
-    """Write line orders and parts bucketed and sorted on the part key.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write line orders and parts bucketed and sorted on the part key, and the calendar of order dates whole.
 
     Both tables get the same bucket count, so a later join on the part key
     reads bucket i of one side with bucket i of the other and needs no
@@ -99,13 +110,16 @@ def write_colocated(
     """
     suffix = out.rsplit("-", 1)[-1]
     lo_name, p_name = f"ssb_lineorder_{suffix}", f"ssb_part_{suffix}"
-    lo = line_orders(lineitem, orders).select("l_partkey", "o_orderdate", "l_extendedprice", "l_discount")
+    lo = line_orders(lineitem, orders).select(
+        "l_partkey", date_key("o_orderdate").alias("day_key"), "l_extendedprice", "l_discount")
     (lo.repartition(buckets, "l_partkey").write.mode("overwrite").bucketBy(buckets, "l_partkey").sortBy("l_partkey")
      .option("path", f"{out}/lineorder").saveAsTable(lo_name))
     (part.select("p_partkey", "p_brand", "p_type").repartition(buckets, "p_partkey").write.mode("overwrite")
      .bucketBy(buckets, "p_partkey").sortBy("p_partkey")
      .option("path", f"{out}/part").saveAsTable(p_name))
-    return spark.table(lo_name), spark.table(p_name)
+    days = orders.select(F.to_date("o_orderdate").alias("order_date")).filter("order_date IS NOT NULL").distinct()
+    days.select(date_key("order_date").alias("day_key"), "order_date").coalesce(1).write.mode("overwrite").parquet(f"{out}/calendar")
+    return spark.table(lo_name), spark.table(p_name), spark.read.parquet(f"{out}/calendar")
 
 
 def ssb_discount_revenue_job(spark: SparkSession, root: str) -> DataFrame:
@@ -123,8 +137,7 @@ def ssb_city_drill_job(spark: SparkSession, root: str) -> DataFrame:
 def ssb_colocated_revenue_job(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
     """Revenue by order date over bucketed tables; choose ``buckets`` so that one fits a task's memory."""
     lineitem, orders, part = _load(spark, root, "lineitem", "orders", "part")
-    lo, p = write_colocated(spark, lineitem, orders, part, work_dir(spark, "ssb_colocated"), buckets)
-    return colocated_revenue(lo, p)
+    return colocated_revenue(*write_colocated(spark, lineitem, orders, part, work_dir(spark, "ssb_colocated"), buckets))
 
 
 # ---------------------------------------------------------------- equivalent SQL

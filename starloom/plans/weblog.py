@@ -9,7 +9,9 @@ merged at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.weblog import parse_access_log
@@ -43,6 +45,30 @@ def largest_responses(parsed: DataFrame, k: int = 10) -> DataFrame:
     return top_k(rows, [F.col("content_size").desc(), F.col("line")], k)
 
 
+def visits(parsed: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each host's requests as visits, which end where no request follows within ``pause``.
+
+    Requests in one slot as long as the pause belong to one visit, so they are
+    summed up first.  A host then has one row per slot, however busy it is.
+    """
+    seconds = max(1, int(pause.total_seconds()))
+    slots = (valid(parsed).filter(F.col("date_time").isNotNull())
+             .groupBy("host", F.floor(F.unix_seconds("date_time") / seconds).alias("slot"))
+             .agg(F.min("date_time").alias("started"), F.max("date_time").alias("ended"), F.count("*").alias("requests"),
+                  F.sum(F.coalesce("content_size", F.lit(0))).alias("bytes")))
+    by_time = Window.partitionBy("host").orderBy("slot")
+    silence = F.unix_seconds("started") - F.lag(F.unix_seconds("ended")).over(by_time)
+    starts = F.coalesce(silence > int(pause.total_seconds()), F.lit(True)).cast("int")
+    numbered = slots.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(by_time).cast("int"))
+    return numbered.groupBy("host", "visit").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"),
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+
+
+def access_log_visits_job(spark: SparkSession, root: str) -> DataFrame:
+    return visits(_parsed(spark, root))
+
+
 def parse_access_log_job(spark: SparkSession, root: str) -> DataFrame:
     return _parsed(spark, root)
 

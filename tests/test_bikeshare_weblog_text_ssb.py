@@ -117,5 +117,21 @@ def test_monthly_load_keeps_other_months(spark, sf001):
 
 def test_colocated_tables_have_one_file_per_bucket(spark, sf001, tmp_path):
     lineitem, orders, part = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("lineitem", "orders", "part"))
-    tables = ssb.write_colocated(spark, lineitem, orders, part, f"{tmp_path}/layout-files", buckets=5)
+    *tables, calendar = ssb.write_colocated(spark, lineitem, orders, part, f"{tmp_path}/layout-files", buckets=5)
     assert [len(table.inputFiles()) for table in tables] == [5, 5]
+    assert len(calendar.inputFiles()) == 1
+
+
+def test_year_reaches_the_scan_of_orders(spark, sf001):
+    assert "GreaterThanOrEqual(o_orderdate,1997-01-01" in plan_text(ssb.ssb_discount_revenue_job(spark, sf001))
+
+
+def test_a_month_without_trips_is_emptied(spark, sf001, tmp_path):
+    trips = spark.read.parquet(f"{sf001}/trips.parquet")
+    first, last = trips.agg(F.min("start_time"), F.max("start_time")).first()
+    path = f"{tmp_path}/trips"
+    bikeshare.load_months(trips, path, first, last)
+    later = trips.filter(F.date_trunc("month", "start_time") > F.date_trunc("month", F.lit(first)))
+    bikeshare.load_months(later, path, first, first)
+    assert bikeshare.read_months(spark, path, first, first).count() == 0
+    assert bikeshare.read_months(spark, path, first, last).count() == later.count() < trips.count()

@@ -21,8 +21,6 @@ CASES = [
     (music.music_time_dim_job, music.MUSIC_TIME_DIM_SQL, ()),
     (music.music_artists_first_job, music.MUSIC_ARTISTS_FIRST_SQL, ()),
     (music.user_level_upsert_job, music.USER_LEVEL_UPSERT_SQL, ()),
-    (music.stage_log_events_job, music.STAGE_LOG_EVENTS_SQL, ()),
-    (music.stage_song_files_job, music.STAGE_SONG_FILES_SQL, ()),
     (music.event_extract_csv_job, music.EVENT_EXTRACT_CSV_SQL, ()),
     (music.song_in_session_job, music.SONG_IN_SESSION_SQL, ()),
     (music.session_playlist_job, music.SESSION_PLAYLIST_SQL, ()),
@@ -88,3 +86,14 @@ def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
         merge_into_path(spark, path, spark.range(5, 9).selectExpr("if(id = 8, raise_error('made up'), id) AS id"), both)
     assert spark.read.parquet(latest_version(spark, path)).count() == 5
     assert merge_into_path(spark, path, spark.range(5, 6), both).count() == 6
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_json_files_are_staged_with_types(spark, sf001, odd, which, tmp_path):
+    root = sf001 if which == "sf0.01" else odd
+    spark.read.parquet(f"{root}/log_data.parquet").write.json(f"{tmp_path}/log")
+    spark.read.parquet(f"{root}/song_data.parquet").write.json(f"{tmp_path}/songs/some/depth")
+    events = music.stage_log_files(spark, f"{tmp_path}/log", f"{tmp_path}/events")
+    assert_same(events, duckdb_over(root), music.STAGE_LOG_EVENTS_SQL)
+    songs = music.stage_song_files(spark, f"{tmp_path}/songs", f"{tmp_path}/staged")
+    assert_same(songs, duckdb_over(root), music.STAGE_SONG_FILES_SQL)
