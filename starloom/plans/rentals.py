@@ -387,11 +387,12 @@ def blocked_deletes(parents: DataFrame, key: str, children: list[tuple[DataFrame
 
 
 def refuse_referenced_deletes(parents: DataFrame, key: str, children: list[tuple[DataFrame, str]]) -> None:
-    """Raise if any parent about to be deleted is still referenced by a child."""
-    blocked = blocked_deletes(parents, key, children)
-    sample = [r[0] for r in blocked.limit(10).collect()]
-    if sample:
-        raise ValueError(f"cannot delete {key} still referenced: {sample}")
+    """Raise if any parent about to be deleted is still referenced by a child; a table lists them all."""
+    path = work_dir(parents.sparkSession, "blocked_deletes")
+    blocked_deletes(parents, key, children).write.parquet(path)
+    count = parents.sparkSession.read.schema(parents.schema).parquet(path).count()
+    if count:
+        raise ValueError(f"cannot delete {count} rows whose {key} is still referenced; they are listed in {path}")
 
 
 def merge_duplicate_customers(

@@ -386,7 +386,10 @@ def olap_cube_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def olap_union_all_job(spark: SparkSession, root: str) -> DataFrame:
-    return olap_union_all(_store_rows(spark, root))
+    """Payments are joined and summed up by month and country once; the four levels add up these sums."""
+    path = work_dir(spark, "month_country_sums")
+    replace_table(_store_rows(spark, root).groupBy("month", "country").agg(F.sum("amount").alias("amount")), path)
+    return olap_union_all(spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------- equivalent SQL

@@ -131,3 +131,13 @@ def test_referenced_parent_delete_is_refused(spark):
     with pytest.raises(ValueError, match="still referenced"):
         rentals.refuse_referenced_deletes(parents, "customer_id", [(child, "customer_id")])
     rentals.refuse_referenced_deletes(parents.filter("customer_id = 1"), "customer_id", [(child, "customer_id")])
+
+
+def test_refused_deletes_list_every_row(spark):
+    parents = spark.createDataFrame([(i,) for i in range(30)], "customer_id long")
+    children = spark.createDataFrame([(i % 15,) for i in range(60)], "payer long")
+    with pytest.raises(ValueError, match="cannot delete 15 rows") as error:
+        rentals.refuse_referenced_deletes(parents, "customer_id", [(children, "payer")])
+    listed = spark.read.parquet(str(error.value).rsplit(" ", 1)[1])
+    assert sorted(r.customer_id for r in listed.collect()) == list(range(15))
+    rentals.refuse_referenced_deletes(parents.filter("customer_id >= 15"), "customer_id", [(children, "payer")])
