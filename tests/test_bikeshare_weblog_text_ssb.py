@@ -87,7 +87,6 @@ def test_proper_noun_counts_match_brute_force(spark, sf0001):
 
 
 def test_proper_noun_rules(spark):
-    # made-up sentences for the test
     # made-up sentences for the test
     docs = spark.createDataFrame([("Alice met Bob. Carol left, (Dave) stayed! Eve ok",), ("",), (None,)],
                                  "text string")
