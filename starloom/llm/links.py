@@ -10,6 +10,7 @@ finds every link but is slow where a group holds many unlike items.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from starloom.session import work_dir
 #: Rows of a few numbers each that may be broadcast: some ten megabytes.
 FEW_ROWS = 400_000
 
+#: In groups of up to so many items each is compared with each.
+SMALL_GROUP = 8
+
 Near = Callable[[Column], Column]
 Similar = Callable[[Column, Column], Column]
 
@@ -98,6 +102,47 @@ def links_in_groups(members: DataFrame, near: Near, contents: Callable[[DataFram
     return checked.unionByName(compared(more)).filter("similar").select("a", "b")
 
 
+def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame],
+                  parting: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs (a, b) of similar items that share a group, enough of them to connect all.
+
+    ``members`` has group and id, each id once per group.  ``contents`` takes a
+    table of ids (saved) and returns them with their ``content``.  ``parting``
+    compares two contents: null says that they are similar, else it gives keys,
+    as an array of long, of what the second has and the first lacks.
+
+    In small groups all pairs are compared.  Members of larger ones are
+    compared with the first; those unlike it form new groups by the keys
+    of what parts them from it, until none is left.  So what a large group has
+    in common, such as a passage found everywhere, doesn't hide who else is alike.
+    """
+    known = None
+    links = []
+    while True:
+        shared = saved(members.groupBy("group").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.max("id").alias("last"))
+                       .filter("n > 1"))
+        couples = shared.filter("n = 2").select(F.col("least").alias("a"), F.col("last").alias("b"), F.lit(False).alias("open"))
+        larger = saved(shared.filter("n > 2").select("group", "n", "least"))
+        together = saved(join_measured(members, larger, "group", "inner"))
+        with_first = together.filter((F.col("n") > SMALL_GROUP) & (F.col("id") != F.col("least")))
+        small = together.filter(F.col("n") <= SMALL_GROUP).select("group", "id")
+        within = small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "group").filter("a < b")
+        pairs = saved(
+            couples.union(with_first.select("least", "id", F.lit(True))).union(within.select("a", "b", F.lit(False)))
+            .groupBy("a", "b").agg(F.max("open").alias("open")))
+        if known is None:
+            known = saved(contents(saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
+        left = known.select(F.col("id").alias("a"), F.col("content").alias("content_a"))
+        right = known.select(F.col("id").alias("b"), F.col("content").alias("content_b"))
+        compared = saved(pairs.join(left, "a").join(right, "b")
+                         .select("a", "b", "open", parting(F.col("content_a"), F.col("content_b")).alias("keys")))
+        links.append(compared.filter("keys IS NULL").select("a", "b"))
+        unlike = compared.filter("open AND keys IS NOT NULL").select("a", F.col("b").alias("id"), F.explode("keys").alias("key"))
+        if unlike.isEmpty():
+            return reduce(DataFrame.union, links)
+        members = unlike.select(F.xxhash64("a", "key").alias("group"), "id")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """The connected group of every linked item: (id, group), named by its least id.
 
