@@ -3,8 +3,7 @@
 Similar items are looked for within groups that share a key.  A group may hold
 a large part of all items, so its pairs are never all made: each member is
 compared with the group's first one, and what matches it is connected through
-it.  A member that doesn't match may also be compared with the rest, which
-finds every link but is slow where a group holds many unlike items.
+it.  Members that don't match are split into new groups by what parts them from it.
 """
 
 from __future__ import annotations
@@ -23,9 +22,6 @@ FEW_ROWS = 400_000
 #: In groups of up to so many items each is compared with each.
 SMALL_GROUP = 8
 
-Near = Callable[[Column], Column]
-Similar = Callable[[Column, Column], Column]
-
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder as Parquet, so later steps don't compute it again."""
@@ -49,59 +45,6 @@ def join_measured(df: DataFrame, other: DataFrame, on: str, how: str) -> DataFra
     return df.join(F.broadcast(other) if few else other, on, how)
 
 
-def links_in_groups(members: DataFrame, near: Near, contents: Callable[[DataFrame], DataFrame],
-                    similar: Similar, compare_rest: bool = True) -> DataFrame:
-    """Pairs (a, b) of similar items, enough of them to connect all that are similar.
-
-    Without ``compare_rest`` members are compared with the first of each of
-    their groups only, so work grows with the number of members; items should
-    then be in many groups, some of which only close relatives share.
-
-    ``members`` has group, id and a number, sketch, each id once per group.
-    ``near`` is a cheap test on the bits in which two sketches differ, which every
-    similar pair passes.  It settles groups of two, by far the most, as soon as
-    they are counted; only larger ones gather their members.  ``contents`` takes a table of ids
-    (saved) and returns them with their ``content``, and ``similar`` decides on two
-    contents.  An item may be in many groups; groups of one don't matter.
-    """
-    shared = saved(members.groupBy("group").agg(
-        F.count("*").alias("n"), F.min("id").alias("least"), F.max("id").alias("last"), F.bit_xor("sketch").alias("differing"),
-    ).filter("n > 1"))
-    couples = shared.filter((F.col("n") == 2) & near(F.col("differing"))).select(F.col("least").alias("a"), F.col("last").alias("b"))
-    together = saved(join_measured(members, saved(shared.filter("n > 2").select("group", "least")), "group", "inner"))
-    first = together.filter("id = least").select("group", F.struct("id", "sketch").alias("first"))
-    grouped = saved(together.drop("least").join(first, "group"))
-    others = grouped.filter(F.col("id") != F.col("first.id"))
-    matches_first = near(F.col("sketch").bitwiseXOR(F.col("first.sketch")))
-
-    def pairs_with_all(rows: DataFrame) -> DataFrame:
-        """Each row's item with all others of its group but the first."""
-        x, y = rows.alias("x"), others.alias("y")
-        return (x.join(y, F.col("x.group") == F.col("y.group"))
-                .filter((F.col("x.id") != F.col("y.id")) & near(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))))
-                .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
-
-    with_first = others.filter(matches_first).select(F.col("first.id").alias("a"), F.col("id").alias("b"))
-    candidates = with_first.union(pairs_with_all(others.filter(~matches_first))) if compare_rest else with_first
-    pairs = saved(candidates.union(couples).distinct())
-    known = saved(contents(saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
-
-    def compared(candidates: DataFrame) -> DataFrame:
-        left = known.select(F.col("id").alias("a"), F.col("content").alias("content_a"))
-        right = known.select(F.col("id").alias("b"), F.col("content").alias("content_b"))
-        return (candidates.join(left, "a").join(right, "b")
-                .select("a", "b", similar(F.col("content_a"), F.col("content_b")).alias("similar")))
-
-    if not compare_rest:
-        return compared(pairs).filter("similar").select("a", "b")
-    checked = saved(compared(pairs))
-    unlike = checked.filter(~F.col("similar")).select(F.col("a").alias("fa"), F.col("b").alias("fb"))
-    left_over = (others.filter(matches_first)
-                 .join(unlike, (F.col("first.id") == F.col("fa")) & (F.col("id") == F.col("fb")), "left_semi"))
-    more = pairs_with_all(left_over).distinct().join(pairs, ["a", "b"], "left_anti")
-    return checked.unionByName(compared(more)).filter("similar").select("a", "b")
-
-
 def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame],
                   parting: Callable[[Column, Column], Column]) -> DataFrame:
     """Pairs (a, b) of similar items that share a group, enough of them to connect all.
