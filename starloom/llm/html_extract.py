@@ -7,8 +7,8 @@ low entropy in both and so low importance, and such branches are cut.
 
 Menus or adverts whose words change with each page look as varied as articles,
 so what a page declares comes first: elements and names that stand for menus,
-forms, adverts or comments are cut, and an ``<article>`` or ``<main>`` is kept.
-The tree decides on all that isn't declared.
+forms, adverts or comments are cut, and if there is an ``<article>`` or
+``<main>``, only what lies within counts.  The tree decides on all that is left.
 """
 
 from __future__ import annotations
@@ -31,11 +31,18 @@ LEAST_PAGES = 3
 #: Elements whose text is never part of an article.
 CUT_TAGS = frozenset("""head nav footer aside form script style noscript template svg math iframe object button select
     textarea dialog menu canvas audio video""".split())
-#: Parts of class names, ids and roles that stand for other things than the article.
+#: Class names, ids and roles that stand for other things than the article, without numbers.
 CUT_NAMES = frozenset("""ad ads advert advertisement banner sponsored promo sidebar menu nav navigation navbar breadcrumb
     breadcrumbs footer header masthead cookie cookies consent notice gdpr comment comments disqus replies share sharing social
-    related recommended newsletter subscribe signup popup modal contentinfo complementary search""".split())
+    related recommended newsletter subscribe signup popup modal contentinfo complementary search
+    ad-container ad-slot ad-banner cookie-banner cookie-notice cookie-consent main-nav site-nav main-menu nav-menu
+    site-header page-header site-footer page-footer comment-list comments-area comment-section related-posts related-articles
+    share-buttons social-links newsletter-signup widget-area""".split())
+#: Within an article these hold its heading.
+HEADING_NAMES = frozenset(("header", "page-header"))
 KEPT_TAGS = frozenset(("article", "main"))
+#: Elements that hold the article whatever their names say.
+NEVER_CUT = KEPT_TAGS | {"html", "body"}
 
 #: Elements that stay within a line of text.
 INLINE_TAGS = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q
@@ -48,16 +55,16 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 
-Block = tuple[str, bool, str]
-BLOCKS = "array<struct<node string, declared boolean, text string>>"
+Block = tuple[str, str]
+BLOCKS = "array<struct<node string, text string>>"
 
 
 def blocks(html: str | None) -> list[Block]:
-    """(node, declared, text) of each block of text that isn't declared to be something else.
+    """(node, text) of each block of text that isn't declared to be something else.
 
     If a page declares an article, only what lies within it counts.
     """
-    found: list[Block] = []
+    found: list[tuple[str, bool, str]] = []
     open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, cut, kept
     text: list[str] = []
     end = 0
@@ -85,7 +92,7 @@ def blocks(html: str | None) -> list[Block]:
             if token[0] == "<":
                 text.append("<")
             continue
-        if tag in INLINE_TAGS and not (attributes and not closing and tag not in VOID_TAGS and _declared_cut(attributes)):
+        if tag in INLINE_TAGS and not (attributes and not closing and tag not in VOID_TAGS and _declared_cut(attributes, open_tags[-1][3])):
             if tag in ("br", "img", "input"):
                 text.append(" ")
             if closing and open_tags[-1][0] == tag:  # an inline element that was cut
@@ -107,22 +114,23 @@ def blocks(html: str | None) -> list[Block]:
             continue
         _, path, cut, kept = open_tags[-1]
         names = _names(attributes)
-        cut = cut or tag in CUT_TAGS or tag == "header" and not kept or not CUT_NAMES.isdisjoint(names)
+        cut = cut or tag in CUT_TAGS or tag == "header" and not kept or tag not in NEVER_CUT and _declared_cut(attributes, kept)
         open_tags.append((tag, f"{path}>{'.'.join((tag, *names))}", cut, kept or tag in KEPT_TAGS and not cut))
     if not open_tags[-1][2]:
         text.append(html[end:])
     close_block()
-    return [b for b in found if b[1]] if any(b[1] for b in found) else found
+    declared = any(kept for _, kept, _ in found)
+    return [(path, words) for path, kept, words in found if kept or not declared]
 
 
 def _names(attributes: str) -> list[str]:
-    """The words of an element's class, id and role, without numbers."""
+    """An element's class names, id and role, in lower case with hyphens and without numbers."""
     found = " ".join("".join(m) for m in _NAMES.findall(attributes)) if "=" in attributes else ""
-    return re.findall(r"[a-z]+", found.lower())
+    return re.sub(r"-*\d+", "", found.lower().replace("_", "-")).split()
 
 
-def _declared_cut(attributes: str) -> bool:
-    return not CUT_NAMES.isdisjoint(_names(attributes))
+def _declared_cut(attributes: str, in_article: bool) -> bool:
+    return not (CUT_NAMES - HEADING_NAMES if in_article else CUT_NAMES).isdisjoint(_names(attributes))
 
 
 def site(url: Column) -> Column:
@@ -159,15 +167,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     page = F.xxhash64("page_id", "url", "html")
     parsed = pages.select("page_id", "url", page.alias("page"), F.udf(blocks, BLOCKS)("html").alias("blocks"))
-    undeclared = parsed.select("page", site(F.col("url")).alias("site"), F.filter("blocks", lambda b: ~b["declared"]).alias("blocks"))
-    undeclared = undeclared.filter((F.size("blocks") > 0) & (F.col("site") != ""))
+    of_sites = parsed.select("page", site(F.col("url")).alias("site"), "blocks").filter((F.size("blocks") > 0) & (F.col("site") != ""))
     by_node = saved(
-        undeclared.select("page", "site", F.xxhash64("blocks").alias("all"), F.explode("blocks").alias("b"))
+        of_sites.select("page", "site", F.xxhash64("blocks").alias("all"), F.explode("blocks").alias("b"))
         .groupBy("page", "site", "all", F.col("b.node").alias("node"))
         .agg(F.count("*").alias("presentation"), F.sum(F.xxhash64("b.text").cast("decimal(38,0)")).alias("content")))
     low = node_importance(by_node.drop("page").withColumnRenamed("all", "page")).filter(F.col("importance") < LEAST_IMPORTANCE)
     cut = (by_node.join(low, ["site", "node"]).groupBy("page").agg(F.collect_set("node").alias("cut")))
-    left = F.filter("blocks", lambda b: F.col("cut").isNull() | b["declared"] | ~F.array_contains("cut", b["node"]))
+    left = F.filter("blocks", lambda b: F.col("cut").isNull() | ~F.array_contains("cut", b["node"]))
     text = F.array_join(F.transform(left, lambda b: b["text"]), "\n")
     return (parsed.join(cut, "page", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
