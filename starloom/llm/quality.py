@@ -4,7 +4,8 @@ A tokenizer trained on ordinary prose splits ordinary prose into few, long and
 varied tokens.  Text that it shreds or that is full of signs (few letters per
 token), that it spells out in raw bytes (high byte-fallback share) or covers
 with the same few tokens (low entropy) is rarely prose.  What is usual differs between languages and
-scripts, so the limits are bands by language, then by script.
+scripts, so the limits are bands by language, then by script.  Where none is
+known, the tokenizer has no say.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ class QualityRules:
 
     ``bands`` is looked up by the document's language, then by the script most
     of its letters are in (a Unicode name's first word, such as ``CYRILLIC``),
-    then under ``""``.
+    where ``""`` stands for texts without letters.  Texts without a band aren't
+    judged by the tokenizer.
     """
 
     min_words: int = 10
@@ -64,17 +66,22 @@ class QualityRules:
     bands: dict[str, Band] = field(default_factory=lambda: {
         "": Band(),
         "en": Band(min_chars_per_token=1.7),
+        "de": Band(),
+        "es": Band(),
+        "fr": Band(),
+        # languages with many accents, such as Vietnamese and Yoruba, are split into short pieces
+        "LATIN": Band(min_chars_per_token=0.6, max_fallback_share=0.3),
         # one character is a word or syllable there
         "CJK": Band(min_chars_per_token=0.1, max_fallback_share=0.9),
         "HIRAGANA": Band(min_chars_per_token=0.2, max_fallback_share=0.8),
         "KATAKANA": Band(min_chars_per_token=0.2, max_fallback_share=0.8),
         "HANGUL": Band(min_chars_per_token=0.1, max_fallback_share=0.9),
-        # the vocabulary has few longer pieces of these
-        "THAI": Band(min_chars_per_token=0.2, max_fallback_share=0.8),
-        "DEVANAGARI": Band(min_chars_per_token=0.2, max_fallback_share=0.8),
-        "ARABIC": Band(min_chars_per_token=0.5, max_fallback_share=0.5),
-        "HEBREW": Band(min_chars_per_token=0.5, max_fallback_share=0.5),
-        "GREEK": Band(min_chars_per_token=0.7),
+        # the vocabulary has few longer pieces of these; single letters have little entropy
+        "THAI": Band(min_chars_per_token=0.2, max_fallback_share=0.8, min_entropy=0.4),
+        "DEVANAGARI": Band(min_chars_per_token=0.2, max_fallback_share=0.8, min_entropy=0.4),
+        "ARABIC": Band(min_chars_per_token=0.5, max_fallback_share=0.5, min_entropy=0.4),
+        "HEBREW": Band(min_chars_per_token=0.5, max_fallback_share=0.5, min_entropy=0.4),
+        "GREEK": Band(min_chars_per_token=0.7, min_entropy=0.4),
         "CYRILLIC": Band(min_chars_per_token=1.2),
     })
 
@@ -181,8 +188,8 @@ def quality_measures(text: Column, lang: Column, model: str, rules: QualityRules
         failed = n < rules.min_words or 100 * repeats > rules.max_repeat_percent * n
         band = rules.bands.get(language or "")
         if not language or band is None:
-            band = rules.bands.get(main_script(value), rules.bands[""])
-        fits = (
+            band = rules.bands.get(main_script(value))
+        fits = band is None or (
             band.min_chars_per_token <= per_token <= band.max_chars_per_token
             and fallback <= band.max_fallback_share
             and entropy >= band.min_entropy

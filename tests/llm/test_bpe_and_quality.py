@@ -42,3 +42,13 @@ def test_quality_counts_and_verdict(spark):
     assert [i for i in rows if rows[i].kept] == [0]
     kept = quality.drop_low_quality(docs, quality.default_model())
     assert kept.columns == docs.columns and [r.doc_id for r in kept.select(F.col("doc_id")).collect()] == [0]
+
+
+def test_clean_text_passes_in_any_script(spark):
+    texts = {
+        "vi": "Ủy ban đã họp vào thứ ba để thảo luận về thư viện mới và hầu hết các thành viên đều ủng hộ kế hoạch này.",
+        "ka": "კომიტეტი სამშაბათს შეიკრიბა ახალი ბიბლიოთეკის განსახილველად და წევრების უმეტესობა გეგმას ემხრობოდა და ასე დასრულდა.",
+        "ta": "மனிதப் பிறிவியினர் சகலரும் சுதந்திரமாகவே பிறக்கின்றனர் அவர்கள் மதிப்பிலும் உரிமைகளிலும் சமமானவர்கள் அவர்கள் நியாயத்தையும் மனச்சாட்சியையும் இயற்பண்பாகப் பெற்றவர்கள்",
+    }
+    docs = spark.createDataFrame([(i, t, lang) for i, (k, t) in enumerate(texts.items()) for lang in (k, None)], "doc_id long, text string, lang string")
+    assert quality.drop_low_quality(docs, quality.default_model()).count() == 6
