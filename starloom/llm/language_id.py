@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.html_extract import site
-from starloom.llm.links import saved
+from starloom.llm.links import document_key, saved
 from starloom.sources.tables import read_table
 
-#: Labelled documents that the text model learns from, at most.
-TRAINING_ROWS = 4000
+#: Labelled documents of each language that the text model learns from, about.
+TRAINING_ROWS = 1000
 BUCKETS = 1 << 14
 #: Letter triples are not independent; all of a text count as this many at most.
 WITNESSES = 60
@@ -49,10 +49,18 @@ def triples(text: str | None) -> np.ndarray:
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-likelihood of each triple bucket by language.
 
-    Learns from at most ``rows`` labelled documents, picked by a hash of their
-    ids.  Tasks count triples; the driver gets one count per language and bucket.
+    Every language with a labelled document counts.  Learns from about ``rows``
+    documents of each, picked by a hash, or from all if there are fewer.  Tasks
+    count triples; the driver gets one count per language and bucket.
     """
-    sample = docs.filter("lang IS NOT NULL AND text IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(rows)
+    labelled = docs.filter("lang IS NOT NULL")
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("text").alias("n")).collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return [], np.zeros((0, BUCKETS), np.float32)
+    shares = F.create_map(*[F.lit(part) for lang in languages for part in (lang, rows / max(rows, sizes[lang]))])
+    steps = 1 << 40
+    sample = labelled.filter(F.col("text").isNotNull() & (F.pmod(document_key(labelled), F.lit(steps)) < shares[F.col("lang")] * steps))
 
     def counted(text):
         buckets, n = np.unique(triples(text), return_counts=True)
@@ -60,7 +68,6 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.nda
 
     found = (sample.select("lang", F.explode(F.udf(counted, "array<struct<bucket int, n long>>")("text")).alias("t"))
              .groupBy("lang", "t.bucket").agg(F.sum("t.n").alias("n")).collect())
-    languages = sorted({r.lang for r in found})
     counts = np.full((len(languages), BUCKETS), 0.5)
     for r in found:
         counts[languages.index(r.lang), r.bucket] += r.n

@@ -22,6 +22,29 @@ def test_main_text(spark):
     assert html_extract.main_text(df.limit(0)).count() == 0
 
 
+def test_names_cut_only_as_a_whole(spark):
+    body = '<div class="content has-comments"><div class="post-header"><h1>Title</h1></div><p>Text</p></div><div class="comments">Me too</div>'
+    html = f'<html class="no-menu"><body class="no-sidebar search">{body}</body></html>'
+    assert [text for _, text in html_extract.blocks(html)] == ["Title", "Text"]
+    article = '<article class="related"><div class="header"><h1>Title</h1></div><p>Text</p><div class="ad-2">Buy</div></article>'
+    assert [text for _, text in html_extract.blocks(page(article))] == ["Title", "Text"]
+
+
+def test_repeated_notice_within_articles_goes(spark):
+    rows = [(i, f"http://c.example/{i}", page(f'<article><p>Story {i} tells of {i * 7} things.</p><div class="hint">Call us today</div></article>'))
+            for i in range(6)]
+    got = html_extract.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i} tells of {i * 7} things." for i in range(6)}
+
+
+def test_rare_language_is_known(spark):
+    """One labelled document among thousands is enough for a page that names its language."""
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('the story of number ', id) AS text", "if(id = 77, 'fi', 'en') AS lang")
+    pages = spark.createDataFrame([(1, "http://d.example/fi/x", '<html lang="fi"><p>77</p></html>')], "page_id long, url string, html string")
+    assert language_id.train(docs, 10)[0] == ["en", "fi"]
+    assert language_id.page_languages(pages, docs, 10).first().lang == "fi"
+
+
 def test_languages_of_held_out_documents_and_pages(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang", "n_chars")
     known, held_out = docs.filter("doc_id % 5 != 0"), docs.filter("doc_id % 5 = 0 AND n_chars > 100")
