@@ -24,6 +24,16 @@ KINDS = (*BASE_KINDS, "url", "iban", "account")
 #: Words that announce an account or identity number.
 ACCOUNT_CUES = ("account", "acct", "konto", "compte", "cuenta", "passport", "ssn", "customer no")
 
+#: Characters in the account numbers of each country.
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in """
+    AL28 AD24 AT20 AZ28 BH22 BY28 BE16 BA20 BR29 BG22 BI27 CR22 HR21 CY28 CZ24 DK18 DJ27 DO28 TL23 EG29 SV28 EE20 FK18
+    FO18 FI18 FR27 GE22 DE22 GI23 GR27 GL18 GT28 HU28 IS26 IQ23 IE22 IL23 IT27 JO30 KZ20 XK20 KW30 LV21 LB28 LY25 LI21
+    LT20 LU20 MK19 MT31 MR27 MU30 MC27 MD24 MN20 ME22 NL18 NI28 NO15 OM23 PK24 PS29 PL28 PT25 QA29 RO24 RU33 LC32 SM27
+    ST25 SA24 RS22 SC31 SK24 SI19 SO23 ES24 SD18 SE24 CH21 TN24 TR26 UA29 AE23 GB22 VA22 VG24 YE30
+    """.split()}
+#: How far after its announcement, or after another one, an account number may start.
+IBAN_REACH = 48
+
 SPANS = "array<struct<kind string, start int, end int>>"
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,7 +41,8 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"[0-9][ ().0-9-]+")
 _URL_REST = re.compile(r"[^\s<>\"'`{}|\\^]+")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"[A-Z]{2}[0-9]{2}")
+_IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n}}}(?![A-Za-z0-9])") for n in range(11, 31)}
 _ACCOUNT = re.compile(r"(?:s|nummer)?(?: (?:no|number|id))?\.?[ :#=]{0,3}([0-9][0-9 -]{4,}[0-9])", re.IGNORECASE)
 _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _SCHEME_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789.+-")
@@ -110,10 +121,14 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if start < at and address:
                 add("url", start, last + 1 + len(address))
         elif anchor == "iban":
-            number = _IBAN.search(text, last + 1, last + 50)
-            if number and number.start() >= read_to["iban"] and passes_mod97(number[0].replace(" ", "")):
-                add("iban", *number.span())
-                read_to["iban"] = number.end()
+            at = max(last + 1, read_to["iban"])
+            reach = at + IBAN_REACH
+            while start := _IBAN_START.search(text, at, reach):
+                at = start.start() + 1
+                if end := _iban_end(text, start):
+                    add("iban", start.start(), end)
+                    read_to["iban"] = at = end
+                    reach = end + IBAN_REACH
         elif anchor == "account":
             number = _ACCOUNT.match(text, last + 1)
             if number and number.start(1) >= read_to["account"]:
@@ -122,6 +137,19 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     return [span for kind in KINDS for span in found[kind]]
 
 
+def _iban_end(text: str, start: re.Match) -> int | None:
+    """Where the account number that begins with ``start`` ends, if its check digits are right.
+
+    Its country sets its length; for unlisted countries all lengths are tried, longest first.
+    """
+    length = IBAN_LENGTHS.get(start[0][:2])
+    for n in [length - 4] if length else reversed(_IBAN_REST):
+        rest = _IBAN_REST[n].match(text, start.end())
+        if rest and passes_mod97((start[0] + rest[0]).replace(" ", "")):
+            return rest.end()
+    return None
+
+
 def _back(text: str, at: int, allowed: frozenset[str], floor: int) -> int:
     """Where the run of ``allowed`` characters before ``at`` starts, not before ``floor``."""
     while at > floor and text[at - 1] in allowed:

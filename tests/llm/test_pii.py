@@ -56,6 +56,14 @@ def test_further_kinds():
     assert found["account"] == "1234 5678"
 
 
+def test_account_numbers_end_where_their_country_says():
+    # published sample account numbers; the bank code and the number with wrong check digits are invented
+    for text in ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX, GB82WEST12345698765432.",
+                 "IBAN not DE88 3704 0044 0532 0130 00 but DE89 3704 0044 0532 0130 00 or GB82WEST12345698765432 A"):
+        assert [text[a:b] for kind, a, b in pii.find_spans(text) if kind == "iban"] == [
+            "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
+
+
 def test_report_handles_null_and_empty_text(spark):
     docs = spark.createDataFrame(
         [(1, None, "x"), (2, "", "x"), (3, "write to é jo@x.example", "x"), (3, "write to é jo@x.example", "x")],
