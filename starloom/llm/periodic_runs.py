@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.links import document_key, saved
+from starloom.llm.links import document_key
 from starloom.llm.words import mixed
 from starloom.sources.tables import read_table
 
@@ -153,7 +153,7 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     """
     out = [F.col(f"`{c}`") for c in docs.columns if c not in ("runs", "collapsed")]
     ordered = F.sort_array(F.collect_list(F.struct("start", "period", "length")))
-    by_doc = saved(runs(docs).groupBy(F.col("doc").alias("__doc")).agg(ordered.alias("__runs")))
+    by_doc = runs(docs).groupBy(F.col("doc").alias("__doc")).agg(ordered.alias("__runs"))
     joined = docs.withColumn("__doc", document_key(docs)).join(by_doc, "__doc", "left")
     told = F.transform("__runs", lambda r: F.struct(r["start"].alias("start"), r["length"].alias("length"), r["period"].alias("period")))
     return joined.select(*out, F.coalesce(told, F.array()).alias("runs"), collapsed(F.col("text"), F.col("__runs")).alias("collapsed"))
