@@ -88,20 +88,18 @@ def last_write_wins(
     return kept.unionByName(lasts)
 
 
-def conform_to_schema(
-    df: DataFrame, schema: T.StructType, defaults: dict[str, object] | None = None
-) -> DataFrame:
+def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Shape ``df`` to ``schema``: cast present columns, fill absent ones.
 
-    Absent columns take their default (NULL when none is given); a NULL
-    that is present stays NULL.  Column names match without regard to case.
+    Absent columns take the default that a catalog table declares for them
+    (``spark.table(name).schema`` carries it), or NULL; a NULL that is present
+    stays NULL.  Column names match without regard to case.
     """
-    defaults = defaults or {}
     present = {c.lower(): c for c in df.columns}
     cols = []
     for f in schema.fields:
         src = present.get(f.name.lower())
-        value = F.col(f"`{src}`") if src is not None else F.lit(defaults.get(f.name))
+        value = F.col(f"`{src}`") if src is not None else F.expr(f.metadata.get("CURRENT_DEFAULT", "NULL"))
         cols.append(value.cast(f.dataType).alias(f.name))
     return df.select(*cols)
 

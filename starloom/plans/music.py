@@ -60,6 +60,7 @@ from starloom.plans.quality import MODEL_DDL
 from starloom.session import ensure_utc, run_concurrently, work_dir
 from starloom.sources.catalog import append, reset_tables, truncate_insert
 from starloom.sources.files import read_delimited, read_json_lines, read_json_tree, write_csv
+from starloom.sources.intake import MAPPING_DDL, stage_json_lines
 from starloom.sources.tables import read_table
 
 PLAY = "NextSong"
@@ -650,6 +651,29 @@ def stage_song_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+#: Where raw event lines hold the columns of their staging table: position, name, JSON path, type.
+RAW_EVENT_MAPPING = [
+    (1, "ts", "$.ts", "bigint"),
+    (2, "page", "$.page", "string"),
+    (3, "status", "$.status", "bigint"),
+    (4, "user_id", "$.user.id", "string"),
+    (5, "level", "$.user.level", "string"),
+    (6, "session_id", "$.session.id", "bigint"),
+    (7, "item_in_session", "$.session.item", "bigint"),
+    (8, "song", "$.play.song", "string"),
+    (9, "artist", "$.play.artist", "string"),
+    (10, "length", "$.play.length", "double"),
+]
+
+
+def stage_raw_events(spark: SparkSession, folder: str, out: str, mapping: DataFrame | None = None) -> DataFrame:
+    """Replace the staging table at ``out`` by a folder's raw event lines; unreadable ones are set aside.
+
+    ``mapping`` says where the lines hold each column, by default ``RAW_EVENT_MAPPING``.
+    """
+    return stage_json_lines(spark, folder, mapping or spark.createDataFrame(RAW_EVENT_MAPPING, MAPPING_DDL), out)
+
+
 def event_extract_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the plays extract as quoted CSV with a header; return what the files hold."""
     (log,) = _load(spark, root, "log_data")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import tempfile
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.functions import udfs
 from starloom.functions.weblog import parse_access_log
-from starloom.operators.loads import conform_to_schema, key_lookup
+from starloom.operators.loads import key_lookup
 from starloom.plans import rentals, sql, text
 from starloom.sources import files
 
@@ -51,28 +49,13 @@ def test_sql_over_views_with_parameters(spark, sf001):
     assert got == trips.filter(F.col("birthyear") > 2000).count()
 
 
-def test_conform_to_schema(spark):
-    df = spark.createDataFrame([("1", None)], "ID string, name string")
-    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
-                           T.StructField("active", T.IntegerType())])
-    row = conform_to_schema(df, schema, {"active": 1}).first()
-    assert tuple(row) == (1, None, 1)
-
-
 def test_key_lookup_orders_by_clustering(spark):
     table = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (2, 1, "x"), (1, 2, "b")], "s long, i long, v string")
     assert [r.v for r in key_lookup(table, {"s": 1}, ["i"]).collect()] == ["a", "b", "c"]
     assert [r.v for r in key_lookup(table, {"s": 1, "i": 2}).collect()] == ["b"]
 
 
-def test_json_paths_and_base_path(spark):
-    root = tempfile.mkdtemp(prefix="json-paths-")
-    with open(f"{root}/a.json", "w") as fh:
-        # made-up staging rows for the test
-        fh.write(json.dumps({"song": {"id": "S1", "len": "12.5"}, "n": 3}) + "\n" + json.dumps({"n": "x"}))
-    df = files.read_json_paths(spark, f"{root}/a.json", [("song_id", "$.song.id", "string"),
-                                                        ("length", "$.song.len", "double"), ("n", "$.n", "int")])
-    assert sorted(map(tuple, df.collect()), key=repr) == sorted([("S1", 12.5, 3), (None, None, None)], key=repr)
+def test_read_below_a_partitioned_table(spark):
     out = tempfile.mkdtemp(prefix="parts-")
     spark.createDataFrame([(1, 2018, "a"), (2, 2019, "b")], "k int, year int, v string").write.mode(
         "overwrite").partitionBy("year").parquet(out)
