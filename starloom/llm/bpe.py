@@ -23,15 +23,12 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.remembered import Remembered
 from starloom.sources.tables import read_table
 
 #: Split pattern of the vocabulary's rank files; each match is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that a worker remembers before it starts afresh; bounds its memory.
-PIECES_KEPT = 1_000_000
-PAIRS_KEPT = 1_000_000
-
 
 class BytePairEncoder:
     """Encodes by ranks: a token's id is its rank, and lower ranks merge first.
@@ -48,17 +45,13 @@ class BytePairEncoder:
         for token, rank in self.ranks.items():
             self.automaton.add_word(token, rank)
         self.automaton.make_automaton()
-        self._pieces = _Pieces(self)
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pieces = Remembered(lambda piece: array("I", self.encode_piece(piece.encode().decode("latin-1"))).tobytes())
+        self._pairs = Remembered(lambda pair: self._stay_apart(*pair))
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._shorter: dict[int, int | None] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if len(self._pieces) > PIECES_KEPT:
-            self._pieces.clear()
-        if len(self._pairs) > PAIRS_KEPT:
-            self._pairs.clear()
         return b"".join(map(self._pieces.__getitem__, self.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
@@ -69,10 +62,8 @@ class BytePairEncoder:
         if piece in self.ranks:
             return [self.ranks[piece]]
         longest = [token for _, token in self.automaton.iter_long(piece)]
-        known = self._pairs.get
         for i, pair in enumerate(zip(longest, longest[1:]), 1):
-            fits = known(pair)
-            if not (self.compatible(*pair) if fits is None else fits):
+            if not self._pairs[pair]:
                 return self._backtrack(piece, longest[:i], longest[i])
         return longest
 
@@ -111,10 +102,7 @@ class BytePairEncoder:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether encoding the text of both tokens together gives just these two."""
-        known = self._pairs.get((left, right))
-        if known is None:
-            known = self._pairs[left, right] = self._stay_apart(left, right)
-        return known
+        return self._pairs[left, right]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges at the border from the latest back.
@@ -150,20 +138,6 @@ class BytePairEncoder:
         return self._halves[token]
 
 
-class _Pieces(dict):
-    """Packed ids by piece, encoded on first use."""
-
-    def __init__(self, encoder: BytePairEncoder):
-        super().__init__()
-        self.encoder = encoder
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.encoder.encode_piece(piece.encode().decode("latin-1"))).tobytes()
-        if len(piece) < 100:
-            self[piece] = ids
-        return ids
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one base64 token and its rank per line."""
     with open(path, "rb") as lines:

@@ -23,15 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from starloom.llm.remembered import Remembered
 from starloom.sources.tables import read_table
 
 WORD_BREAKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-#: Entries that a worker remembers before it starts afresh; bounds its memory.
-WORDS_KEPT = 1_000_000
-
 
 @dataclass(frozen=True)
 class Band:
@@ -98,15 +96,13 @@ class Fertility:
         self.is_byte = np.array([self.processor.is_byte(i) for i in range(size)])
         pieces = self.processor.id_to_piece(list(range(size)))
         self.letters = np.where(self.is_byte, 0, [sum(map(str.isalnum, piece)) for piece in pieces])
-        self._ids = _WordIds(self.processor)
+        self._ids = Remembered(lambda word: np.array(self.processor.encode(word.decode()), np.int32).tobytes())
 
     def measure(self, words: list[bytes]) -> tuple[float, float, float]:
         """Characters per token, byte-fallback share and relative token entropy.
 
         A text without tokens has zeros.  Characters spelled out in bytes don't count.
         """
-        if len(self._ids) > WORDS_KEPT:
-            self._ids.clear()
         ids = np.frombuffer(b"".join(map(self._ids.__getitem__, words)), np.int32)
         if not len(ids):
             return 0.0, 0.0, 0.0
@@ -117,18 +113,6 @@ class Fertility:
         return float(self.letters[ids].mean()), float(self.is_byte[ids].mean()), entropy / most if most else 1.0
 
 
-class _WordIds(dict):
-    def __init__(self, processor: SentencePieceProcessor):
-        super().__init__()
-        self.processor = processor
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.processor.encode(word.decode()), np.int32).tobytes()
-        if len(word) < 100:
-            self[word] = ids
-        return ids
-
-
 @lru_cache(maxsize=2)
 def fertility(model: str) -> Fertility:
     """The worker's measuring vocabulary, kept between tasks."""

@@ -5,25 +5,16 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Words that a worker remembers before it starts afresh; bounds its memory.
-WORDS_KEPT = 1_000_000
+from starloom.llm.remembered import Remembered
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Hashes(dict):
-    def __missing__(self, word: str) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_hashes = _Hashes()
+_hashes = Remembered(xxhash.xxh64_intdigest)
 
 
 def word_hashes(words: list[str]) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
-    if len(_hashes) > WORDS_KEPT:
-        _hashes.clear()
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
