@@ -2,9 +2,11 @@
 last-write-wins, and replace.
 
 The merge functions are pure (target DataFrame, batch DataFrame) ->
-DataFrame.  :func:`merge_into_path` applies one to a Parquet table and writes
-the result as its next version, beside the one it read, so a load that fails
-halfway loses nothing.  One writer per target is assumed.
+DataFrame.  :func:`merge_ranges` applies one to a Parquet table that has a
+folder for each range of keys, and rewrites only the ranges that the batch
+touches.  :func:`append_absent` only adds files.  Spark puts new files in place once all
+are written, so a load that fails leaves the table as it was.  One writer per
+target is assumed.
 """
 
 from __future__ import annotations
@@ -29,18 +31,10 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.groupBy(*keys).agg(row.alias("_r")).select("_r.*")
 
 
-def insert_ignore(
-    target: DataFrame | None,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-) -> DataFrame:
-    """Existing rows win; within the batch the first row per key wins."""
+def absent_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key that the target lacks."""
     firsts = first_per_key(batch, keys, order)
-    if target is None:
-        return firsts
-    fresh = firsts.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(fresh)
+    return firsts if target is None else firsts.join(target.select(*keys), list(keys), "left_anti")
 
 
 def upsert_columns(
@@ -146,42 +140,38 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         df.write.mode("overwrite").parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
-    """The versions of a table and whether each was written to its end; ``path`` itself is version 0."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    fs = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    later = [str(found.getPath()) for found in fs.globStatus(hadoop.Path(f"{path}.v*")) or []]
-    folders = {int(name.rsplit(".v", 1)[1]): name for name in later}
-    if fs.exists(hadoop.Path(path)):
-        folders[0] = path
-    return {number: fs.exists(hadoop.Path(f"{folder}/_SUCCESS")) for number, folder in folders.items()}
-
-
-def _version_path(path: str, number: int) -> str:
-    return f"{path}.v{number}" if number else path
+#: The folder column of tables that :func:`merge_ranges` keeps.
+KEY_RANGE = "key_range"
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The folder with the newest complete version of the table at ``path``; None before its first load."""
-    complete = [number for number, done in _versions(spark, path).items() if done]
-    return _version_path(path, max(complete)) if complete else None
+def number_range(key: str, width: int) -> Column:
+    """The range of a whole-number key, for ranges of ``width`` numbers; rows without a key share range 0."""
+    return F.coalesce(F.floor(F.col(key) / width), F.lit(0)).alias(KEY_RANGE)
 
 
-def merge_into_path(
+def merge_ranges(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    key_range: Column,
 ) -> DataFrame:
-    """Apply a keyed merge to the Parquet table at ``path`` and return the result.
+    """Apply a keyed merge to the Parquet table at ``path`` and return the table.
 
-    The first load writes ``path``, later ones ``path.v1``, ``path.v2`` and so
-    on.  A version counts once it is complete, so a failed load leaves the
-    table as it was and can be repeated.  Readers find the newest with
-    :func:`latest_version`; older ones stay for whoever owns the table to remove.
+    ``key_range`` names the folder of a row by its key, for example
+    :func:`number_range`, and must be the same in each load.  Only the ranges with
+    keys of the batch are read and written; the files of all others stay.
     """
-    current = latest_version(spark, path)
-    merged = merge(spark.read.parquet(current) if current else None, batch)
-    target = _version_path(path, max(_versions(spark, path), default=-1) + 1)
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    touched = [row[0] for row in batch.select(key_range).distinct().collect()]
+    stored = read_if_exists(spark, path)
+    current = None if stored is None else stored.filter(F.col(KEY_RANGE).isin(touched)).drop(KEY_RANGE)
+    merged = merge(current, batch).withColumn(KEY_RANGE, key_range)
+    write_partitioned(merged, path, [KEY_RANGE], dynamic=True)
+    return spark.read.schema(merged.schema).parquet(path).drop(KEY_RANGE)
+
+
+def append_absent(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add the batch's first row of each key that the Parquet table at ``path`` lacks, and return the table."""
+    fresh = absent_rows(read_if_exists(spark, path), batch, keys, order)
+    fresh.write.mode("append").parquet(path)
+    return spark.read.schema(fresh.schema).parquet(path)

@@ -27,9 +27,6 @@ Running counts per user use the bucketed windows of
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,11 +43,12 @@ from starloom.operators import quality
 from starloom.operators.joins import bounded, first_match
 from starloom.operators.keys import dense_ids, md5_key, unique_ids
 from starloom.operators.loads import (
+    append_absent,
     first_per_key,
-    insert_ignore,
     last_per_key,
-    latest_version,
-    merge_into_path,
+    merge_ranges,
+    number_range,
+    read_if_exists,
     replace_table,
     upsert_columns,
     write_partitioned,
@@ -59,7 +57,7 @@ from starloom.operators.windows import markers_at_or_after
 from starloom.plans.quality import MODEL_DDL
 from starloom.session import ensure_utc, run_concurrently, work_dir
 from starloom.sources.catalog import append, reset_tables, truncate_insert
-from starloom.sources.files import read_delimited, read_json_lines, read_json_tree, write_csv
+from starloom.sources.files import read_json_lines, read_json_tree, read_row_copy, write_row_copy
 from starloom.sources.intake import MAPPING_DDL, stage_json_lines
 from starloom.sources.tables import read_table
 
@@ -131,7 +129,7 @@ def artists_dim(song_data: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def artists_first(song_data: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def artists_first(song_data: DataFrame) -> DataFrame:
     """Artists loaded insert-if-absent in file order: the first file wins."""
     batch = song_data.select(
         "artist_id", "file_path",
@@ -140,10 +138,7 @@ def artists_first(song_data: DataFrame, target: DataFrame | None = None) -> Data
         F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"),
     )
-    firsts = first_per_key(batch, ["artist_id"], [F.col("file_path")]).drop("file_path")
-    if target is None:
-        return firsts
-    return insert_ignore(target, firsts, ["artist_id"], [F.col("artist_id")])
+    return first_per_key(batch, ["artist_id"], [F.col("file_path")]).drop("file_path")
 
 
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
@@ -181,7 +176,7 @@ def users_by_level(log: DataFrame) -> DataFrame:
     ).distinct().select(id_as_number("userId").alias("user_id"), "first_name", "last_name", "gender", "level")
 
 
-def user_level_upsert(log: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def user_level_upsert(log: DataFrame) -> DataFrame:
     """Users upserted in file order: level from the last play, the rest from the first."""
     rows = known_user_plays(log).select(
         id_as_number("userId").alias("user_id"),
@@ -190,11 +185,12 @@ def user_level_upsert(log: DataFrame, target: DataFrame | None = None) -> DataFr
     )
     order = [F.col("file_path"), F.col("ts"), F.col("sessionId"), F.col("itemInSession")]
     batch = rows.select("userId", "user_id", "first_name", "last_name", "gender", "level", *order)
-    merged = upsert_columns(None, batch, ["userId"], ["level"], order)
-    out = merged.select("user_id", "first_name", "last_name", "gender", "level")
-    if target is None:
-        return out
-    return upsert_columns(target, out, ["user_id"], ["level"], [F.lit(0)])
+    return upsert_columns(None, batch, ["userId"], ["level"], order).select(*USER_COLUMNS)
+
+
+def merge_levels(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Stored users take the batch's level and keep the rest."""
+    return batch if stored is None else upsert_columns(stored, batch, ["user_id"], ["level"], [F.lit(0)])
 
 
 def time_dim(start_times: DataFrame, weekday=weekday_monday0, distinct: bool = True) -> DataFrame:
@@ -207,32 +203,34 @@ def time_dim(start_times: DataFrame, weekday=weekday_monday0, distinct: bool = T
 
 # ---------------------------------------------------------------- facts
 
+def event_hash(log: DataFrame) -> Column:
+    """Tells apart events of one time that differ in any column but ``file_path``; NULL differs from all values."""
+    columns = [F.col(c) for c in log.columns if c != "file_path"]
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])
+
+
 def songplays_upsert(log: DataFrame, song_data: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """One row per play event; one song match or NULLs; ids 1, 2, 3 in time order."""
-    events = without_file(plays(log))
+    """One row per play event that isn't ``stored`` yet; one song match or NULLs; ids go on in time order."""
+    events = without_file(plays(log)).withColumn("event", event_hash(log))
+    start = 1
+    if stored is not None:
+        known = stored.select(F.col("start_time").alias("_time"), F.col("event").alias("_event"))
+        events = events.join(known, (F.col("_time") == millis_to_timestamp("ts")) & (F.col("_event") == F.col("event")), "left_anti")
+        start += stored.agg(F.max("songplay_id")).first()[0] or 0
+    order = [F.col(c) for c in ("ts", "sessionId", "itemInSession")] + [id_as_number("userId")]
+    order += [F.col(c) for c in ("level", "location", "userAgent", "artist", "song", "length", "event")]
+    # numbered before songs are looked up, so that counting the plays of each minute doesn't join them too
+    numbered = dense_ids(events, order, time_bucket("ts", MINUTE_MS), "songplay_id", start=start)
     best = first_match(
         song_data.select("title", "artist_name", "duration", "song_id", "artist_id"),
         ["title", "artist_name", "duration"], ["song_id", "artist_id"],
     )
     cond = (
-        (events["song"] == best["title"])
-        & (events["artist"] == best["artist_name"])
-        & (events["length"] == best["duration"])
+        (numbered["song"] == best["title"])
+        & (numbered["artist"] == best["artist_name"])
+        & (numbered["length"] == best["duration"])
     )
-    matched = events.join(best, cond, "left")
-    rows = matched.select(*_play_columns(millis_to_timestamp("ts")), "ts", "itemInSession",
-                          "artist", "song", "length")
-    order = [F.col(c) for c in ("start_time", "session_id", "itemInSession", "user_id", "level",
-                                "location", "user_agent", "artist", "song", "length")]
-    start = 1
-    if stored is not None:
-        same = [rows[new].eqNullSafe(stored[old]) for new, old in
-                (("start_time", "start_time"), ("session_id", "session_id"), ("itemInSession", "item_in_session"),
-                 ("user_id", "user_id"))]
-        rows = rows.join(stored, reduce(and_, same), "left_anti")
-        start += stored.agg(F.max("songplay_id")).first()[0] or 0
-    numbered = dense_ids(rows, order, time_bucket("ts", MINUTE_MS), "songplay_id", start=start)
-    return numbered.select(*SONGPLAY_COLUMNS, F.col("itemInSession").alias("item_in_session"))
+    return numbered.join(best, cond, "left").select("songplay_id", *_play_columns(millis_to_timestamp("ts")), "event")
 
 
 def songplays_warehouse(log: DataFrame, song_data: DataFrame) -> DataFrame:
@@ -441,6 +439,10 @@ def play_length_summary(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 
+#: User ids in one folder of a users table.
+USERS_PER_RANGE = 1_000_000
+
+
 def load_upsert_star(spark: SparkSession, log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
     """Keyed load of the five tables; rerunning it leaves every table unchanged.
 
@@ -449,22 +451,17 @@ def load_upsert_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
     songs, artists and times insert only absent keys.  Returns each table's folder.
     """
     paths = {n: f"{out}/{n}" for n in ("songplays", "users", "songs", "artists", "time")}
+    stored = read_if_exists(spark, paths["songplays"])
     run_concurrently(
-        lambda: merge_into_path(
-            spark, paths["songs"], songs_dim(song_data),
-            lambda t, b: insert_ignore(t, b, ["song_id"], [F.col("title"), F.col("artist_id")])),
-        lambda: merge_into_path(
-            spark, paths["artists"], artists_first(song_data),
-            lambda t, b: insert_ignore(t, b, ["artist_id"], [F.col("name")])),
-        lambda: merge_into_path(
-            spark, paths["songplays"], log,
-            lambda t, b: songplays_upsert(b, song_data) if t is None else t.unionByName(songplays_upsert(b, song_data, t))),
-        lambda: merge_into_path(spark, paths["users"], users_with_event(log), merge_latest_users),
+        lambda: append_absent(spark, paths["songs"], songs_dim(song_data), ["song_id"], [F.col("title"), F.col("artist_id")]),
+        lambda: append_absent(spark, paths["artists"], artists_first(song_data), ["artist_id"], [F.col("name")]),
+        lambda: songplays_upsert(log, song_data, stored).write.mode("append").parquet(paths["songplays"]),
+        lambda: merge_ranges(spark, paths["users"], users_with_event(log), merge_latest_users,
+                             number_range("user_id", USERS_PER_RANGE)),
     )
-    times = time_dim(spark.read.parquet(latest_version(spark, paths["songplays"])), weekday_monday0)
-    merge_into_path(spark, paths["time"], times,
-                    lambda t, b: insert_ignore(t, b, ["start_time"], [F.col("hour")]))
-    return {name: latest_version(spark, path) for name, path in paths.items()}
+    times = time_dim(spark.read.parquet(paths["songplays"]), weekday_monday0)
+    append_absent(spark, paths["time"], times, ["start_time"], [F.col("hour")])
+    return paths
 
 
 def load_warehouse_star(log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
@@ -619,18 +616,15 @@ def music_artists_first_job(spark: SparkSession, root: str) -> DataFrame:
     """Insert-if-absent twice over the same files; the second load changes nothing."""
     (song_data,) = _load(spark, root, "song_data")
     path = work_dir(spark, "artists_first") + "/artists"
-
-    def load(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return artists_first(batch, target)
-
-    merge_into_path(spark, path, song_data, load)
-    return merge_into_path(spark, path, song_data, load)
+    for _ in range(2):
+        artists = append_absent(spark, path, artists_first(song_data), ["artist_id"], [F.col("name")])
+    return artists
 
 
 def user_level_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     (log,) = _load(spark, root, "log_data")
     path = work_dir(spark, "user_level") + "/users"
-    return merge_into_path(spark, path, log, lambda t, b: user_level_upsert(b, t))
+    return merge_ranges(spark, path, user_level_upsert(log), merge_levels, number_range("user_id", USERS_PER_RANGE))
 
 
 def songplay_key_collisions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -679,8 +673,8 @@ def event_extract_csv_job(spark: SparkSession, root: str) -> DataFrame:
     (log,) = _load(spark, root, "log_data")
     extract = event_extract(log)
     path = work_dir(spark, "event_extract")
-    write_csv(extract, path, quote_all=True)
-    return read_delimited(spark, path, schema=extract.schema, header=True)
+    write_row_copy(extract, path, quote_all=True)
+    return read_row_copy(spark, path, extract.schema)
 
 
 def song_in_session_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import decimal
 import functools
+import operator
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +27,7 @@ from starloom.functions.numeric import exact_mean
 from starloom.functions.text import DEFAULT_STOP_WORDS, capitalize_word, search_terms
 from starloom.functions.time import months_back_window
 from starloom.operators.joins import bounded, first_match, strict_lookup
-from starloom.operators.loads import merge_into_path, replace_table
+from starloom.operators.loads import last_per_key, merge_ranges, number_range, replace_table
 from starloom.plans.sales import MONEY, paid_rentals, revenue_per_copy
 from starloom.session import ensure_utc, work_dir
 from starloom.sources.tables import read_table
@@ -317,50 +318,63 @@ def restore_feature_lists(normalized: DataFrame, lookup: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------------- keyed maintenance
 
-def upsert_stamped(
-    target: DataFrame | None, batch: DataFrame, keys: list[str], stamp_col: str, as_of: Column
-) -> DataFrame:
-    """Upsert ``batch`` on ``keys``; ``stamp_col`` moves only on changed rows.
+#: The columns that a changed customer record brings.
+RECORD_COLUMNS = ["store_id", "first_name", "last_name", "email", "address", "address2", "district", "city",
+                  "country", "postal_code", "phone"]
+#: Customer ids in one folder of the keyed customer table.
+CUSTOMERS_PER_RANGE = 1_000_000
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each customer."""
+    return last_per_key(changes, ["customer_id"], [F.col("change_id")]).select("customer_id", *RECORD_COLUMNS)
+
 
-    A row counts as changed when any non-key, non-stamp column differs
-    (NULL-safe) from the target; new keys are stamped too.
+def upsert_stamped(target: DataFrame | None, batch: DataFrame, keys: list[str], stamp: str, as_of: Column,
+                   new: dict[str, Column]) -> DataFrame:
+    """Upsert ``batch`` on ``keys``; ``stamp`` moves only on rows whose values thereby change.
+
+    NULL equals NULL and text compares exactly.  Columns that the batch lacks
+    stay; new rows take them from ``new``.
     """
-    value_cols = [c for c in batch.columns if c not in keys and c != stamp_col]
+    values = [c for c in batch.columns if c not in keys]
+    fresh = batch.withColumns(new | {stamp: as_of})
     if target is None:
-        return batch.withColumn(stamp_col, as_of.cast(batch.schema[stamp_col].dataType))
-    marker_b = F.col("b._in")
-    marker_t = F.col("t._in")
-    joined = target.withColumn("_in", F.lit(True)).alias("t").join(
-        batch.withColumn("_in", F.lit(True)).alias("b"), list(keys), "full_outer")
-    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}")) for c in value_cols]
-    changed = ~functools.reduce(lambda x, y: x & y, same, F.lit(True))
-    out = [F.col(k) for k in keys]
-    for c in value_cols:
-        out.append(F.when(marker_b.isNotNull(), F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-    stamp_type = batch.schema[stamp_col].dataType
-    out.append(
-        F.when(marker_b.isNotNull() & (marker_t.isNull() | changed), as_of.cast(stamp_type))
-        .otherwise(F.col(f"t.{stamp_col}")).alias(stamp_col)
-    )
-    return joined.select(*out).select(*batch.columns)
+        return fresh
+    t, b = target.withColumn("_in", F.lit(True)).alias("t"), fresh.withColumn("_in", F.lit(True)).alias("b")
+    known, given = F.col("t._in").isNotNull(), F.col("b._in").isNotNull()
+    same = functools.reduce(operator.and_, [F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}")) for c in values])
+
+    def merged(column: str) -> Column:
+        if column in keys:
+            return F.col(column)
+        replace = given & (~known | ~same) if column == stamp else given if column in values else ~known
+        return F.when(replace, F.col(f"b.{column}")).otherwise(F.col(f"t.{column}")).alias(column)
 
+    return t.join(b, keys, "full_outer").select(*map(merged, target.columns))
 
-def cleaned_renter_names(renter: DataFrame) -> DataFrame:
-    """A change batch: every renter with names trimmed and capitalized."""
-    return renter.withColumns({
-        "first_name": capitalize_word(F.trim("first_name")),
-        "last_name": capitalize_word(F.trim("last_name")),
-    })
+
+def upsert_renters(spark: SparkSession, path: str, changes: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Apply changed customer records to the keyed customer table at ``path``; applying them again changes nothing."""
+    moment = F.lit(as_of).cast("timestamp_ntz")
+    new = {"activebool": F.lit(True), "create_date": moment.cast("date"), "active": F.lit(None).cast("int")}
+    return merge_ranges(spark, path, latest_changes(changes),
+                        lambda t, b: upsert_stamped(t, b, ["customer_id"], "last_update", moment, new),
+                        number_range("customer_id", CUSTOMERS_PER_RANGE))
+
+
+def _letters(column: str) -> Column:
+    """Text without any spaces, in lower case."""
+    return F.lower(F.replace(column, F.lit(" "), F.lit("")))
 
 
 def duplicate_customer_map(renter: DataFrame) -> DataFrame:
     """Map each customer registered twice to the smallest id of that person.
 
     A person is identified by e-mail and name, compared without case and
-    surrounding spaces; customers without an e-mail are never merged.
+    spaces; customers without an e-mail are never merged.
     """
-    person = [F.lower(F.trim("email")).alias("_e"), F.lower(F.trim("first_name")).alias("_f"),
-              F.lower(F.trim("last_name")).alias("_l")]
+    person = [_letters("email").alias("_e"), _letters("first_name").alias("_f"), _letters("last_name").alias("_l")]
     keyed = renter.filter(F.col("email").isNotNull()).select("customer_id", *person)
     keep = keyed.groupBy("_e", "_f", "_l").agg(F.min("customer_id").alias("new_customer_id"))
     return keyed.join(keep, ["_e", "_f", "_l"]).filter(
@@ -530,17 +544,12 @@ def film_features_1nf_job(spark: SparkSession, root: str) -> DataFrame:
     return nf.join(bounded(lk), "feature_id").select("film_id", "position", "feature")
 
 
-def renter_upsert_stamped_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load renter into a keyed table, then upsert the name-cleaning batch,
-    stamping only the rows it actually changed; returns the table."""
-    (renter,) = _load(spark, root, "renter")
+def renter_upsert_stamped_job(spark: SparkSession, root: str, as_of: _dt.datetime = _dt.datetime(2023, 1, 1)) -> DataFrame:
+    """Load customers into a keyed table, apply their changed records as of ``as_of``, and return the table."""
+    renter, changes = _load(spark, root, "renter", "renter_change")
     path = work_dir(spark, "renter_upsert") + "/renter"
-    replace_table(renter, path)
-    batch = cleaned_renter_names(renter)
-    as_of = F.current_timestamp()
-    return merge_into_path(
-        spark, path, batch, lambda t, b: upsert_stamped(t, b, ["customer_id"], "last_update", as_of)
-    )
+    merge_ranges(spark, path, renter, lambda _, rows: rows, number_range("customer_id", CUSTOMERS_PER_RANGE))
+    return upsert_renters(spark, path, changes, as_of)
 
 
 def cascade_customer_merge_job(spark: SparkSession, root: str) -> DataFrame:
@@ -724,7 +733,8 @@ JOIN renter c ON s.customer_id = c.customer_id
 
 CASCADE_CUSTOMER_MERGE_SQL = """
 WITH k AS (
-  SELECT customer_id, lower(trim(email)) AS e, lower(trim(first_name)) AS f, lower(trim(last_name)) AS l
+  SELECT customer_id, lower(replace(email, ' ', '')) AS e, lower(replace(first_name, ' ', '')) AS f,
+         lower(replace(last_name, ' ', '')) AS l
   FROM renter WHERE email IS NOT NULL),
 keep AS (SELECT e, f, l, min(customer_id) AS new_customer_id FROM k GROUP BY e, f, l),
 m AS (
@@ -736,3 +746,24 @@ SELECT m.old_customer_id, m.new_customer_id,
        (SELECT count(*) FROM payment p WHERE p.customer_id = m.old_customer_id) AS payments_moved
 FROM m
 """
+
+RENTER_UPSERT_STAMPED_SQL = """
+WITH last AS (
+  SELECT * EXCLUDE (change_id) FROM renter_change
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY change_id DESC) = 1),
+applied AS (
+  SELECT r.customer_id, c.* EXCLUDE (customer_id), r.activebool, r.create_date, r.active,
+         CASE WHEN row(r.store_id, r.first_name, r.last_name, r.email, r.address, r.address2, r.district, r.city,
+                       r.country, r.postal_code, r.phone)
+                   IS DISTINCT FROM
+                   row(c.store_id, c.first_name, c.last_name, c.email, c.address, c.address2, c.district, c.city,
+                       c.country, c.postal_code, c.phone)
+              THEN TIMESTAMP '2023-01-01' ELSE r.last_update END AS last_update
+  FROM renter r JOIN last c ON r.customer_id = c.customer_id)
+SELECT * FROM applied
+UNION ALL
+SELECT * FROM renter WHERE customer_id NOT IN (SELECT customer_id FROM last)
+UNION ALL
+SELECT *, true, DATE '2023-01-01', NULL, TIMESTAMP '2023-01-01' FROM last
+WHERE customer_id NOT IN (SELECT customer_id FROM renter)
+"""

@@ -1,34 +1,32 @@
 """Incremental, restartable refresh of songplays and users from arriving log files.
 
 New log files are read as a file stream (only files not yet seen, tracked in
-the checkpoint) and each micro-batch is written to a folder of its own.  Readers
-take the row with the greatest event time for each play (user, session, item)
-and each user, so:
+the checkpoint), and each micro-batch is merged into keyed tables.  The row
+with the greatest event time wins for each play (user, session, item) and each
+user, so:
 
 * a re-delivered line or a replayed file changes nothing;
 * a late file cannot undo a newer level, because each user row stores the
   event order of the play it came from;
 * a batch retried after a failure (``foreachBatch`` is at-least-once)
-  replaces its own folder and nothing else;
-* the cost of a batch follows its size, not the table's.
+  gives the same rows again;
+* a batch rewrites only the ranges of keys that it touches, and new sessions
+  have new numbers, so its cost follows its size rather than the table's.
 
 The result equals one deduplicated batch load over all files, whatever order
 the files arrive in and however often the stream is stopped and restarted.
-``trigger(availableNow=True)`` processes everything present and stops, which
-suits scheduled runs.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import id_as_number
 from starloom.functions.time import millis_to_timestamp
 from starloom.operators.joins import first_match
-from starloom.operators.loads import last_per_key, read_if_exists
+from starloom.operators.loads import last_per_key, number_range, read_if_exists
+from starloom.streaming.files import merge_latest, read_files, run_available
 
 LOG_DDL = (
     "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession BIGINT, lastName STRING, "
@@ -68,14 +66,22 @@ def batch_users(batch: DataFrame) -> DataFrame:
     return last_per_key(rows, ["userId"], [F.col(c) for c in USER_ORDER])
 
 
-def write_batch(batch: DataFrame, songs: DataFrame, out: str, name: str) -> None:
-    """Write one micro-batch's songplays and users under ``out``; a retry under the same name replaces them."""
+#: Keys in one folder of the refreshed tables.
+SESSIONS_PER_RANGE = 10_000
+USERS_PER_RANGE = 100_000
+
+
+def merge_batch(batch: DataFrame, songs: DataFrame, out: str) -> None:
+    """Merge one micro-batch into the songplays and users tables under ``out``."""
     batch.persist()
     try:
         if batch.isEmpty():
             return
-        for table, rows in (("songplays", batch_plays(batch, songs)), ("users", batch_users(batch))):
-            rows.write.mode("overwrite").parquet(f"{out}/{table}/batch={name}")
+        merge_latest(f"{out}/songplays", batch_plays(batch, songs), PLAY_KEY, PLAY_ORDER,
+                     number_range("sessionId", SESSIONS_PER_RANGE))
+        numbered = F.coalesce(id_as_number("userId"), F.lit(0)).alias("number")
+        merge_latest(f"{out}/users", batch_users(batch).select("*", numbered), ["userId"], USER_ORDER,
+                     number_range("number", USERS_PER_RANGE))
     finally:
         batch.unpersist()
 
@@ -89,24 +95,10 @@ def refresh(
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every new file under ``landing`` and stop (one scheduled run).
-
-    Batches are named by the checkpoint's path and their number in it, so a
-    stream started afresh needs a checkpoint folder of another name.
-    """
-    reader = spark.readStream.schema(LOG_DDL).format(file_format)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """Process every new file under ``landing`` and stop (one scheduled run)."""
     songs = best_songs(song_data)
-    stream = hashlib.md5(checkpoint.encode()).hexdigest()
-    query = (
-        reader.load(landing).writeStream
-        .foreachBatch(lambda df, number: write_batch(df, songs, out, f"{stream}-{number}"))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_available(read_files(spark, landing, LOG_DDL, file_format, max_files_per_trigger),
+                  lambda batch: merge_batch(batch, songs, out), checkpoint)
 
 
 def songplays(spark: SparkSession, out: str) -> DataFrame | None:
@@ -114,7 +106,7 @@ def songplays(spark: SparkSession, out: str) -> DataFrame | None:
     table = read_if_exists(spark, f"{out}/songplays")
     if table is None:
         return None
-    return last_per_key(table.drop("batch"), PLAY_KEY, [F.col(c) for c in PLAY_ORDER]).select(
+    return table.select(
         id_as_number("userId").alias("user_id"),
         F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"),
@@ -128,7 +120,7 @@ def users(spark: SparkSession, out: str) -> DataFrame | None:
     table = read_if_exists(spark, f"{out}/users")
     if table is None:
         return None
-    return last_per_key(table.drop("batch"), ["userId"], [F.col(c) for c in USER_ORDER]).select(
+    return table.select(
         id_as_number("userId").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level",
     )

@@ -15,7 +15,7 @@ from starloom.operators.loads import write_partitioned
 from starloom.functions import time as T
 from starloom.operators.keys import dense_ids
 from starloom.operators.joins import strict_lookup
-from starloom.operators.loads import insert_ignore, last_write_wins, upsert_columns
+from starloom.operators.loads import absent_rows, last_write_wins, upsert_columns
 from starloom.operators.olap import cube_with_level
 from starloom.operators.windows import markers_at_or_after
 from starloom.plans import bikeshare, music
@@ -87,12 +87,13 @@ def test_dense_ids_follow_order_across_buckets(spark):
 
 def test_keyed_loads_first_and_last(spark):
     batch = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], "k int, v string, o int")
-    first = {r.k: r.v for r in insert_ignore(None, batch, ["k"], [F.col("o")]).collect()}
+    first = {r.k: r.v for r in absent_rows(None, batch, ["k"], [F.col("o")]).collect()}
     last = {r.k: r.v for r in last_write_wins(None, batch, ["k"], [F.col("o")]).collect()}
     assert first == {1: "a", 2: "c"} and last == {1: "b", 2: "c"}
     target = spark.createDataFrame([(2, "old", 0)], "k int, v string, o int")
-    kept = {r.k: r.v for r in insert_ignore(target, batch, ["k"], [F.col("o")]).collect()}
-    assert kept == {1: "a", 2: "old"}
+    fresh = {r.k: r.v for r in absent_rows(target, batch, ["k"], [F.col("o")]).collect()}
+    replaced = {r.k: r.v for r in last_write_wins(target, batch, ["k"], [F.col("o")]).collect()}
+    assert fresh == {1: "a"} and replaced == {1: "b", 2: "c"}
 
 
 def test_upsert_columns_keeps_first_and_takes_last_level(spark):

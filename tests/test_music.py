@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.operators.loads import latest_version, merge_into_path
+from starloom.operators.loads import last_write_wins, merge_ranges, number_range
 from starloom.plans import music
 from tests.oracle import assert_same, duckdb_over
 
@@ -75,17 +76,50 @@ def test_upsert_star_keeps_plays_and_levels_of_all_loads(spark, sf001, tmp_path)
     assert ids == list(range(1, len(ids) + 1))
 
 
-def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
-    path = f"{tmp_path}/t"
+def test_second_load_tells_plays_apart_by_all_columns(spark, sf001, tmp_path):
+    song_data = spark.read.parquet(f"{sf001}/song_data.parquet")
+    play = spark.read.parquet(f"{sf001}/log_data.parquet").filter("page = 'NextSong' AND userId != ''").limit(1).drop("song")
+    # made up: plays of one user at one moment that differ in the song only
+    one, other = (play.selectExpr("*", f"{song} AS song") for song in ("'A'", "CAST(NULL AS STRING)"))
+    together = music.load_upsert_star(spark, one.union(other), song_data, f"{tmp_path}/together")
+    for rows in (one, other, one.withColumn("file_path", F.lit("again"))):
+        apart = music.load_upsert_star(spark, rows, song_data, f"{tmp_path}/apart")
+    for paths in (together, apart):
+        assert [r[0] for r in spark.read.parquet(paths["songplays"]).select("songplay_id").sort("songplay_id").collect()] == [1, 2]
+
+
+def files_by_range(path) -> dict[str, set[str]]:
+    return {folder.name: {file.name for file in folder.glob("*.parquet")} for folder in path.glob("key_range=*")}
+
+
+def test_merge_rewrites_only_the_ranges_it_touches(spark, tmp_path):
+    path = tmp_path / "t"
 
+    def load(rows):
+        batch = spark.createDataFrame(rows, "k long, v string")
+        return merge_ranges(spark, str(path), batch, lambda t, b: last_write_wins(t, b, ["k"], [F.col("v")]), number_range("k", 10))
+
+    load([(1, "a"), (2, "b"), (15, "c"), (-3, "d"), (31, "e")])
+    before = files_by_range(path)
+    merged = load([(2, "z"), (2, "y"), (9, "new"), (31, None)])
+    assert sorted(map(tuple, merged.collect())) == [(-3, "d"), (1, "a"), (2, "z"), (9, "new"), (15, "c"), (31, None)]
+    after = files_by_range(path)
+    assert {name for name in before if before[name] != after[name]} == {"key_range=0", "key_range=3"}
+    assert load([]).count() == 6
+
+
+def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     def both(stored, batch):
         return batch if stored is None else stored.union(batch)
 
-    merge_into_path(spark, path, spark.range(5), both)
+    def load(batch):
+        return merge_ranges(spark, f"{tmp_path}/t", batch, both, number_range("id", 4))
+
+    load(spark.range(5))
     with pytest.raises(Exception, match="made up"):
-        merge_into_path(spark, path, spark.range(5, 9).selectExpr("if(id = 8, raise_error('made up'), id) AS id"), both)
-    assert spark.read.parquet(latest_version(spark, path)).count() == 5
-    assert merge_into_path(spark, path, spark.range(5, 6), both).count() == 6
+        load(spark.range(3, 9).selectExpr("id", "if(id = 8, raise_error('made up'), 1) AS v").select("id", "v").selectExpr("id + 0 * v AS id"))
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 5
+    assert load(spark.range(5, 6)).count() == 6
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])

@@ -8,7 +8,8 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import rentals
+from starloom.operators.loads import merge_ranges, number_range
+from starloom.plans import formats, rentals
 from tests.oracle import assert_same, duckdb_over
 
 CASES = [
@@ -31,6 +32,7 @@ CASES = [
     (rentals.staff_list_job, rentals.STAFF_LIST_SQL),
     (rentals.large_purchases_job, rentals.LARGE_PURCHASES_SQL),
     (rentals.cascade_customer_merge_job, rentals.CASCADE_CUSTOMER_MERGE_SQL),
+    (rentals.renter_upsert_stamped_job, rentals.RENTER_UPSERT_STAMPED_SQL),
 ]
 
 
@@ -100,19 +102,29 @@ def test_feature_lists_restore(spark, sf001):
     assert restored.exceptAll(original).count() == 0 and original.exceptAll(restored).count() == 0
 
 
-def test_upsert_stamps_only_changed_rows(spark, sf001):
-    renter = spark.read.parquet(f"{sf001}/renter.parquet")
-    merged = rentals.renter_upsert_stamped_job(spark, sf001)
-    assert merged.count() == renter.count()
-    batch = rentals.cleaned_renter_names(renter)
-    old = renter.select("customer_id", F.col("first_name").alias("f0"), F.col("last_name").alias("l0"))
-    changed = batch.join(old, "customer_id").filter(
-        ~(F.col("first_name").eqNullSafe(F.col("f0")) & F.col("last_name").eqNullSafe(F.col("l0")))
-    ).select("customer_id")
-    assert changed.count() > 0
-    moved = merged.join(renter.select("customer_id", F.col("last_update").alias("old")), "customer_id") \
-        .filter(F.col("last_update") != F.col("old")).select("customer_id")
-    assert moved.exceptAll(changed).count() == 0 and changed.exceptAll(moved).count() == 0
+def test_upsert_stamps_only_changed_rows(spark, tmp_path):
+    # made-up customers and changes for the test
+    old, day = dt.datetime(2020, 5, 5), dt.date(2019, 1, 1)
+    renter = spark.createDataFrame([
+        (i, 1, "Ann", None, "a@b", "x", None, "d", "c", "l", None, "1", i != 2, day, i, old) for i in (1, 2, 3)], formats.RENTER_DDL)
+    change = "change_id BIGINT, " + formats.RENTER_DDL.partition(", activebool")[0]
+    same, cleared = (1, "Ann", None, "a@b", "x", None, "d", "c", "l", None, "1"), (1, "Ann", "", None, "x", None, "d", "c", "l", None, "1")
+    changes = spark.createDataFrame([(5, 1, *same), (4, 1, *cleared), (7, 2, *cleared), (6, 2, *same), (8, 9, *same)], change)
+    path = f"{tmp_path}/renter"
+    merge_ranges(spark, path, renter, lambda _, rows: rows, number_range("customer_id", rentals.CUSTOMERS_PER_RANGE))
+    for year in (2023, 2024):
+        found = rentals.upsert_renters(spark, path, changes, dt.datetime(year, 1, 1, 12)).orderBy("customer_id").collect()
+        stamp = dt.datetime(2023, 1, 1, 12)
+        assert [tuple(r) for r in found] == [
+            (1, *same, True, day, 1, old), (2, *cleared, False, day, 2, stamp), (3, *same, True, day, 3, old),
+            (9, *same, True, stamp.date(), None, stamp)]
+
+
+def test_people_match_without_spaces_and_case(spark):
+    # made-up customers for the test
+    renter = spark.createDataFrame([(1, "MaryAnn", "Lee", "a@b"), (3, " mary ANN", "L ee", "A@ b"), (4, "Mary Ann", "Lee", None),
+                                    (5, "Mary\tAnn", "Lee", "a@b")], "customer_id long, first_name string, last_name string, email string")
+    assert [tuple(r) for r in rentals.duplicate_customer_map(renter).collect()] == [(3, 1)]
 
 
 def test_customer_merge_cascades(spark, sf001):

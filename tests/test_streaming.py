@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
-from starloom.streaming import incremental
+from starloom.plans import bikeshare
+from starloom.streaming import incremental, positions
 
 # made-up log rows for the test (user, session, item, ts, level, file)
 ROWS = [
@@ -40,3 +42,18 @@ def test_late_file_and_replay_do_not_change_result(spark):
     _frame(spark, [("8", 3, 1, 5000 + 86_400_000, "free", "d4")]).write.mode("append").parquet(landing)
     incremental.refresh(spark, landing, songs, out, ckpt)
     assert incremental.songplays(spark, out).count() == 4
+
+
+def test_newest_trip_of_a_bike_wins_in_any_order(spark, tmp_path):
+    def trip(number: int, bike: int, start: int, end: int, station: int) -> tuple:
+        hour = dt.datetime(2018, 1, 1)
+        return (number, hour + dt.timedelta(hours=start), hour + dt.timedelta(hours=end), bike, None, 0, "a", station, f"s{station}", "x", None, None)
+
+    # made-up trips: a late one, a tie in time, one that ends before it starts
+    rounds = [[trip(5, 1, 3, 9, 50), trip(6, 2000, 3, 4, 60)], [trip(1, 1, 0, 2, 10), trip(7, 2000, 3, 4, 70)],
+              [trip(5, 1, 3, 9, 50), trip(8, 3, 9, 1, 80)], []]
+    for rows in rounds:
+        spark.createDataFrame(rows, bikeshare.TRIPS_DDL).write.mode("append").parquet(f"{tmp_path}/landing")
+        positions.refresh_positions(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    found = positions.positions(spark, f"{tmp_path}/out").orderBy("bikeid").collect()
+    assert [(r["bikeid"], r["trip_id"], r["station_id"]) for r in found] == [(1, 5, 50), (3, 8, 80), (2000, 7, 70)]
