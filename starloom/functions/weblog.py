@@ -1,8 +1,8 @@
 """Common Log Format parsing as regular-expression columns.
 
 A line is valid when its start matches :data:`ACCESS_LOG_PATTERN`; trailing
-text is allowed.  Parsing stays inside whole-stage code generation: one
-``regexp_extract`` per field, no Python.
+text is allowed.  Each line is matched once, without Python: the match is
+replaced by its fields with a separator between them, which is then split.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ ACCESS_LOG_PATTERN = (
 # Time stamp layout inside the brackets.
 ACCESS_LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-_FIELDS = ["host", "client_identd", "user_id", "stamp", "method", "endpoint",
-           "protocol", "status", "size"]
+#: Parts the fields of a matched line.  It is white space, which only the stamp may hold, so that comes last.
+SEPARATOR = "\x0b"
+FIELDS = {"host": 1, "client_identd": 2, "user_id": 3, "method": 5, "endpoint": 6, "protocol": 7, "status": 8, "size": 9, "stamp": 4}
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -27,27 +28,27 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``content_size`` is 0 for ``-``, the number for digits and NULL otherwise;
     ``date_time`` is the stamp as an instant, NULL when it is not a real time.
     """
-    line = F.col(line_col)
-    valid = F.coalesce(line.rlike(ACCESS_LOG_PATTERN), F.lit(False))
+    parted = "".join(f"{SEPARATOR}${group}" for group in FIELDS.values())
+    matched = lines.select(
+        F.col(line_col).alias("line"), F.regexp_replace(line_col, ACCESS_LOG_PATTERN + r"[\s\S]*", parted).alias("matched"))
+    # no valid line begins with white space, so one that begins with the separator was never replaced
+    valid = F.coalesce(F.col("matched").startswith(SEPARATOR) & ~F.col("line").startswith(SEPARATOR), F.lit(False))
+    split = matched.select("line", F.when(valid, F.split("matched", SEPARATOR, len(FIELDS) + 1)).alias("fields"))
 
-    def field(i: int) -> Column:
-        return F.when(valid, F.regexp_extract(line, ACCESS_LOG_PATTERN, i))
+    def field(name: str) -> Column:
+        return F.get("fields", F.lit(1 + list(FIELDS).index(name)))
 
-    size = field(9)
+    size = field("size")
     content_size = (
         F.when(size == "-", F.lit(0).cast("bigint"))
         .when(size.rlike(r"^\d+$"), size.try_cast("bigint"))
     )
-    return lines.select(
-        line.alias("line"),
-        valid.alias("is_valid"),
-        field(1).alias("host"),
-        field(2).alias("client_identd"),
-        field(3).alias("user_id"),
-        F.try_to_timestamp(field(4), F.lit(ACCESS_LOG_TIME_FORMAT)).alias("date_time"),
-        field(5).alias("method"),
-        field(6).alias("endpoint"),
-        field(7).alias("protocol"),
-        field(8).cast("int").alias("response_code"),
+    return split.select(
+        "line",
+        F.col("fields").isNotNull().alias("is_valid"),
+        *[field(name).alias(name) for name in ("host", "client_identd", "user_id")],
+        F.try_to_timestamp(field("stamp"), F.lit(ACCESS_LOG_TIME_FORMAT)).alias("date_time"),
+        *[field(name).alias(name) for name in ("method", "endpoint", "protocol")],
+        field("status").cast("int").alias("response_code"),
         content_size.alias("content_size"),
     )

@@ -27,6 +27,8 @@ Running counts per user use the bucketed windows of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -309,6 +311,18 @@ def stage_songs(song_data: DataFrame) -> DataFrame:
     )
 
 
+def staged_log(events: DataFrame) -> DataFrame:
+    """Staged events under the column names of the raw log, for the functions that build facts and dimensions."""
+    names = {"first_name": "firstName", "item_in_session": "itemInSession", "last_name": "lastName",
+             "session_id": "sessionId", "user_agent": "userAgent"}
+    return events.withColumnsRenamed(names).withColumn("userId", F.coalesce(F.col("user_id").cast("string"), F.lit(""))).drop("user_id")
+
+
+def staged_song_data(songs: DataFrame) -> DataFrame:
+    """Staged songs with their duration as the log gives it."""
+    return songs.withColumn("duration", F.col("duration").cast("double"))
+
+
 def event_extract(log: DataFrame) -> DataFrame:
     """Plays with an artist, eleven columns, user id as an integer."""
     rows = log.filter(F.col("artist").isNotNull() & (F.col("artist") != ""))
@@ -355,13 +369,30 @@ def song_listeners(log: DataFrame) -> DataFrame:
     return latest.select("song", id_as_number("userId").alias("user_id"), "first_name", "last_name")
 
 
-def write_clustered(df: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
+def write_clustered(df: DataFrame, path: str, keys: list[str], order: list[str], looked_up: Sequence[str] = ()) -> None:
     """Write a table so that a key's rows lie together, in ``order``.
 
     Each file holds a range of keys, so a lookup by key reads the files and row
-    groups whose ranges contain it and skips the rest.
+    groups whose ranges contain it and skips the rest.  Columns ``looked_up`` in no
+    such order have Bloom filters, which tell row groups without a value apart.
     """
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys, *order).write.mode("overwrite").parquet(path)
+    writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys, *order).write.mode("overwrite")
+    for column in looked_up:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+    writer.parquet(path)
+
+
+def song_list_audience(listeners: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """Who has heard songs with these titles, how many of them, and whether all.
+
+    ``listeners`` is the table of :func:`song_listeners`; its files are filtered by title.
+    """
+    wanted = sorted(set(titles))
+    heard = listeners.filter(F.col("song").isin(wanted) & F.col("user_id").isNotNull())
+    by_user = heard.groupBy("user_id").agg(
+        F.min(F.struct("song", "first_name", "last_name")).alias("first"), F.count_distinct("song").cast("int").alias("songs_heard"))
+    return by_user.select("user_id", "first.first_name", "first.last_name", "songs_heard",
+                          (F.col("songs_heard") == len(wanted)).alias("heard_all"))
 
 
 # ---------------------------------------------------------------- analytics
@@ -466,16 +497,20 @@ def load_upsert_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
 
 def load_warehouse_star(log: DataFrame, song_data: DataFrame, out: str) -> dict[str, str]:
     """Staging tables, then the five tables replaced from them."""
+    spark = log.sparkSession
     run_concurrently(
         lambda: replace_table(stage_events(log), f"{out}/staging_events"),
         lambda: replace_table(stage_songs(song_data), f"{out}/staging_songs"),
-        lambda: replace_table(songplays_warehouse(log, song_data), f"{out}/songplays"),
-        lambda: replace_table(users_by_level(log), f"{out}/users"),
-        lambda: replace_table(songs_dim(song_data), f"{out}/songs"),
-        lambda: replace_table(artists_dim(song_data), f"{out}/artists"),
     )
-    facts = log.sparkSession.read.parquet(f"{out}/songplays")
-    replace_table(time_dim(facts, weekday_sunday0), f"{out}/time")
+    events = staged_log(spark.read.parquet(f"{out}/staging_events"))
+    songs = staged_song_data(spark.read.parquet(f"{out}/staging_songs"))
+    run_concurrently(
+        lambda: replace_table(songplays_warehouse(events, songs), f"{out}/songplays"),
+        lambda: replace_table(users_by_level(events), f"{out}/users"),
+        lambda: replace_table(songs_dim(songs), f"{out}/songs"),
+        lambda: replace_table(artists_dim(songs), f"{out}/artists"),
+    )
+    replace_table(time_dim(spark.read.parquet(f"{out}/songplays"), weekday_sunday0), f"{out}/time")
     return {n: f"{out}/{n}" for n in ("songplays", "users", "songs", "artists", "time")}
 
 
@@ -540,10 +575,12 @@ def load_checked_star(spark: SparkSession, log: DataFrame, song_data: DataFrame,
     suffix = out.rstrip("/").rsplit("-", 1)[-1]
     names = {t: f"{t}_{suffix}" for t in CHECKED_DDL}
     reset_tables(spark, {names[t]: (ddl, f"{out}/{t}") for t, ddl in CHECKED_DDL.items()})
-    tables = checked_tables(log, song_data)
     run_concurrently(
         lambda: truncate_insert(stage_events(log), names["staging_events"]),
         lambda: truncate_insert(stage_songs(song_data), names["staging_songs"]),
+    )
+    tables = checked_tables(staged_log(spark.table(names["staging_events"])), staged_song_data(spark.table(names["staging_songs"])))
+    run_concurrently(
         lambda: append(tables["songplays"], names["songplays"]),
         *[(lambda n=n: truncate_insert(tables[n], names[n])) for n in ("users", "songs", "artists")],
     )
@@ -698,6 +735,20 @@ def song_listeners_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def song_list_audience_job(spark: SparkSession, root: str, titles: Sequence[str] | None = None) -> DataFrame:
+    """Audience of the given titles, by default the three with most listeners, from the stored table.
+
+    The table is kept in order of users, who are looked up as often.
+    """
+    (log,) = _load(spark, root, "log_data")
+    path = work_dir(spark, "listened_songs")
+    write_clustered(song_listeners(log), path, ["user_id"], ["song"], looked_up=["song"])
+    listeners = spark.read.parquet(path)
+    if titles is None:
+        titles = [r["song"] for r in listeners.groupBy("song").count().orderBy(F.desc("count"), "song").limit(3).collect()]
+    return song_list_audience(listeners, titles)
+
+
 def plays_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
     return plays_by_hour(*_load(spark, root, "log_data"))
 
@@ -880,6 +931,19 @@ SELECT *, CAST(row_number() OVER (PARTITION BY user_id, session_id ORDER BY item
 FROM k
 """
 
+SONG_LIST_AUDIENCE_SQL = """
+WITH listeners AS (
+  SELECT song, TRY_CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name
+  FROM log_data WHERE song IS NOT NULL AND userId <> ''
+  QUALIFY row_number() OVER (PARTITION BY song, userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
+                             firstName DESC NULLS LAST, lastName DESC NULLS LAST) = 1),
+titles AS (SELECT song FROM listeners GROUP BY song ORDER BY count(*) DESC, song LIMIT 3)
+SELECT user_id, arg_min(row(first_name, last_name), song)[1] AS first_name,
+       arg_min(row(first_name, last_name), song)[2] AS last_name,
+       CAST(count(DISTINCT song) AS INTEGER) AS songs_heard, count(DISTINCT song) = (SELECT count(*) FROM titles) AS heard_all
+FROM listeners WHERE song IN (SELECT song FROM titles) AND user_id IS NOT NULL GROUP BY user_id
+"""
+
 SONG_LISTENERS_SQL = f"""
 SELECT song, {_UID} AS user_id, firstName AS first_name, lastName AS last_name
 FROM log_data WHERE song IS NOT NULL AND userId <> ''

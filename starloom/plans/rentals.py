@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numeric import exact_mean
 from starloom.functions.text import DEFAULT_STOP_WORDS, capitalize_word, search_terms
 from starloom.functions.time import months_back_window
+from starloom.functions.udfs import register_stock_functions
 from starloom.operators.joins import bounded, first_match, strict_lookup
 from starloom.operators.loads import last_per_key, merge_ranges, number_range, replace_table
 from starloom.plans.sales import MONEY, paid_rentals, revenue_per_copy
@@ -166,6 +167,43 @@ def film_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     )
 
 
+def copies_of(spark: SparkSession, wanted: DataFrame, inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """(film_id, store_id, inventory_id, in_stock): every copy that the wanted stores have of the wanted films.
+
+    ``wanted`` has film_id and store_id.  The stock functions are called for
+    each of its rows through a lateral join, which Spark turns into plain joins.
+    """
+    in_stock, out_of_stock = register_stock_functions(spark, inventory, rental)
+    pairs = wanted.select("film_id", "store_id").distinct()
+    return functools.reduce(DataFrame.unionAll, [
+        spark.sql(f"SELECT w.film_id, w.store_id, c.inventory_id, {found} AS in_stock "
+                  f"FROM {{pairs}} w JOIN LATERAL {name}(w.film_id, w.store_id) c", pairs=pairs)
+        for name, found in ((in_stock, "true"), (out_of_stock, "false"))])
+
+
+def rental_suggestions(renter: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` most rented films of each customer's favourite category that are new to them and in stock at their store.
+
+    The favourite category is that of most rentals, then the first by name.
+    Each store has one ranked list per category, no longer than the catalogue,
+    and each customer drops the films they know from theirs.
+    """
+    rented = rental.join(inventory.select("inventory_id", "film_id"), "inventory_id").groupBy("customer_id", "film_id").agg(
+        F.count("*").alias("times"))
+    popular = rented.groupBy("film_id").agg(F.sum("times").alias("rentals"))
+    stocked = film_stock(inventory, rental).filter("in_stock > 0").join(bounded(film.select("film_id", "title", "category")), "film_id")
+    ranked = F.sort_array(F.collect_list(F.struct((-F.coalesce("rentals", F.lit(0))).alias("rank"), "film_id", "title", F.col("in_stock").alias("copies"))))
+    lists = stocked.join(popular, "film_id", "left").groupBy("store_id", "category").agg(ranked.alias("films"))
+    by_category = rented.join(bounded(film.select("film_id", "category")), "film_id", "left").groupBy("customer_id", "category").agg(
+        F.sum("times").alias("times"), F.collect_list("film_id").alias("known"))
+    favourite = by_category.filter("category IS NOT NULL").groupBy("customer_id").agg(
+        F.min(F.struct((-F.col("times")).alias("rank"), "category", "known")).alias("best"))
+    likes = renter.select("customer_id", "store_id").join(favourite, "customer_id").select("customer_id", "store_id", "best.category", "best.known")
+    fresh = F.filter("films", lambda f: ~F.array_contains("known", f["film_id"]))
+    found = likes.join(lists, ["store_id", "category"]).select("customer_id", "category", F.posexplode(F.slice(fresh, 1, count)).alias("at", "film"))
+    return found.select("customer_id", (F.col("at") + 1).alias("position"), "film.film_id", "film.title", "category", "film.copies")
+
+
 def inventory_holder(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """The customer of the open rental with the smallest id, or NULL."""
     holder = first_match(open_rentals(rental), ["inventory_id"], ["rental_id", "customer_id"])
@@ -481,6 +519,16 @@ def film_stock_job(spark: SparkSession, root: str) -> DataFrame:
     return film_stock(*_load(spark, root, "inventory", "rental"))
 
 
+def film_copies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every copy that any store has of any film, and whether it is in stock."""
+    inventory, rental = _load(spark, root, "inventory", "rental")
+    return copies_of(spark, inventory, inventory, rental)
+
+
+def rental_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_suggestions(*_load(spark, root, "renter", "rental", "inventory", "film"))
+
+
 def inventory_holder_job(spark: SparkSession, root: str) -> DataFrame:
     return inventory_holder(*_load(spark, root, "inventory", "rental"))
 
@@ -495,7 +543,8 @@ def customer_balance_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_payment_date(payment: DataFrame) -> _dt.date:
-    return payment.agg(F.max(F.to_date("payment_date"))).first()[0]
+    """The day of the last payment; without payments, one day that has none."""
+    return payment.agg(F.max(F.to_date("payment_date"))).first()[0] or _dt.date(1970, 1, 1)
 
 
 # Default thresholds of the rewards report: more than one purchase and more
@@ -767,3 +816,28 @@ UNION ALL
 SELECT *, true, DATE '2023-01-01', NULL, TIMESTAMP '2023-01-01' FROM last
 WHERE customer_id NOT IN (SELECT customer_id FROM renter)
 """
+
+FILM_COPIES_SQL = """
+SELECT film_id, store_id, inventory_id,
+       inventory_id NOT IN (SELECT inventory_id FROM rental WHERE return_date IS NULL) AS in_stock
+FROM inventory
+"""
+
+RENTAL_SUGGESTIONS_SQL = """
+WITH rented AS (SELECT r.customer_id, i.film_id, f.category
+                FROM rental r JOIN inventory i USING (inventory_id) LEFT JOIN film f USING (film_id)),
+favourite AS (
+  SELECT customer_id, category FROM rented WHERE category IS NOT NULL GROUP BY customer_id, category
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, category) = 1),
+stock AS (
+  SELECT film_id, store_id, count(*) AS copies FROM inventory
+  WHERE inventory_id NOT IN (SELECT inventory_id FROM rental WHERE return_date IS NULL) GROUP BY ALL)
+SELECT c.customer_id,
+       CAST(row_number() OVER (PARTITION BY c.customer_id ORDER BY
+              (SELECT count(*) FROM rented p WHERE p.film_id = f.film_id) DESC, f.film_id) AS INTEGER) AS position,
+       f.film_id, f.title, f.category, s.copies
+FROM renter c JOIN favourite USING (customer_id) JOIN film f USING (category)
+JOIN stock s ON s.film_id = f.film_id AND s.store_id = c.store_id
+WHERE NOT EXISTS (SELECT 1 FROM rented k WHERE k.customer_id = c.customer_id AND k.film_id = f.film_id)
+QUALIFY position <= 5
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import date_key
 from starloom.operators.joins import bounded
-from starloom.session import ensure_utc, work_dir
+from starloom.session import MB, ensure_utc, work_dir
 from starloom.sources.tables import read_table
 
 
@@ -118,7 +118,7 @@ def write_colocated(
      .bucketBy(buckets, "p_partkey").sortBy("p_partkey")
      .option("path", f"{out}/part").saveAsTable(p_name))
     days = orders.select(F.to_date("o_orderdate").alias("order_date")).filter("order_date IS NOT NULL").distinct()
-    days.select(date_key("order_date").alias("day_key"), "order_date").coalesce(1).write.mode("overwrite").parquet(f"{out}/calendar")
+    days.select(date_key("order_date").alias("day_key"), "order_date").repartition(1).write.mode("overwrite").parquet(f"{out}/calendar")
     return spark.table(lo_name), spark.table(p_name), spark.read.parquet(f"{out}/calendar")
 
 
@@ -134,9 +134,22 @@ def ssb_city_drill_job(spark: SparkSession, root: str) -> DataFrame:
     return ssb_city_drill(*_load(spark, root, "lineitem", "orders", "customer", "supplier", "nation"))
 
 
-def ssb_colocated_revenue_job(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
-    """Revenue by order date over bucketed tables; choose ``buckets`` so that one fits a task's memory."""
+#: Bytes of input behind one bucket, and the most buckets that Spark allows by default.
+BUCKET_BYTES = 256 * MB
+MAX_BUCKETS = 100_000
+
+
+def bucket_count(table: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """Buckets for a table read from files: as many as its size needs, a few at least."""
+    files = table.inputFiles()
+    size = table.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] if files else 0
+    return min(MAX_BUCKETS, max(8, -(-(size or 0) // bucket_bytes)))
+
+
+def ssb_colocated_revenue_job(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Revenue by order date over bucketed tables; the number of buckets follows the size of the line items."""
     lineitem, orders, part = _load(spark, root, "lineitem", "orders", "part")
+    buckets = buckets or bucket_count(lineitem)
     return colocated_revenue(*write_colocated(spark, lineitem, orders, part, work_dir(spark, "ssb_colocated"), buckets))
 
 

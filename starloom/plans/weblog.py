@@ -1,7 +1,6 @@
 """Web-server access logs: schema-on-read parsing and top-k reports.
 
-Raw lines are parsed with one regular expression evaluated per field inside
-generated code; malformed lines stay in the table flagged ``is_valid =
+Raw lines are matched once with a regular expression; malformed lines stay in the table flagged ``is_valid =
 false`` so no input is silently lost.  The reports are partial aggregates
 followed by a per-partition top-k, so only ten rows per partition are
 merged at the end.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +136,43 @@ def test_a_month_without_trips_is_emptied(spark, sf001, tmp_path):
     bikeshare.load_months(later, path, first, first)
     assert bikeshare.read_months(spark, path, first, first).count() == 0
     assert bikeshare.read_months(spark, path, first, last).count() == later.count() < trips.count()
+
+
+def _names_brute_force(texts):
+    """Walks the pieces of each text and gathers runs of neighbouring proper nouns."""
+    found = {}
+    for doc, value in enumerate(texts):
+        pieces = re.split(r"\s+", value or "")
+        runs, run, previous, started = [], [], "", False
+        for piece in pieces:
+            word = re.sub(r"^[\W_]+|[\W_]+$", "", piece)
+            proper = started and word[:1].isupper() and previous[-1:] not in (".", "!", "?")
+            if run and (not proper or not piece[0].isalnum()):
+                runs.append(run)
+                run = []
+            if proper:
+                run.append(word)
+                if not piece[-1].isalnum():
+                    runs.append(run)
+                    run = []
+            started, previous = started or bool(word), piece
+        for names in runs + [run]:
+            if len(names) > 1:
+                found.setdefault(" ".join(names), []).append(doc)
+    return {name: (len(set(docs)), len(docs)) for name, docs in found.items()}
+
+
+def test_multi_word_names(spark, sf0001, tmp_path):
+    # made-up texts for the test
+    texts = ["we met Anna Maria Lee, Bo and Anna (Maria) in New York. New York is big", "New York", "see New York - City Hall",
+             None, "", "x Ann  Lee\nÉva Über 'Tis", "was \"Ann Lee\" there? Ann Lee was. the Ann Lee"]
+    texts += [r["text"] for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    text.tag_words(docs).write.parquet(f"{tmp_path}/tagged")
+    tagged = spark.read.parquet(f"{tmp_path}/tagged")
+    assert tagged.columns == ["doc_id", "words"]
+    found = {r["name"]: (r["documents"], r["occurrences"]) for r in text.multi_word_names(tagged).collect()}
+    assert found == _names_brute_force(texts)
+    assert found["Ann Lee"] == (1, 2) and found["Anna Maria Lee"] == (1, 1)
+    again = text.count_proper_nouns(tagged)
+    assert again.exceptAll(text.proper_noun_counts(docs)).isEmpty()

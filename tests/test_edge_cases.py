@@ -18,7 +18,7 @@ from starloom.operators.joins import strict_lookup
 from starloom.operators.loads import absent_rows, last_write_wins, upsert_columns
 from starloom.operators.olap import cube_with_level
 from starloom.operators.windows import markers_at_or_after
-from starloom.plans import bikeshare, music
+from starloom.plans import bikeshare, music, rentals
 from starloom.streaming.incremental import LOG_DDL
 
 SONGS_DDL = ("song_id string, title string, artist_id string, artist_name string, artist_location string, "
@@ -194,3 +194,11 @@ def test_unknown_lookup_key_fails_even_a_count(spark):
     rows, stores = spark.createDataFrame([(1,), (9,)], "s int"), spark.createDataFrame([(1, "x")], "id int, city string")
     with pytest.raises(Exception, match="no id in lookup"):
         strict_lookup(rows, "s", stores, "id", "city", "city").count()
+
+
+def test_jobs_run_on_empty_tables(spark, sf001, tmp_path):
+    for name in ("trips", "payment", "renter", "rental", "inventory", "film"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (bikeshare.trips_monthly_load_job, bikeshare.trips_backfill_job, rentals.rewards_report_job,
+                rentals.avg_payment_by_title_in_range_job, rentals.rental_suggestions_job):
+        assert job(spark, str(tmp_path)).collect() == []

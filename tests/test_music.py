@@ -26,6 +26,7 @@ CASES = [
     (music.song_in_session_job, music.SONG_IN_SESSION_SQL, ()),
     (music.session_playlist_job, music.SESSION_PLAYLIST_SQL, ()),
     (music.song_listeners_job, music.SONG_LISTENERS_SQL, ()),
+    (music.song_list_audience_job, music.SONG_LIST_AUDIENCE_SQL, ()),
     (music.plays_by_hour_job, music.PLAYS_BY_HOUR_SQL, ()),
     (music.songs_between_home_visits_job, music.SONGS_BETWEEN_HOME_VISITS_SQL, ()),
     (music.songs_between_home_visits_rows_job, music.SONGS_BETWEEN_HOME_VISITS_ROWS_SQL, ()),
@@ -131,3 +132,19 @@ def test_json_files_are_staged_with_types(spark, sf001, odd, which, tmp_path):
     assert_same(events, duckdb_over(root), music.STAGE_LOG_EVENTS_SQL)
     songs = music.stage_song_files(spark, f"{tmp_path}/songs", f"{tmp_path}/staged")
     assert_same(songs, duckdb_over(root), music.STAGE_SONG_FILES_SQL)
+
+
+def test_song_lookup_skips_row_groups(spark, tmp_path):
+    # made-up listeners; each song occurs in few places of a table in order of users
+    rows = spark.range(200_000).selectExpr("uuid() AS song", "id AS user_id", "'a' AS first_name", "'b' AS last_name")
+    music.write_clustered(rows, f"{tmp_path}/t", ["user_id"], ["song"], looked_up=["song"])
+    table = spark.read.parquet(f"{tmp_path}/t")
+    song = table.filter("user_id = 77777").first()["song"]
+    found = music.song_list_audience(table, [song, song])
+    assert [tuple(r) for r in found.collect()] == [(77777, "a", "b", 1, True)]
+    lookup = table.filter(F.col("song") == song)
+    assert lookup.rdd.getNumPartitions() > 1
+    lookup.collect()
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000
+    assert [tuple(r) for r in music.song_list_audience(table, [song, "never heard"]).collect()] == [(77777, "a", "b", 1, False)]

@@ -60,3 +60,14 @@ def test_expected_values_check(spark, sf001):
     ])
     got = {r.check: r.passed for r in report.collect()}
     assert got == {"films": True, "no_films": True, "wrong": False}
+
+
+def test_access_log_lines_are_matched_once(spark, sf001):
+    plan = plan_text(weblog.parse_access_log_job(spark, sf001), "simple")
+    assert plan.count("regexp_replace(") == 1 and "regexp_extract" not in plan
+
+
+def test_buckets_follow_the_size_of_the_input(spark, sf001):
+    lineitem = spark.read.parquet(f"{sf001}/lineitem.parquet")
+    assert ssb.bucket_count(lineitem) == 8
+    assert 100 < ssb.bucket_count(lineitem, 5_000) < ssb.bucket_count(lineitem, 500) <= ssb.MAX_BUCKETS

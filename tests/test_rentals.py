@@ -32,6 +32,8 @@ CASES = [
     (rentals.staff_list_job, rentals.STAFF_LIST_SQL),
     (rentals.large_purchases_job, rentals.LARGE_PURCHASES_SQL),
     (rentals.cascade_customer_merge_job, rentals.CASCADE_CUSTOMER_MERGE_SQL),
+    (rentals.film_copies_job, rentals.FILM_COPIES_SQL),
+    (rentals.rental_suggestions_job, rentals.RENTAL_SUGGESTIONS_SQL),
     (rentals.renter_upsert_stamped_job, rentals.RENTER_UPSERT_STAMPED_SQL),
 ]
 
@@ -153,3 +155,12 @@ def test_refused_deletes_list_every_row(spark):
     listed = spark.read.parquet(str(error.value).rsplit(" ", 1)[1])
     assert sorted(r.customer_id for r in listed.collect()) == list(range(15))
     rentals.refuse_referenced_deletes(parents.filter("customer_id >= 15"), "customer_id", [(children, "payer")])
+
+
+def test_copies_of_wanted_films_only(spark, sf001):
+    inventory, rental = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("inventory", "rental"))
+    busiest = rentals.film_stock(inventory, rental).orderBy(F.desc("out_of_stock"), F.desc("in_stock")).first()
+    wanted = spark.createDataFrame([(busiest["film_id"], busiest["store_id"]), (-1, -1), (None, 1)], "film_id long, store_id long")
+    copies = rentals.copies_of(spark, wanted, inventory, rental)
+    assert copies.filter("in_stock").count() == busiest["in_stock"]
+    assert copies.filter("NOT in_stock").count() == busiest["out_of_stock"] > 0
