@@ -221,6 +221,13 @@ def store_city_lookup(inventory: DataFrame, store: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- balances
 
+def late_fee() -> Column:
+    """1.00 for each whole day that a returned rental was kept beyond the film's rental duration."""
+    kept = F.unix_seconds(F.col("return_date").cast("timestamp")) - F.unix_seconds(F.col("rental_date").cast("timestamp"))
+    overdue_days = F.floor((kept - F.col("rental_duration") * 86400) / 86400)
+    return F.when(F.col("return_date").isNotNull() & (overdue_days > 0), overdue_days).otherwise(0)
+
+
 def customer_balance(
     renter: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame,
     payment: DataFrame, as_of: _dt.datetime | None = None,
@@ -238,12 +245,8 @@ def customer_balance(
         .join(inventory.select("inventory_id", "film_id"), "inventory_id")
         .join(f, "film_id")
     )
-    kept = F.unix_seconds(F.col("return_date").cast("timestamp")) - F.unix_seconds(
-        F.col("rental_date").cast("timestamp"))
-    overdue_days = F.floor((kept - F.col("rental_duration") * 86400) / 86400)
-    late = F.when(F.col("return_date").isNotNull() & (overdue_days > 0), overdue_days).otherwise(0)
     fees = rentals.groupBy("customer_id").agg(
-        (F.sum("rental_rate") + F.sum(late).cast("decimal(18,2)")).alias("_fees")
+        (F.sum("rental_rate") + F.sum(late_fee()).cast("decimal(18,2)")).alias("_fees")
     )
     paid = (
         payment.filter(F.col("payment_date").cast("timestamp_ntz") <= cutoff)

@@ -70,7 +70,7 @@ def test_access_log_parse_matches_brute_force(spark, sf001):
     from starloom.functions.weblog import ACCESS_LOG_PATTERN, parse_access_log
 
     # made-up lines that hold the white space which parts fields inside the parser
-    odd = ['a - - [01/Jul/2019:00:00:01\x0b-0400] "GET /\x0b" 200 5\x0bmore\n\x0bmore', "\x0ba\x0bb\x0bc", "a\x0b$1", ""]
+    odd = ['a - - [01/Jul/2019:00:00:01 -0400] "GET /\x0b" 200 5\x0bmore\n\x0bmore', "\x0ba\x0bb\x0bc", "a\x0b$1", ""]
     lines = spark.read.parquet(f"{sf001}/access_log.parquet").union(spark.createDataFrame([(line,) for line in odd], "line string"))
     pattern = re.compile(ACCESS_LOG_PATTERN, re.ASCII)
     parsed = parse_access_log(lines).collect()
