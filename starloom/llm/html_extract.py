@@ -8,7 +8,8 @@ low entropy in both and so low importance, and such branches are cut.
 Menus or adverts whose words change with each page look as varied as articles,
 so what a page declares comes first: elements and names that stand for menus,
 forms, adverts or comments are cut, and if there is an ``<article>`` or
-``<main>``, only what lies within counts.  The tree decides on all that is left.
+``<main>``, only what lies within counts.  The tree decides on all that is left,
+but a heading stays with the text that it heads.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from html import unescape
 
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,9 @@ CUT_NAMES = frozenset("""ad ads advert advertisement banner sponsored promo side
 #: Within an article these hold its heading.
 HEADING_NAMES = frozenset(("header", "page-header"))
 KEPT_TAGS = frozenset(("article", "main"))
+#: Parts that some sites wrap round the whole page, so a declared article within them counts all the same.
+WRAPPING_TAGS = frozenset(("form",))
+WRAPPING_NAMES = frozenset("banner complementary header modal page-header popup search social".split())
 #: Elements that hold the article whatever their names say.
 NEVER_CUT = KEPT_TAGS | {"html", "body"}
 
@@ -65,59 +70,71 @@ def blocks(html: str | None) -> list[Block]:
     If a page declares an article, only what lies within it counts.
     """
     found: list[tuple[str, bool, str]] = []
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, cut, kept
+    # tag, path, whether it is cut for good, cut unless an article is declared in it, or in an article
+    open_tags: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     text: list[str] = []
+    # inline elements that are cut, from the outermost one on, and how deep in the page they began
+    hidden: list[str] = []
+    hidden_in = 0
     end = 0
     html = html or ""
 
+    def add(part: str) -> None:
+        if not hidden and not any(open_tags[-1][2:4]):
+            text.append(part)
+
     def close_block() -> None:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
-        _, path, cut, kept = open_tags[-1]
-        if words and not cut:
-            found.append((path, kept, words))
-
-    def leave(tag: str) -> None:
-        for depth in range(len(open_tags) - 1, 0, -1):
-            if open_tags[depth][0] == tag:
-                del open_tags[depth:]
-                return
+        if words:
+            found.append((open_tags[-1][1], open_tags[-1][4], words))
 
     while token := _TOKEN.search(html, end):
-        if not open_tags[-1][2]:
-            text.append(html[end:token.start()])
+        add(html[end:token.start()])
         end = token.end()
         closing, tag, attributes = token[1], (token[2] or "").lower(), token[3]
         if not tag:
             if token[0] == "<":
-                text.append("<")
+                add("<")
             continue
-        if tag in INLINE_TAGS and not (attributes and not closing and tag not in VOID_TAGS and _declared_cut(attributes, open_tags[-1][3])):
+        if tag in INLINE_TAGS:
             if tag in ("br", "img", "input"):
-                text.append(" ")
-            if closing and open_tags[-1][0] == tag:  # an inline element that was cut
-                text.clear()
-                open_tags.pop()
+                add(" ")
+            elif hidden:
+                if tag == hidden[0]:
+                    hidden.pop() if closing else hidden.append(tag)
+            elif attributes and not closing and tag not in VOID_TAGS and not CUT_NAMES.isdisjoint(_names(attributes)):
+                hidden, hidden_in = [tag], len(open_tags)
             continue
-        if tag not in INLINE_TAGS:
-            close_block()
+        close_block()
         if closing:
-            leave(tag)
+            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), None)
+            if depth is not None:
+                del open_tags[depth:]
+                if len(open_tags) < hidden_in:
+                    hidden.clear()
             continue
         if tag in CLOSES_ITSELF and open_tags[-1][0] == tag:
             open_tags.pop()
+            if len(open_tags) < hidden_in:
+                hidden.clear()
         if tag in _RAW_END:
             after = _RAW_END[tag].search(html, end)
             end = after.end() if after else len(html)
             continue
         if tag in VOID_TAGS or attributes.endswith("/"):
             continue
-        _, path, cut, kept = open_tags[-1]
+        _, path, gone, wrapped, kept = open_tags[-1]
         names = _names(attributes)
-        cut = cut or tag in CUT_TAGS or tag == "header" and not kept or tag not in NEVER_CUT and _declared_cut(attributes, kept)
-        open_tags.append((tag, f"{path}>{'.'.join((tag, *names))}", cut, kept or tag in KEPT_TAGS and not cut))
-    if not open_tags[-1][2]:
-        text.append(html[end:])
+        if tag in KEPT_TAGS:
+            wrapped, kept = False, kept or not gone
+        elif tag not in NEVER_CUT:
+            declared = (CUT_NAMES - HEADING_NAMES if kept else CUT_NAMES).intersection(names)
+            wrapped = wrapped or tag in WRAPPING_TAGS or tag == "header" and not kept or not declared.isdisjoint(WRAPPING_NAMES)
+            gone = gone or tag in CUT_TAGS - WRAPPING_TAGS or not declared <= WRAPPING_NAMES
+        # the way to a node is known by its hash, so deep pages take no more memory
+        open_tags.append((tag, f"{xxhash.xxh64_hexdigest(path)}>{'.'.join((tag, *names))}", gone, wrapped, kept))
+    add(html[end:])
     close_block()
     declared = any(kept for _, kept, _ in found)
     return [(path, words) for path, kept, words in found if kept or not declared]
@@ -129,8 +146,19 @@ def _names(attributes: str) -> list[str]:
     return re.sub(r"-*\d+", "", found.lower().replace("_", "-")).split()
 
 
-def _declared_cut(attributes: str, in_article: bool) -> bool:
-    return not (CUT_NAMES - HEADING_NAMES if in_article else CUT_NAMES).isdisjoint(_names(attributes))
+_HEADING = re.compile(r">h[1-6](?:\.[^>]*)?$").search
+
+
+def without_nodes(found: list[Block], cut: list[str]) -> str:
+    """The text of all blocks but those of the nodes ``cut``; a heading stays if what follows it does."""
+    nodes, left, follows = set(cut), [], False
+    for node, words in reversed(found):
+        if node not in nodes or follows and _HEADING(node):
+            left.append(words)
+            follows = True
+        else:
+            follows = False
+    return "\n".join(reversed(left))
 
 
 def site(url: Column) -> Column:
@@ -174,8 +202,9 @@ def main_text(pages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("presentation"), F.sum(F.xxhash64("b.text").cast("decimal(38,0)")).alias("content")))
     low = node_importance(by_node.drop("page").withColumnRenamed("all", "page")).filter(F.col("importance") < LEAST_IMPORTANCE)
     cut = (by_node.join(low, ["site", "node"]).groupBy("page").agg(F.collect_set("node").alias("cut")))
-    left = F.filter("blocks", lambda b: F.col("cut").isNull() | ~F.array_contains("cut", b["node"]))
-    text = F.array_join(F.transform(left, lambda b: b["text"]), "\n")
+    whole = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n")
+    some = F.udf(lambda found, nodes: None if nodes is None else without_nodes(found, nodes), "string")
+    text = F.coalesce(some(F.when(F.col("cut").isNotNull(), F.col("blocks")), F.col("cut")), whole)
     return (parsed.join(cut, "page", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 

@@ -9,7 +9,6 @@ smoothed towards the host's domain, and that towards the whole corpus.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,24 +73,40 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.nda
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def text_evidence(text: Column, model: np.ndarray) -> Column:
-    """Log-likelihood by language, as an array in the model's order; all zero without text."""
+def text_scores(text: str | None, model: np.ndarray) -> np.ndarray:
+    """Log-likelihood of a page's text by language, in the model's order; all zero without text."""
+    found = triples(_MARKUP.sub(" ", text or ""))
+    if not len(found):
+        return np.zeros(len(model))
+    mean = model[:, found].mean(axis=1, dtype=np.float64)
+    return (mean - mean.max()) * min(len(found), WITNESSES)
 
-    def score(value):
-        found = triples(_MARKUP.sub(" ", value or ""))
-        if not len(found):
-            return [0.0] * len(model)
-        mean = model[:, found].mean(axis=1, dtype=np.float64)
-        return ((mean - mean.max()) * min(len(found), WITNESSES)).tolist()
 
-    return F.udf(score, "array<double>")(text)
+def hint_scores(said: str | None, languages: list[str], right: float) -> np.ndarray:
+    """Log-likelihood by language of a hint that may name one of them."""
+    if said not in languages:
+        return np.zeros(len(languages))
+    scores = np.full(len(languages), np.log((1 - right) / max(1, len(languages) - 1)))
+    scores[languages.index(said)] = np.log(right)
+    return scores
 
 
-def _witness(said: Column, languages: list[str], right: float) -> list[Column]:
-    """Log-likelihood by language of a hint that may name one of them."""
-    wrong = (1 - right) / max(1, len(languages) - 1)
-    return [F.when(~F.coalesce(said.isin(languages), F.lit(False)), 0.0)
-            .when(said == lang, float(np.log(right))).otherwise(float(np.log(wrong))) for lang in languages]
+def normalised(scores: np.ndarray) -> np.ndarray:
+    """Probabilities from log-likelihoods."""
+    weights = np.exp(scores - scores.max())
+    return weights / weights.sum()
+
+
+def smoothed_prior(own: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """The prior of a page with the probabilities ``own``, from sums over its whole corpus, domain and host.
+
+    What the page itself says is taken out first, so it doesn't count twice.
+    """
+    prior = np.full(len(own), 1 / len(own))
+    for total in levels:
+        others = np.maximum(total - own, 0)
+        prior = (others + SMOOTHING * prior) / (others.sum() + SMOOTHING)
+    return prior
 
 
 def address_language(url: Column, languages: list[str]) -> Column:
@@ -113,40 +128,34 @@ def page_languages(pages: DataFrame, labelled: DataFrame, rows: int = TRAINING_R
     if not languages:
         return pages.select("page_id", "url", *[F.lit(None).cast(t).alias(c) for c, t in
                                                 (("lang", "string"), ("probability", "double"), ("text_lang", "string"))])
-    order = range(len(languages))
     markup = F.regexp_extract(F.lower("html"), r"<html\b[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1)
-    seen = pages.select("page_id", "url", site(F.col("url")).alias("host"), markup.alias("markup"),
-                        text_evidence(F.col("html"), model).alias("text"))
-    declared = _witness(F.col("markup"), languages, MARKUP_RIGHT)
-    hinted = _witness(address_language(F.col("url"), languages), languages, ADDRESS_RIGHT)
-    evidence = saved(seen.select(
-        "page_id", "url", "host", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1).alias("domain"), "text",
-        *[(F.col("text")[i] + declared[i] + hinted[i]).alias(f"e{i}") for i in order]))
-
-    def shares(scores: list[Column]) -> list[Column]:
-        top = F.greatest(*scores) if len(scores) > 1 else scores[0]
-        weights = [F.exp(s - top) for s in scores]
-        return [w / reduce(Column.__add__, weights) for w in weights]
-
-    def sums(by: list[str], name: str) -> DataFrame:
-        return evidence.groupBy(*by).agg(
-            *[F.sum(share).alias(f"{name}{i}") for i, share in enumerate(shares([F.col(f"e{i}") for i in order]))],
-            F.count("*").alias(f"{name}_pages"))
-
-    def smoothed(name: str, wider: list[Column]) -> list[Column]:
-        return [(F.col(f"{name}{i}") + SMOOTHING * wider[i]) / (F.col(f"{name}_pages") + SMOOTHING) for i in order]
-
-    hosts = sums(["host", "domain"], "h").join(sums(["domain"], "d"), "domain").crossJoin(F.broadcast(sums([], "c")))
-    whole = smoothed("c", [F.lit(1 / len(languages))] * len(languages))
-    priors = hosts.select("host", *[p.alias(f"p{i}") for i, p in enumerate(smoothed("h", smoothed("d", whole)))])
-    posterior = shares([F.col(f"e{i}") + F.log(f"p{i}") for i in order])
-    named = evidence.join(priors, "host").select("page_id", "url", "text", F.array(*posterior).alias("posterior"))
-
-    def best(scores: str) -> Column:
-        return F.array(*map(F.lit, languages))[F.array_position(scores, F.array_max(scores)).cast("int") - 1]
-
-    return named.select("page_id", "url", best("posterior").alias("lang"), F.array_max("posterior").alias("probability"),
-                        best("text").alias("text_lang"))
+
+    def weigh(html: str | None, declared: str | None, hinted: str | None) -> tuple[list[float], list[float], str]:
+        text = text_scores(html, model)
+        scores = text + hint_scores(declared, languages, MARKUP_RIGHT) + hint_scores(hinted, languages, ADDRESS_RIGHT)
+        return scores.tolist(), normalised(scores).tolist(), languages[int(text.argmax())]
+
+    host = site(F.col("url"))
+    weighed = F.udf(weigh, "struct<scores array<double>, shares array<double>, text_lang string>")
+    evidence = saved(pages.select(
+        "page_id", "url", host.alias("host"), F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"),
+        weighed("html", markup, address_language(F.col("url"), languages)).alias("e")))
+
+    def sums(*by: str) -> DataFrame:
+        """The pages' probabilities summed up by position."""
+        each = evidence.select(*by, F.posexplode("e.shares").alias("at", "share")).groupBy(*by, "at").agg(F.sum("share").alias("total"))
+        return each.groupBy(*by).agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "total"))), lambda s: s["total"]).alias("_".join(("sums", *by))))
+
+    corpus = [row[0] for row in sums().collect()]
+
+    def decide(e: dict, domain: list[float], of_host: list[float]) -> tuple[str, float]:
+        prior = smoothed_prior(np.array(e["shares"]), [np.array(level) for level in (*corpus, domain, of_host)])
+        posterior = normalised(np.array(e["scores"]) + np.log(prior))
+        return languages[int(posterior.argmax())], float(posterior.max())
+
+    decided = F.udf(decide, "struct<lang string, probability double>")("e", "sums_domain", "sums_host")
+    return (evidence.join(sums("domain"), "domain").join(sums("host"), "host")
+            .select("page_id", "url", decided.alias("d"), "e.text_lang").select("page_id", "url", "d.lang", "d.probability", "text_lang"))
 
 
 def page_languages_job(spark: SparkSession, root: str) -> DataFrame:
