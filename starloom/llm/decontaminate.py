@@ -13,7 +13,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.links import document_key, saved
@@ -110,6 +110,20 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     return marks.ravel()
 
 
+def rare_seeds(items: DataFrame, seeds: DataFrame, coverage: float) -> DataFrame:
+    """(item_id, seed): seeds of which a document with enough coverage must have one, without each item's most common ones.
+
+    Passages of five words or more that cover a share of an item hold at least a fifth of
+    its covered words as seeds.  So fewer than that can be left out, and nothing is lost.
+    """
+    common = seeds.groupBy("seed").agg(F.count_distinct("item_id").alias("items"))
+    needed = items.select("item_id", "item", F.ceil(coverage * F.size("item") / RUN - 1e-9).alias("needed"))
+    by_rarity = Window.partitionBy("item_id", "item").orderBy(F.desc("items"), "seed")
+    placed = (needed.join(seeds, "item_id").join(common, "seed")
+              .withColumn("left_out", F.sum("places").over(by_rarity.rowsBetween(Window.unboundedPreceding, 0))))
+    return placed.filter(F.col("left_out") >= F.col("needed")).select("item_id", "seed").distinct()
+
+
 PASSAGES = "array<struct<seeds array<long>, words array<long>>>"
 
 
@@ -123,7 +137,7 @@ def shared_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     words = F.udf(lambda text: text_words(text).view(np.int64).tolist(), "array<long>")
     runs = F.udf(lambda w: run_hashes(np.array(w, np.int64).view(np.uint64), RUN).view(np.int64).tolist(), "array<long>")
     items = saved(benchmark.select("item_id", words("text").alias("item")).distinct())
-    seeds = saved(items.select("item_id", F.explode(runs("item")).alias("seed")).distinct())
+    seeds = saved(items.select("item_id", F.explode(runs("item")).alias("seed")).groupBy("item_id", "seed").agg(F.count("*").alias("places")))
     marks = spark.sparkContext.broadcast(seed_filter(seeds.select("seed")))
 
     def passages(text: str | None) -> list[tuple[list[int], list[int]]]:
@@ -141,7 +155,7 @@ def shared_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     found = saved(docs.select("doc", F.udf(passages, PASSAGES)("text").alias("passages"))
                   .filter(F.size("passages") > 0))
     pairs = (found.select("doc", F.explode(F.array_distinct(F.flatten("passages.seeds"))).alias("seed"))
-             .join(seeds, "seed").select("doc", "item_id").distinct())
+             .join(rare_seeds(items, seeds, coverage), "seed").select("doc", "item_id").distinct())
 
     def covered(item: list[int], stretches: list[list[int]]) -> float:
         return sum(size for _, size in greedy_tiles(item, stretches)) / len(item)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.links import document_key
-from starloom.llm.words import mixed
+from starloom.llm.words import mixed, word_numbers
 from starloom.sources.tables import read_table
 
 MIN_WORDS = 24
@@ -34,12 +34,6 @@ REACH = 3
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def word_numbers(words: list[bytes]) -> np.ndarray:
-    """Equal words get equal numbers."""
-    known: dict[bytes, int] = {}
-    return np.fromiter((known.setdefault(word, len(known)) for word in words), np.int32, len(words))
-
-
 def returns(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where phrases stand that occur again later, and after how many words."""
     order = np.argsort(phrases, kind="stable")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.remembered import Remembered
+from starloom.llm.words import run_hashes, word_numbers
 from starloom.sources.tables import read_table
 
 WORD_BREAKS = " \t\n\v\f\r"
@@ -121,16 +122,20 @@ def fertility(model: str) -> Fertility:
 
 def repeated_words(words: list[bytes]) -> int:
     """Words that lie in a five-word window found twice or more in the text."""
-    windows = [words[i:] for i in range(WINDOW)]
-    if len(set(zip(*windows))) == max(0, len(words) - WINDOW + 1):
-        return 0
-    count = Counter(zip(*windows))
-    covered = end = 0
-    for start, window in enumerate(zip(*windows)):
-        if count[window] > 1:
-            covered += start + WINDOW - max(start, end)
-            end = start + WINDOW
-    return covered
+    numbers = word_numbers(words)
+    hashes = run_hashes(numbers.astype(np.uint64), WINDOW)
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    windows = [numbers[i:i + len(hashes)] for i in range(WINDOW)]
+    if not all((w[order[1:][same]] == w[order[:-1][same]]).all() for w in windows):
+        # two unlike windows share a hash, so they are sorted by their words
+        order = np.lexsort(windows)
+        same = np.logical_and.reduce([w[order[1:]] == w[order[:-1]] for w in windows])
+    covered = np.zeros(len(words), bool)
+    for starts in (order[1:][same], order[:-1][same]):
+        for i in range(WINDOW):
+            covered[starts + i] = True
+    return int(covered.sum())
 
 
 def repeated_lines(text: str) -> int:

@@ -18,6 +18,12 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
+def word_numbers(words: list[bytes]) -> np.ndarray:
+    """Equal words get equal numbers, unequal ones never."""
+    known: dict[bytes, int] = {}
+    return np.fromiter((known.setdefault(word, len(known)) for word in words), np.int32, len(words))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = (values ^ (values >> np.uint64(32))) * _ODD

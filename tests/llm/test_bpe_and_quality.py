@@ -4,6 +4,7 @@ import hashlib
 import random
 from array import array
 
+import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -52,3 +53,28 @@ def test_clean_text_passes_in_any_script(spark):
     }
     docs = spark.createDataFrame([(i, t, lang) for i, (k, t) in enumerate(texts.items()) for lang in (k, None)], "doc_id long, text string, lang string")
     assert quality.drop_low_quality(docs, quality.default_model()).count() == 6
+
+
+def test_repeated_words_equal_plain_count(monkeypatch):
+    rnd = random.Random(2)
+    texts = [[b"%d" % rnd.randrange(kinds) for _ in range(rnd.randrange(40))] for kinds in (1, 2, 3, 9) for _ in range(200)]
+
+    def plain(words):
+        windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        return len({i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)})
+
+    assert [quality.repeated_words(words) for words in texts] == [plain(words) for words in texts]
+    # windows whose hashes clash are told apart by their words
+    monkeypatch.setattr(quality, "run_hashes", lambda numbers, length: np.zeros(max(0, len(numbers) - length + 1), np.uint64))
+    assert [quality.repeated_words(words) for words in texts] == [plain(words) for words in texts]
+
+
+def test_long_and_repeated_rows_and_no_rows(spark):
+    long = "some words of a very long text " * 200_000
+    docs = spark.createDataFrame([(1, long, "en"), (1, long, "en"), (2, "x" * 3_000_000, None)], "doc_id long, text string, lang string")
+    found = quality.quality_report(docs, quality.default_model()).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_repeat_words) for r in found) == [(1, 1_400_000, 1_400_000)] * 2 + [(2, 1, 0)]
+    assert quality.quality_report(docs.limit(0), quality.default_model()).collect() == []
+    ids = bpe.token_round_trip(docs, bpe.default_vocabulary()).collect()
+    assert len(ids) == 3 and len({tuple(r) for r in ids}) == 2
+    assert bpe.token_round_trip(docs.limit(0), bpe.default_vocabulary()).collect() == []

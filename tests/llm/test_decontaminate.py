@@ -61,3 +61,25 @@ def test_finds_whole_and_reordered_items_only(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
     assert decontaminate.contamination_report(df, benchmark.limit(0)).count() == 0
     assert decontaminate.contamination_report(df.limit(0), benchmark).count() == 0
+
+
+def test_phrases_of_all_items_pair_nothing_by_themselves(spark):
+    """Items with a long opening in common are found by what is their own, at the least coverage too."""
+    rnd = random.Random(3)
+    words = [f"w{i}" for i in range(5000)]
+    opening = "answer the question below in one word and say why it is so".split()
+    items = [(i, opening[:9] + rnd.choices(words, k=41)) for i in range(60)]
+    docs = [(i, " ".join(opening + rnd.choices(words, k=30))) for i in range(100, 160)]
+    for i, item in items:
+        # exactly four fifths are left, in the shortest passages that count
+        parts = [item[at:at + 5] for at in range(0, 50, 5)]
+        rnd.shuffle(parts)
+        docs.append((i, " x ".join(" ".join(part) for part in parts[:8])))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    found = decontaminate.contamination_report(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(60)]
+    table = spark.createDataFrame([(i, [hash(w) for w in item]) for i, item in items], "item_id long, item array<long>")
+    runs = [(i, hash(tuple(item[at:at + 5])), 1) for i, item in items for at in range(46)]
+    rare = decontaminate.rare_seeds(table, spark.createDataFrame(runs, "item_id long, seed long, places long"), 0.8)
+    assert rare.groupBy("seed").count().filter("count > 1").isEmpty()
+    assert {r["count"] for r in rare.groupBy("item_id").count().collect()} == {46 - 7}
