@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from starloom.session import work_dir
 
-#: Rows of a few numbers each that may be broadcast: some ten megabytes.
-FEW_ROWS = 400_000
-
 #: In groups of up to so many items each is compared with each.
 SMALL_GROUP = 8
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder as Parquet, so later steps don't compute it again."""
+    """``df`` written to the shared checkpoint folder as Parquet, so later steps don't compute it again.
+
+    Spark knows the size of the result, and so sends it whole to the tasks of a join only if it is small.
+    """
     path = work_dir(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -35,16 +35,6 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def join_measured(df: DataFrame, other: DataFrame, on: str, how: str) -> DataFrame:
-    """Join with a saved table, which is sent to all executors only if its rows are few.
-
-    That spares a shuffle of ``df``, whose rows hold texts.  Beyond
-    ``FEW_ROWS`` both sides are shuffled.
-    """
-    few = other.limit(FEW_ROWS + 1).count() <= FEW_ROWS
-    return df.join(F.broadcast(other) if few else other, on, how)
-
-
 def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame],
                   parting: Callable[[Column, Column], Column]) -> DataFrame:
     """Pairs (a, b) of similar items that share a group, enough of them to connect all.
@@ -66,7 +56,7 @@ def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
                        .filter("n > 1"))
         couples = shared.filter("n = 2").select(F.col("least").alias("a"), F.col("last").alias("b"), F.lit(False).alias("open"))
         larger = saved(shared.filter("n > 2").select("group", "n", "least"))
-        together = saved(join_measured(members, larger, "group", "inner"))
+        together = saved(members.join(larger, "group"))
         with_first = together.filter((F.col("n") > SMALL_GROUP) & (F.col("id") != F.col("least")))
         small = together.filter(F.col("n") <= SMALL_GROUP).select("group", "id")
         within = small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "group").filter("a < b")
