@@ -18,6 +18,8 @@ from starloom.session import work_dir
 
 #: In groups of up to so many items each is compared with each.
 SMALL_GROUP = 8
+#: The same from the third round on, when few items are left.
+LATE_SMALL_GROUP = 128
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -35,14 +37,27 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """``pairs`` with the value ``name`` of both sides, as a_<name> and b_<name>."""
+    for side in ("a", "b"):
+        pairs = pairs.join(values.select(F.col("id").alias(side), F.col(name).alias(f"{side}_{name}")), side)
+    return pairs
+
+
 def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame],
-                  parting: Callable[[Column, Column], Column]) -> DataFrame:
+                  parting: Callable[[Column, Column, Column], Column],
+                  sketches: DataFrame | None = None, parting_sketches: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Pairs (a, b) of similar items that share a group, enough of them to connect all.
 
     ``members`` has group and id, each id once per group.  ``contents`` takes a
     table of ids (saved) and returns them with their ``content``.  ``parting``
     compares two contents: null says that they are similar, else it gives keys,
-    as an array of long, of what the second has and the first lacks.
+    as an array of long, of what the second has and the first lacks.  Its third
+    argument says whether the keys are of use; if not, any array will do.
+
+    ``sketches``, if given, has a small ``sketch`` for every id, and
+    ``parting_sketches`` compares two of them in the same way.  Contents are
+    then fetched and compared only where the sketches don't settle it.
 
     In small groups all pairs are compared.  Members of larger ones are
     compared with the first; those unlike it form new groups by the keys
@@ -52,25 +67,34 @@ def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
     known = None
     links = []
     while True:
+        small_group = SMALL_GROUP if len(links) < 2 else LATE_SMALL_GROUP
         shared = saved(members.groupBy("group").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.max("id").alias("last"))
                        .filter("n > 1"))
         couples = shared.filter("n = 2").select(F.col("least").alias("a"), F.col("last").alias("b"), F.lit(False).alias("open"))
         larger = saved(shared.filter("n > 2").select("group", "n", "least"))
         together = saved(members.join(larger, "group"))
-        with_first = together.filter((F.col("n") > SMALL_GROUP) & (F.col("id") != F.col("least")))
-        small = together.filter(F.col("n") <= SMALL_GROUP).select("group", "id")
+        with_first = together.filter((F.col("n") > small_group) & (F.col("id") != F.col("least")))
+        small = together.filter(F.col("n") <= small_group).select("group", "id")
         within = small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "group").filter("a < b")
         pairs = saved(
             couples.union(with_first.select("least", "id", F.lit(True))).union(within.select("a", "b", F.lit(False)))
             .groupBy("a", "b").agg(F.max("open").alias("open")))
+        if sketches is None:
+            likely, unlikely = pairs, None
+        else:
+            tested = saved(with_both(pairs, sketches, "sketch").withColumn("keys", parting_sketches(F.col("a_sketch"), F.col("b_sketch")))
+                           .filter("open OR keys IS NULL").select("a", "b", "open", "keys"))
+            likely, unlikely = tested.filter("keys IS NULL").drop("keys"), tested.filter("keys IS NOT NULL")
         if known is None:
-            known = saved(contents(saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
-        left = known.select(F.col("id").alias("a"), F.col("content").alias("content_a"))
-        right = known.select(F.col("id").alias("b"), F.col("content").alias("content_b"))
-        compared = saved(pairs.join(left, "a").join(right, "b")
-                         .select("a", "b", "open", parting(F.col("content_a"), F.col("content_b")).alias("keys")))
+            met = likely if unlikely is None else likely.select("a", "b").union(unlikely.select("a", "b"))
+            known = saved(contents(saved(met.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
+        compared = saved(with_both(likely, known, "content")
+                         .select("a", "b", "open", parting(F.col("a_content"), F.col("b_content"), F.col("open")).alias("keys")))
         links.append(compared.filter("keys IS NULL").select("a", "b"))
-        unlike = compared.filter("open AND keys IS NOT NULL").select("a", F.col("b").alias("id"), F.explode("keys").alias("key"))
+        unlike = compared.filter("open AND keys IS NOT NULL")
+        if unlikely is not None:
+            unlike = unlike.union(unlikely)
+        unlike = unlike.select("a", F.col("b").alias("id"), F.explode("keys").alias("key"))
         if unlike.isEmpty():
             return reduce(DataFrame.union, links)
         members = unlike.select(F.xxhash64("a", "key").alias("group"), "id")
