@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from starloom.session import work_dir
 
-#: In groups of up to so many items each is compared with each.
+#: In groups of up to so many items each is compared with each: in the first
+#: round, and at most.  It grows fourfold each round, as fewer items are left.
 SMALL_GROUP = 8
-#: The same from the third round on, when few items are left.
-LATE_SMALL_GROUP = 128
+LARGEST_SMALL_GROUP = 1024
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
     known = None
     links = []
     while True:
-        small_group = SMALL_GROUP if len(links) < 2 else LATE_SMALL_GROUP
+        small_group = min(SMALL_GROUP * 4 ** len(links), LARGEST_SMALL_GROUP)
         shared = saved(members.groupBy("group").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.max("id").alias("last"))
                        .filter("n > 1"))
         couples = shared.filter("n = 2").select(F.col("least").alias("a"), F.col("last").alias("b"), F.lit(False).alias("open"))
