@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import millis_to_timestamp
+from starloom.operators.loads import replace_table
 from starloom.plans.music import known_user_plays, plays
-from starloom.session import ensure_utc
+from starloom.session import ensure_utc, work_dir
 from starloom.sources.tables import read_table
 
 
@@ -59,20 +60,26 @@ def page_funnel(log: DataFrame, pages: Sequence[str] = UPGRADE_PAGES) -> DataFra
 def songs_played_together(log: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` songs that share most sessions with each song; ties by name, then artist.
 
-    Pairs are counted by hashes of song and artist; names are looked up for the counted pairs.
+    Songs are numbered in the order of their names, so pairs are counted and ranked by
+    numbers alone.  There are far more pairs than plays, and more than Spark expects when it plans;
+    the left joins keep it from sending them whole to every task.
     """
+    spark = log.sparkSession
     heard = plays(log).filter("song IS NOT NULL AND artist IS NOT NULL").select("userId", "sessionId", "song", "artist")
-    coded = heard.select("userId", "sessionId", F.xxhash64("song", "artist").alias("id"))
-    sessions = coded.groupBy("userId", "sessionId").agg(F.collect_set("id").alias("ids"))
-    pairs = (sessions.select("ids", F.explode("ids").alias("id")).select("id", F.explode("ids").alias("other"))
-             .groupBy("id", "other").agg(F.count("*").alias("shared")))
-    names = heard.select("song", "artist").distinct().select(F.xxhash64("song", "artist").alias("id"), "song", "artist")
-    # a song shares all of its sessions with itself
-    own = pairs.filter("id = other").select("id", F.col("shared").alias("sessions")).join(names, "id")
-    others = names.select(F.col("id").alias("other"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
-    best = Window.partitionBy("id").orderBy(F.desc("shared"), "other_song", "other_artist")
-    ranked = pairs.filter("id != other").join(others, "other").withColumn("position", F.row_number().over(best)).filter(F.col("position") <= count)
-    return ranked.join(own, "id").select("song", "artist", "position", "other_song", "other_artist", "shared", "sessions")
+    by_name = heard.distinct().groupBy("song", "artist").agg(F.count("*").alias("sessions")).orderBy("song", "artist")
+    path = work_dir(spark, "songs_in_order")
+    replace_table(by_name.select(F.monotonically_increasing_id().alias("id"), "*"), path)
+    songs = spark.read.parquet(path)
+    sessions = heard.join(songs, ["song", "artist"], "left").groupBy("userId", "sessionId").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    counted = (sessions.select("ids", F.posexplode("ids").alias("at", "a"))
+               .select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
+               .groupBy("a", "b").agg(F.count("*").alias("shared")))
+    pairs = counted.select("shared", F.inline(F.array(*[F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x, y in ("ab", "ba")])))
+    best = Window.partitionBy("id").orderBy(F.desc("shared"), "other")
+    ranked = pairs.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= count)
+    others = songs.select(F.col("id").alias("other"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
+    return ranked.join(songs, "id", "left").join(others, "other", "left").select(
+        "song", "artist", "position", "other_song", "other_artist", "shared", "sessions")
 
 
 def listener_retention_job(spark: SparkSession, root: str) -> DataFrame:

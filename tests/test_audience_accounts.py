@@ -62,3 +62,17 @@ def test_history_of_records(spark, tmp_path):
         assert sorted((r["customer_id"], r["version"], r["email"], r["from_change"], r["to_change"], r["is_current"]) for r in found.collect()) == [
             (1, 1, "a", None, 4, False), (1, 2, "b", 4, 7, False), (1, 3, "a", 7, None, True),
             (2, 1, None, None, 6, False), (2, 2, "", 6, None, True), (3, 1, None, 8, None, True)]
+
+
+def test_song_pairs_are_not_sent_whole(spark, tmp_path):
+    """Pairs far outnumber plays, so no join may gather them to send them to every task."""
+    _log(spark, [("1", 1, "NextSong")]).write.parquet(f"{tmp_path}/log")
+    plan = audience.songs_played_together(spark.read.parquet(f"{tmp_path}/log"))._jdf.queryExecution().executedPlan().toString()
+    sent = None
+    for line in plan.splitlines():
+        depth = line.find("- ")
+        if sent is not None and depth <= sent:
+            sent = None
+        if "BroadcastExchange" in line:
+            sent = depth if sent is None else sent
+        assert sent is None or "Generate" not in line, plan
