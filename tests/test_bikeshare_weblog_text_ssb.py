@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,14 @@ def test_multi_word_names(spark, sf0001, tmp_path):
     assert found["Ann Lee"] == (1, 2) and found["Anna Maria Lee"] == (1, 1)
     again = text.count_proper_nouns(tagged)
     assert again.exceptAll(text.proper_noun_counts(docs)).isEmpty()
+
+
+#: Made-up text of 60,000 words; work for each pair of its words would take minutes.
+LONG_TEXT = "we met Anna Berg there. " * 12_000
+
+
+def test_proper_nouns_of_a_long_text(spark):
+    start = time.monotonic()
+    found = text.proper_noun_counts(spark.createDataFrame([(1, LONG_TEXT), (2, None), (3, "- Hello Bo")], "doc_id long, text string")).collect()
+    assert {r["token"]: r["count"] for r in found} == {"Anna": 12_000, "Berg": 12_000, "Bo": 1}
+    assert time.monotonic() - start < 20
