@@ -188,3 +188,11 @@ def test_proper_nouns_of_a_long_text(spark):
     found = text.proper_noun_counts(spark.createDataFrame([(1, LONG_TEXT), (2, None), (3, "- Hello Bo")], "doc_id long, text string")).collect()
     assert {r["token"]: r["count"] for r in found} == {"Anna": 12_000, "Berg": 12_000, "Bo": 1}
     assert time.monotonic() - start < 20
+
+
+def test_names_in_a_long_text(spark):
+    start = time.monotonic()
+    tagged = text.tag_words(spark.createDataFrame([(1, LONG_TEXT), (2, "So Anna Berg, Bo Ek")], "doc_id long, text string"))
+    found = {tuple(r) for r in text.multi_word_names(tagged).collect()}
+    assert found == {("Anna Berg", 2, 12_001), ("Bo Ek", 1, 1)}
+    assert time.monotonic() - start < 20
