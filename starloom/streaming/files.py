@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.loads import last_per_key, merge_ranges
+from starloom.operators.loads import KEY_RANGE, last_per_key, merge_ranges
 
 
 def read_files(spark: SparkSession, landing: str, schema: str, file_format: str = "parquet",
@@ -33,13 +33,18 @@ def run_available(stream: DataFrame, write: Callable[[DataFrame], None], checkpo
     query.awaitTermination()
 
 
-def merge_latest(path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str], key_range: Column) -> DataFrame:
+def merge_latest(path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str], key_range: Column,
+                 gathered: bool = False) -> DataFrame:
     """Merge a batch into the table at ``path``, which keeps the row with the greatest ``order`` for each key.
 
-    Repeated, late and reordered batches all lead to the same table.
+    Repeated, late and reordered batches all lead to the same table.  The batch may hold a key
+    several times.  ``gathered`` is as for :func:`merge_ranges`.
     """
     def latest(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
         both = rows if stored is None else stored.unionByName(rows)
-        return last_per_key(both, keys, [F.col(c) for c in order])
+        if not gathered:
+            return last_per_key(both, keys, [F.col(c) for c in order])
+        by_range = both.withColumn(KEY_RANGE, key_range).repartition(KEY_RANGE)
+        return last_per_key(by_range, [KEY_RANGE, *keys], [F.col(c) for c in order]).drop(KEY_RANGE)
 
-    return merge_ranges(batch.sparkSession, path, batch, latest, key_range)
+    return merge_ranges(batch.sparkSession, path, batch, latest, key_range, gathered)

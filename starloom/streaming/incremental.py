@@ -49,15 +49,14 @@ def best_songs(song_data: DataFrame) -> DataFrame:
 
 
 def batch_plays(batch: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row per play key in a batch, with its song match."""
+    """The plays of a batch with their song matches; a play may come several times."""
     plays = batch.filter(F.col("page") == "NextSong").select(*PLAY_KEY, *[c for c in PLAY_ORDER if c not in PLAY_KEY])
-    latest = last_per_key(plays, PLAY_KEY, [F.col(c) for c in PLAY_ORDER])
     cond = (
-        (latest["song"] == songs["title"])
-        & (latest["artist"] == songs["artist_name"])
-        & (latest["length"] == songs["duration"])
+        (plays["song"] == songs["title"])
+        & (plays["artist"] == songs["artist_name"])
+        & (plays["length"] == songs["duration"])
     )
-    return latest.join(songs, cond, "left").select(*latest.columns, "song_id", "artist_id")
+    return plays.join(songs, cond, "left").select(*plays.columns, "song_id", "artist_id")
 
 
 def batch_users(batch: DataFrame) -> DataFrame:
@@ -72,18 +71,17 @@ USERS_PER_RANGE = 100_000
 
 
 def merge_batch(batch: DataFrame, songs: DataFrame, out: str) -> None:
-    """Merge one micro-batch into the songplays and users tables under ``out``."""
-    batch.persist()
-    try:
-        if batch.isEmpty():
-            return
-        merge_latest(f"{out}/songplays", batch_plays(batch, songs), PLAY_KEY, PLAY_ORDER,
-                     number_range("sessionId", SESSIONS_PER_RANGE))
-        numbered = F.coalesce(id_as_number("userId"), F.lit(0)).alias("number")
-        merge_latest(f"{out}/users", batch_users(batch).select("*", numbered), ["userId"], USER_ORDER,
-                     number_range("number", USERS_PER_RANGE))
-    finally:
-        batch.unpersist()
+    """Merge one micro-batch into the songplays and users tables under ``out``.
+
+    Each step reads the columns that it needs from the batch's files; no copy of the batch is kept.
+    """
+    if batch.isEmpty():
+        return
+    merge_latest(f"{out}/songplays", batch_plays(batch, songs), PLAY_KEY, PLAY_ORDER,
+                 number_range("sessionId", SESSIONS_PER_RANGE), gathered=True)
+    numbered = F.coalesce(id_as_number("userId"), F.lit(0)).alias("number")
+    merge_latest(f"{out}/users", batch_users(batch).select("*", numbered), ["userId"], USER_ORDER,
+                 number_range("number", USERS_PER_RANGE))
 
 
 def refresh(

@@ -57,3 +57,14 @@ def test_newest_trip_of_a_bike_wins_in_any_order(spark, tmp_path):
         positions.refresh_positions(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     found = positions.positions(spark, f"{tmp_path}/out").orderBy("bikeid").collect()
     assert [(r["bikeid"], r["trip_id"], r["station_id"]) for r in found] == [(1, 5, 50), (3, 8, 80), (2000, 7, 70)]
+
+
+def test_plays_of_a_batch_are_reduced_only_where_they_are_merged(spark, tmp_path):
+    songs = spark.createDataFrame([("Song", None, 200.0, "s", "a")], "title string, artist_name string, duration double, song_id string, artist_id string")
+    # made-up: one play three times in a batch, with different times and levels
+    batch = _frame(spark, [("7", 1, 1, 1000, "free", "d1"), ("7", 1, 1, 3000, "paid", "d2"), ("7", 1, 1, 2000, "free", "d3"), ("7", 20_001, 1, 5, "free", "d3")])
+    assert "max_by" not in incremental.batch_plays(batch, songs)._jdf.queryExecution().optimizedPlan().toString()
+    for _ in range(2):
+        incremental.merge_batch(batch, songs, str(tmp_path))
+        found = sorted((r.session_id, r.level) for r in incremental.songplays(spark, str(tmp_path)).collect())
+        assert found == [(1, "paid"), (20_001, "free")]
