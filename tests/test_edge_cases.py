@@ -11,7 +11,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.loads import write_partitioned
+from starloom.operators.loads import write_folders, write_partitioned
 from starloom.functions import time as T
 from starloom.operators.keys import dense_ids
 from starloom.operators.joins import strict_lookup
@@ -202,3 +202,13 @@ def test_jobs_run_on_empty_tables(spark, sf001, tmp_path):
     for job in (bikeshare.trips_monthly_load_job, bikeshare.trips_backfill_job, rentals.rewards_report_job,
                 rentals.avg_payment_by_title_in_range_job, rentals.rental_suggestions_job):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_small_folders_are_dealt_over_all_tasks(spark, tmp_path):
+    rows = spark.range(120).select((F.col("id") % 3).alias("year"), (F.col("id") % 40).alias("artist"), "id")
+    for _ in range(2):
+        write_folders(rows, f"{tmp_path}/songs", ["year", "artist"])
+    files = [p for p in (tmp_path / "songs").rglob("*.parquet")]
+    assert len(files) == len({p.parent for p in files}) == 120
+    assert len({p.name.split("-")[1] for p in files}) == 8
+    assert spark.read.parquet(f"{tmp_path}/songs").count() == 120
