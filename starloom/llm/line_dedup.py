@@ -4,8 +4,8 @@ Lines are compared by their words in lower case; white space and punctuation
 marks only part words.  Equal ones are found whatever their length.  The longest words
 of a line are the rarest as a rule, and a few changed words seldom touch all of
 them.  So lines are grouped by each two neighbours among their longest words, in order of length.
-Lines of a group that have half of these words in common are compared word by word, and those
-with an edit similarity of 0.8 or more are linked.  Of all lines that are
+Lines of a group are compared word by word, unless their lengths or longest words already rule
+out an edit similarity of 0.8; those that reach it are linked.  Of all lines that are
 equal or connected by links, the one in the document with the least id stays.
 
 All work is done by SQL functions.
@@ -50,7 +50,7 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def sketched(lines: DataFrame) -> DataFrame:
-    """(id, place, sketch) of every line: a hash of its words, where it stands, and hashes of its longest words.
+    """(id, place, sketch) of every line: a hash of its words, where it stands, their number and hashes of the longest.
 
     The id of a line of punctuation marks only is a hash of its text.  Lines
     of few words have no sketch.
@@ -63,22 +63,36 @@ def sketched(lines: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "doc", "at").alias("place")
     split = lines.select(place, "line", split_words(F.col("line")).alias("words"))
     longest = F.slice(F.sort_array(F.array_distinct(F.transform("words", ranked))), 1, LONGEST_WORDS)
+    sketch = F.struct(F.size("words").alias("length"), F.transform(longest, lambda w: w.bitwiseAND(0x7FFFFFFF).cast("int")).alias("longest"))
     return split.select(
         F.when(F.size("words") == 0, F.xxhash64("line")).otherwise(F.xxhash64("words")).alias("id"), "place",
-        F.when(F.size("words") >= MIN_WORDS, F.transform(longest, lambda w: w.bitwiseAND(0x7FFFFFFF).cast("int"))).alias("sketch"))
+        F.when(F.size("words") >= MIN_WORDS, sketch).alias("sketch"))
 
 
-def group_keys(sketch: Column) -> Column:
+def group_keys(longest: Column) -> Column:
     """A key for each two neighbours among the longest words."""
-    pairs = F.greatest(F.size(sketch) - 1, F.lit(1))
-    return F.array_distinct(F.zip_with(F.slice(sketch, 1, pairs), F.slice(sketch, 2, pairs), lambda a, b: F.xxhash64(a, b)))
+    pairs = F.greatest(F.size(longest) - 1, F.lit(1))
+    return F.array_distinct(F.zip_with(F.slice(longest, 1, pairs), F.slice(longest, 2, pairs), lambda a, b: F.xxhash64(a, b)))
 
 
-def parting_sketches(a: Column, b: Column) -> Column:
-    """Null if half of the longest words are the same, else keys of those that only ``b`` has."""
-    shared = F.size(F.array_intersect(a, b))
-    own = F.slice(F.array_except(b, a), 1, FURTHER_KEYS)
-    return F.when(2 * shared < F.least(F.size(a), F.size(b)) - 1, own.cast("array<long>"))
+def changes_allowed(a: Column, b: Column) -> Column:
+    """How many words may differ between similar lines of ``a`` and ``b`` words."""
+    return F.floor((1 - SIMILARITY + 1e-9) * F.greatest(a, b)).cast("int")
+
+
+def parting_sketches(a: Column, b: Column, wanted: Column) -> Column:
+    """Null if the lines may be similar, else keys of the longest words that only ``b`` has.
+
+    Each changed word alters the length by one at most, and takes at most one
+    of the longest words from those in common.  Where keys are ``wanted``, lines
+    with half of these words in common are left to :func:`parting_words`, which has more words to choose from.
+    """
+    shared = F.size(F.array_intersect(a["longest"], b["longest"]))
+    fewest = F.least(F.size(a["longest"]), F.size(b["longest"]))
+    allowed = changes_allowed(a["length"], b["length"])
+    unlike = (F.abs(a["length"] - b["length"]) > allowed) | (shared < fewest - allowed)
+    own = F.slice(F.array_except(b["longest"], a["longest"]), 1, FURTHER_KEYS)
+    return F.when(unlike & (~wanted | (2 * shared < fewest - 1)), own.cast("array<long>"))
 
 
 def word_codes(line: Column) -> Column:
@@ -92,8 +106,7 @@ def word_codes(line: Column) -> Column:
 
 def similar_words(a: Column, b: Column) -> Column:
     """Whether at most a fifth of the longer line's words must change to give the other."""
-    allowed = F.floor((1 - SIMILARITY + 1e-9) * F.greatest(F.length(a), F.length(b))).cast("int")
-    return F.call_function("levenshtein", a, b, allowed) >= 0
+    return F.call_function("levenshtein", a, b, changes_allowed(F.length(a), F.length(b))) >= 0
 
 
 def parting_words(a: Column, b: Column, wanted: Column) -> Column:
@@ -124,7 +137,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                       .select("id", "place.doc", "place.at"))
         return lines.join(first, ["doc", "at"]).select("id", word_codes(F.col("line")).alias("content"))
 
-    members = sketches.select("id", F.explode(group_keys(F.col("sketch"))).alias("group"))
+    members = sketches.select("id", F.explode(group_keys(F.col("sketch.longest"))).alias("group"))
     links = similar_links(members, contents, parting_words, sketches, parting_sketches)
     named = places.join(saved(connected_groups(links)), "id", "left").select(F.coalesce("group", "id").alias("group"), "place")
     several = saved(named.groupBy("group").count().filter("count > 1").select("group"))

@@ -46,7 +46,7 @@ def with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
 
 def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame],
                   parting: Callable[[Column, Column, Column], Column],
-                  sketches: DataFrame | None = None, parting_sketches: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                  sketches: DataFrame | None = None, parting_sketches: Callable[[Column, Column, Column], Column] | None = None) -> DataFrame:
     """Pairs (a, b) of similar items that share a group, enough of them to connect all.
 
     ``members`` has group and id, each id once per group.  ``contents`` takes a
@@ -82,7 +82,7 @@ def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
         if sketches is None:
             likely, unlikely = pairs, None
         else:
-            tested = saved(with_both(pairs, sketches, "sketch").withColumn("keys", parting_sketches(F.col("a_sketch"), F.col("b_sketch")))
+            tested = saved(with_both(pairs, sketches, "sketch").withColumn("keys", parting_sketches(F.col("a_sketch"), F.col("b_sketch"), F.col("open")))
                            .filter("open OR keys IS NULL").select("a", "b", "open", "keys"))
             likely, unlikely = tested.filter("keys IS NULL").drop("keys"), tested.filter("keys IS NOT NULL")
         if known is None:

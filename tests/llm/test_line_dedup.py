@@ -94,3 +94,12 @@ def test_links_behind_common_words(spark):
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), count="n").filter("n > 0")
     found = {r.doc_id for r in got.collect()}
     assert all(i % 2 for i in found) and len(found) >= 297
+
+
+def test_similar_lines_with_other_longest_words(spark):
+    common = [f"w{i:02}" for i in range(52)]
+    longest = [c * (20 - i) for i, c in enumerate("abcdefgh")]
+    line, changed = [*common, *longest], [*common, *longest[:2], *"uvwxyz"]  # 6 of 60 words differ, all among the longest
+    df = spark.createDataFrame([(1, " ".join(line)), (2, " ".join(changed))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert got == {1: " ".join(line), 2: ""}
