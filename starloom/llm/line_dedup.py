@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.links import connected_groups, document_key, saved, similar_links
+from starloom.llm.links import changes_allowed, connected_groups, document_key, few_changes, saved, similar_links
 from starloom.sources.tables import read_table
 
 #: Shorter lines have no near copies: one changed word is more than a fifth.
@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 LONGEST_WORDS = 8
 #: Keys by which a line that is unlike the first of a large group looks for others.
 FURTHER_KEYS = 3
+#: Numbers of 64 bits that mark the words of a line.
+MARKS = 4
 
 
 def split_words(line: Column) -> Column:
@@ -75,11 +77,6 @@ def group_keys(longest: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(longest, 1, pairs), F.slice(longest, 2, pairs), lambda a, b: F.xxhash64(a, b)))
 
 
-def changes_allowed(a: Column, b: Column) -> Column:
-    """How many words may differ between similar lines of ``a`` and ``b`` words."""
-    return F.floor((1 - SIMILARITY + 1e-9) * F.greatest(a, b)).cast("int")
-
-
 def parting_sketches(a: Column, b: Column, wanted: Column) -> Column:
     """Null if the lines may be similar, else keys of the longest words that only ``b`` has.
 
@@ -89,7 +86,7 @@ def parting_sketches(a: Column, b: Column, wanted: Column) -> Column:
     """
     shared = F.size(F.array_intersect(a["longest"], b["longest"]))
     fewest = F.least(F.size(a["longest"]), F.size(b["longest"]))
-    allowed = changes_allowed(a["length"], b["length"])
+    allowed = changes_allowed(a["length"], b["length"], SIMILARITY)
     unlike = (F.abs(a["length"] - b["length"]) > allowed) | (shared < fewest - allowed)
     own = F.slice(F.array_except(b["longest"], a["longest"]), 1, FURTHER_KEYS)
     return F.when(unlike & (~wanted | (2 * shared < fewest - 1)), own.cast("array<long>"))
@@ -104,9 +101,18 @@ def word_codes(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
+def word_marks(codes: Column) -> Column:
+    """The number of words, and one bit for each remainder of their codes: whether an odd number of words has it."""
+    def bits(part: int) -> Column:
+        own = F.filter(F.transform(F.split(codes, ""), lambda c: F.pmod(F.ascii(c), F.lit(64 * MARKS))), lambda c: F.floor(c / 64) == part)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda all_, c: all_.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), c % 64)))
+
+    return F.struct(F.length(codes).alias("length"), F.array(*[bits(part) for part in range(MARKS)]).alias("bits"))
+
+
 def similar_words(a: Column, b: Column) -> Column:
     """Whether at most a fifth of the longer line's words must change to give the other."""
-    return F.call_function("levenshtein", a, b, changes_allowed(F.length(a), F.length(b))) >= 0
+    return F.call_function("levenshtein", a, b, changes_allowed(F.length(a), F.length(b), SIMILARITY)) >= 0
 
 
 def parting_words(a: Column, b: Column, wanted: Column) -> Column:
@@ -138,7 +144,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return lines.join(first, ["doc", "at"]).select("id", word_codes(F.col("line")).alias("content"))
 
     members = sketches.select("id", F.explode(group_keys(F.col("sketch.longest"))).alias("group"))
-    links = similar_links(members, contents, parting_words, sketches, parting_sketches)
+    links = similar_links(members, contents, parting_words, lambda a, b: few_changes(a, b, MARKS, SIMILARITY), word_marks,
+                          sketches, parting_sketches)
     named = places.join(saved(connected_groups(links)), "id", "left").select(F.coalesce("group", "id").alias("group"), "place")
     several = saved(named.groupBy("group").count().filter("count > 1").select("group"))
     repeated = saved(named.join(several, "group", "left_semi"))

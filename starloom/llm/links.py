@@ -4,6 +4,8 @@ Similar items are looked for within groups that share a key.  A group may hold
 a large part of all items, so its pairs are never all made: each member is
 compared with the group's first one, and what matches it is connected through
 it.  Members that don't match are split into new groups by what parts them from it.
+In the end, members that are still unconnected are held against each other by
+small marks of their words, which rule out nearly all unlike pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from starloom.session import work_dir
 #: round, and at most.  It grows fourfold each round, as fewer items are left.
 SMALL_GROUP = 8
 LARGEST_SMALL_GROUP = 1024
+#: Members of a large group that meet as many others in one task.
+BLOCK = 500
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -45,8 +49,9 @@ def with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
 
 
 def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame],
-                  parting: Callable[[Column, Column, Column], Column],
-                  sketches: DataFrame | None = None, parting_sketches: Callable[[Column, Column, Column], Column] | None = None) -> DataFrame:
+                  parting: Callable[[Column, Column, Column], Column], may_match: Callable[[Column, Column], Column],
+                  marks: Callable[[Column], Column], sketches: DataFrame | None = None,
+                  parting_sketches: Callable[[Column, Column, Column], Column] | None = None) -> DataFrame:
     """Pairs (a, b) of similar items that share a group, enough of them to connect all.
 
     ``members`` has group and id, each id once per group.  ``contents`` takes a
@@ -54,6 +59,8 @@ def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
     compares two contents: null says that they are similar, else it gives keys,
     as an array of long, of what the second has and the first lacks.  Its third
     argument says whether the keys are of use; if not, any array will do.
+    ``marks`` makes something small of a content, and ``may_match`` tells from
+    two of these whether the contents can be similar.
 
     ``sketches``, if given, has a small ``sketch`` for every id, and
     ``parting_sketches`` compares two of them in the same way.  Contents are
@@ -63,8 +70,9 @@ def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
     compared with the first; those unlike it form new groups by the keys
     of what parts them from it, until none is left.  So what a large group has
     in common, such as a passage found everywhere, doesn't hide who else is alike.
+    That connects most of them; :func:`links_between_parts` finds what it missed.
     """
-    known = None
+    known = large = None
     links = []
     while True:
         small_group = min(SMALL_GROUP * 4 ** len(links), LARGEST_SMALL_GROUP)
@@ -88,6 +96,7 @@ def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
         if known is None:
             met = likely if unlikely is None else likely.select("a", "b").union(unlikely.select("a", "b"))
             known = saved(contents(saved(met.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
+            large = together.filter(F.col("n") > small_group).select("group", "id")
         compared = saved(with_both(likely, known, "content")
                          .select("a", "b", "open", parting(F.col("a_content"), F.col("b_content"), F.col("open")).alias("keys")))
         links.append(compared.filter("keys IS NULL").select("a", "b"))
@@ -96,9 +105,60 @@ def similar_links(members: DataFrame, contents: Callable[[DataFrame], DataFrame]
             unlike = unlike.union(unlikely)
         unlike = unlike.select("a", F.col("b").alias("id"), F.explode("keys").alias("key"))
         if unlike.isEmpty():
-            return reduce(DataFrame.union, links)
+            break
         members = unlike.select(F.xxhash64("a", "key").alias("group"), "id")
 
+    found = reduce(DataFrame.union, links)
+    if large.isEmpty():
+        return found
+    parts = saved(connected_groups(found).withColumnRenamed("group", "part"))
+    pairs = saved(links_between_parts(large, parts, known, may_match, marks))
+    missed = with_both(pairs, known, "content").filter(parting(F.col("a_content"), F.col("b_content"), F.lit(False)).isNull())
+    return parts.select(F.col("part").alias("a"), F.col("id").alias("b")).union(missed.select("a", "b"))
+
+
+def links_between_parts(members: DataFrame, parts: DataFrame, known: DataFrame,
+                        may_match: Callable[[Column, Column], Column], marks: Callable[[Column], Column]) -> DataFrame:
+    """Pairs (a, b) that share a group, may be similar and aren't connected: ``parts`` has the ``part`` of every connected id.
+
+    No pair of a group is left out.  Its members are dealt into blocks, and each
+    two blocks meet in a task of their own, so no task holds a whole group.
+    """
+    placed = saved(members.join(parts, "id", "left").select("group", "id", F.coalesce("part", "id").alias("part")))
+    apart = (placed.groupBy("group").agg(F.min("part").alias("least"), F.max("part").alias("last"), F.count("*").alias("n"), F.bit_xor("id").alias("ids"))
+             .filter("least != last")
+             .groupBy("least", "last", "n", "ids").agg(F.min("group").alias("group")))  # groups of the same members count once
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    open_members = placed.join(apart.select("group", blocks.alias("blocks")), "group")
+    open_members = saved(open_members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+    marked = saved(known.join(open_members.select("id").distinct(), "id", "left_semi").select("id", marks(F.col("content")).alias("marks")))
+    dealt = open_members.join(marked, "id")
+    item = F.struct("id", "part", "marks")
+    rows = dealt.select("group", F.col("block").alias("row"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("column"), item.alias("a"))
+    columns = dealt.select("group", F.explode(F.sequence(F.lit(0), "block")).alias("row"), F.col("block").alias("column"), item.alias("b"))
+    a, b = F.col("a"), F.col("b")
+    # few bytes make many pairs: with a fixed number of partitions, Spark doesn't put them together by size
+    tasks, meeting = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["group", "row", "column"]
+    met = rows.repartition(tasks, *meeting).join(columns.repartition(tasks, *meeting), meeting).filter(
+        (a["part"] != b["part"]) & ((F.col("row") < F.col("column")) | (a["id"] < b["id"])) & may_match(a["marks"], b["marks"]))
+    return met.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
+def few_changes(a: Column, b: Column, size: int, similarity: float) -> Column:
+    """Whether two items can reach an edit similarity, by their marks.
+
+    Marks have the ``length`` in words and ``bits``, ``size`` numbers of 64
+    bits each.  Every word flips one bit, so a changed word alters two at most.
+    """
+    flipped = reduce(Column.__add__, [F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(size)])
+    allowed = changes_allowed(a["length"], b["length"], similarity)
+    return (F.abs(a["length"] - b["length"]) <= allowed) & (flipped <= 2 * allowed)
+
+
+def changes_allowed(a: Column, b: Column, similarity: float) -> Column:
+    """How many words may differ between similar items of ``a`` and ``b`` words."""
+    return F.floor((1 - similarity + 1e-9) * F.greatest(a, b)).cast("int")
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """The connected group of every linked item: (id, group), named by its least id.

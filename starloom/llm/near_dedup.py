@@ -10,6 +10,7 @@ compared by an alignment in a band round the diagonal: each with each in small
 groups, and with the first one in larger groups.  Where many documents have a
 passage in common, those unlike the first are grouped anew by runs that it
 lacks, so near copies find each other however common their passages are.
+Members of a group that no chain of copies connects by then are all held against each other.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.links import connected_groups, document_key, saved, similar_links
+from starloom.llm.links import changes_allowed, connected_groups, document_key, few_changes, saved, similar_links
 from starloom.llm.words import mixed, run_hashes, word_hashes
 from starloom.sources.tables import read_table
 
@@ -30,6 +31,9 @@ SKETCHES = 12
 ORDERED = 2
 #: Keys by which a document that is unlike the first of a large group looks for others.
 FURTHER_KEYS = 3
+#: Numbers of 64 bits that mark the words of a text: coarse marks, which settle most pairs, and fine ones.
+COARSE_MARKS = 8
+FINE_MARKS = 32
 
 
 def sketches(text: str | None) -> list[int]:
@@ -147,6 +151,18 @@ def packed_words(text: Column) -> Column:
     return F.udf(lambda value: word_hashes((value or "").split()).astype(np.uint32).tobytes(), "binary")(text)
 
 
+def word_marks(words: bytes, size: int) -> list[int]:
+    """One bit for each remainder of the word hashes: whether an odd number of words has it."""
+    counts = np.bincount(np.frombuffer(words, np.uint32) % (64 * size), minlength=64 * size)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
+
+
+def may_match(a: Column, b: Column) -> Column:
+    """Whether the marks of two texts leave open that they are similar."""
+    flipped = F.aggregate(F.zip_with(a["fine"], b["fine"], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
+    return few_changes(a, b, COARSE_MARKS, SIMILARITY) & (flipped <= 2 * changes_allowed(a["length"], b["length"], SIMILARITY))
+
+
 def _text_id(docs: DataFrame) -> Column:
     return F.xxhash64(F.coalesce(docs["text"], F.lit("")))
 
@@ -156,14 +172,22 @@ def text_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(_text_id(docs).alias("id"), docs["text"])
     members = saved(
         texts.select("id", F.explode(F.udf(group_keys, "array<long>")("text")).alias("group")).distinct())
+    return connected_groups(text_links(texts, members))
+
 
+def text_links(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all similar texts of a group; ``texts`` has id and text, ``members`` group and id."""
     def contents(ids: DataFrame) -> DataFrame:
         found = texts.join(ids, "id", "left_semi").select("id", packed_words(F.col("text")).alias("content"))
         return found.dropDuplicates(["id"])
 
+    def marks(content: Column) -> Column:
+        bits = F.udf(lambda words, size: word_marks(bytes(words), size), "array<long>")
+        return F.struct((F.length(content) / 4).cast("int").alias("length"), bits(content, F.lit(COARSE_MARKS)).alias("bits"),
+                        bits(content, F.lit(FINE_MARKS)).alias("fine"))
+
     parting = F.udf(lambda a, b: parting_runs(bytes(a), bytes(b)), "array<long>")
-    links = similar_links(members, contents, lambda a, b, _: parting(a, b))
-    return connected_groups(links)
+    return similar_links(members, contents, lambda a, b, _: parting(a, b), may_match, marks)
 
 
 def _classes(docs: DataFrame) -> DataFrame:

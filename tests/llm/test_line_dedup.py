@@ -103,3 +103,20 @@ def test_similar_lines_with_other_longest_words(spark):
     df = spark.createDataFrame([(1, " ".join(line)), (2, " ".join(changed))], "doc_id long, text string")
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df).collect()}
     assert got == {1: " ".join(line), 2: ""}
+
+
+def test_chains_of_lines_in_a_large_group(spark):
+    """A line goes if a chain of similar lines leads to an earlier one, however many unlike lines have the same longest words."""
+    rnd = random.Random(10)
+    common = [c * 14 for c in "abcdefghi"]
+    words = ["".join(rnd.choices("abcdefghijklmnop", k=6)) for _ in range(5000)]
+    lines = []
+    for _ in range(40):
+        line = common + rnd.sample(words, 16)
+        for step in range(4):
+            line = [*line[:9 + 4 * step], *rnd.sample(words, 4), *line[13 + 4 * step:]]
+            lines.append((" ".join(line), step))
+    rnd.shuffle(lines)
+    docs = [(i, line) for i, (line, _) in enumerate(lines)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), count="n").filter("n = 0")
+    assert got.count() == 40

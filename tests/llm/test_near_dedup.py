@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from starloom.llm import near_dedup
+from starloom.llm.links import connected_groups
 
 
 def edit_distance(a, b):
@@ -87,3 +88,27 @@ def test_copies_behind_a_common_passage(spark):
     classes = near_dedup.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert all(r.class_id // 2 == r.doc_id // 2 for r in classes)
     assert sum(r.n_documents == 2 for r in classes) >= 0.99 * len(classes)
+
+
+def test_chains_in_a_large_group(spark):
+    """Texts are connected through any other one of a large group, not only through its first."""
+    rnd = random.Random(9)
+    texts = []
+    for _ in range(6):
+        text = [f"w{rnd.randrange(5000)}" for _ in range(100)]
+        for step in range(12):
+            text = [*text[:8 * step], *[f"v{rnd.randrange(10**6)}" for _ in range(16)], *text[8 * step + 16:]][:100]
+            texts.append(text)
+    order = list(range(len(texts)))
+    rnd.shuffle(order)
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and edit_distance(texts[order[i]], texts[order[j]]) <= 20:
+                group = [group[j] if g == group[i] else g for g in group]
+    df = spark.createDataFrame([(i, " ".join(texts[at])) for i, at in enumerate(order)], "id long, text string")
+    links = near_dedup.text_links(df, df.selectExpr("0L AS group", "id"))
+    found = {r.id: r.group for r in connected_groups(links).collect()}
+    least = {g: min(i for i in range(len(texts)) if group[i] == g) for g in set(group)}
+    assert max(map(group.count, group)) > 8
+    assert [found.get(i, i) for i in range(len(texts))] == [least[g] for g in group]
