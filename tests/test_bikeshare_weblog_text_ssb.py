@@ -179,6 +179,15 @@ def test_multi_word_names(spark, sf0001, tmp_path):
     assert again.exceptAll(text.proper_noun_counts(docs)).isEmpty()
 
 
+def test_only_marked_words_have_tags(spark):
+    """Most words have neither a capital nor punctuation; nothing is stored for them but the word."""
+    docs = spark.createDataFrame([(1, "- we met (Anna) there."), (2, None)], "doc_id long, text string")
+    found = {r["doc_id"]: r["words"] for r in text.tag_words(docs).collect()}
+    assert found[2] is None
+    assert [(w["word"], w["tags"] and tuple(w["tags"])) for w in found[1]] == [
+        ("-", (None, True, True)), ("we", None), ("met", None), ("(Anna)", ("Anna", True, True)), ("there.", (None, False, True))]
+
+
 #: Made-up text of 60,000 words; work for each pair of its words would take minutes.
 LONG_TEXT = "we met Anna Berg there. " * 12_000
 
