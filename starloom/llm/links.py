@@ -41,6 +41,25 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def maybe_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """``rows`` with a column ``maybe``: false only where ``key`` is not in the single column of ``listed`` (saved), true for one in eight of these.
+
+    A byte per listed key tells this, as bits in numbers of 64.  So small a table is sent to the rows where
+    the keys themselves would be too many, and only rows that may be listed need to be moved for an exact join.
+    """
+    size = 8 * max(listed.count(), 8)
+
+    def place(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(size))
+
+    at = place(listed[listed.columns[0]])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(at, F.lit(64)).cast("int"))
+    bits = saved(listed.select(F.floor(at / 64).cast("int").alias("__number"), bit.alias("bit")).groupBy("__number").agg(F.bit_or("bit").alias("__bits")))
+    found = F.getbit(F.col("__bits"), F.pmod(place(F.col(key)), F.lit(64)).cast("int")) == 1
+    joined = rows.withColumn("__number", F.floor(place(F.col(key)) / 64).cast("int")).join(bits, "__number", "left")
+    return joined.select(*[F.col(f"`{c}`") for c in rows.columns], F.coalesce(found, F.lit(False)).alias("maybe"))
+
+
 def with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """``pairs`` with the value ``name`` of both sides, as a_<name> and b_<name>."""
     for side in ("a", "b"):

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.links import changes_allowed, connected_groups, document_key, few_changes, saved, similar_links
+from starloom.llm.links import changes_allowed, connected_groups, document_key, few_changes, maybe_listed, saved, similar_links
 from starloom.llm.words import mixed, run_hashes, word_hashes
 from starloom.sources.tables import read_table
 
@@ -178,7 +178,8 @@ def text_groups(docs: DataFrame) -> DataFrame:
 def text_links(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs (a, b) that connect all similar texts of a group; ``texts`` has id and text, ``members`` group and id."""
     def contents(ids: DataFrame) -> DataFrame:
-        found = texts.join(ids, "id", "left_semi").select("id", packed_words(F.col("text")).alias("content"))
+        likely = maybe_listed(texts, "id", ids).filter("maybe")
+        found = likely.join(ids, "id", "left_semi").select("id", packed_words(F.col("text")).alias("content"))
         return found.dropDuplicates(["id"])
 
     def marks(content: Column) -> Column:
@@ -210,13 +211,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each class of copies and near copies: that with the least id."""
-    rows = _classes(docs).groupBy("class", "doc").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    kept = saved(rows.groupBy("class").agg(F.min(F.struct("doc_id", "doc", "n")).alias("kept"))
-                 .select(F.col("kept.doc").alias("__doc"), F.col("kept.n").alias("n")))
-    keyed = docs.withColumn("__doc", document_key(docs))
-    once = keyed.join(kept.filter("n = 1"), "__doc", "left_semi")
-    repeated = keyed.join(kept.filter("n > 1"), "__doc", "left_semi").dropDuplicates(["__doc"])
-    return once.unionByName(repeated).drop("__doc")
+    rows = saved(_classes(docs).groupBy("class", "doc").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
+    several = saved(rows.groupBy("class").agg(F.min(F.struct("doc_id", "doc", "n")).alias("kept"), F.sum("n").alias("rows"))
+                    .filter("rows > 1").select("class", F.col("kept.doc").alias("kept")))
+    # most documents are alone in their class and stay where they are
+    copies = saved(rows.join(several, "class").select(F.col("doc").alias("__doc"), (F.col("doc") == F.col("kept")).alias("stays"), "n"))
+    keyed = maybe_listed(docs.withColumn("__doc", document_key(docs)), "__doc", copies.select("__doc"))
+    likely = keyed.filter("maybe")
+    alone = keyed.filter("NOT maybe").unionByName(likely.join(copies.filter("NOT stays OR n > 1"), "__doc", "left_anti"))
+    repeated = likely.join(copies.filter("stays AND n > 1"), "__doc", "left_semi").dropDuplicates(["__doc"])
+    return alone.unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from starloom.llm import near_dedup
-from starloom.llm.links import connected_groups
+from starloom.llm.links import connected_groups, maybe_listed, saved
 
 
 def edit_distance(a, b):
@@ -112,3 +112,14 @@ def test_chains_in_a_large_group(spark):
     least = {g: min(i for i in range(len(texts)) if group[i] == g) for g in set(group)}
     assert max(map(group.count, group)) > 8
     assert [found.get(i, i) for i in range(len(texts))] == [least[g] for g in group]
+
+
+def test_listed_keys_are_never_missed(spark):
+    """All listed keys are told as such, and few others, so that few rows are moved to look for them."""
+    listed = saved(spark.range(0, 40_000, 10))
+    found = maybe_listed(spark.range(40_000).selectExpr("id AS key", "'x' AS text"), "key", listed)
+    assert found.columns == ["key", "text", "maybe"]
+    counts = {(r["listed"], r["maybe"]): r["count"] for r in found.groupBy((found["key"] % 10 == 0).alias("listed"), "maybe").count().collect()}
+    assert counts[True, True] == 4_000 and (True, False) not in counts
+    assert counts[False, True] < 0.15 * 36_000
+    assert not maybe_listed(spark.range(5), "id", saved(spark.range(0))).filter("maybe").count()
